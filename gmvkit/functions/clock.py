@@ -53,6 +53,11 @@ def instant_literal(value: str | dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def stamp_after_day(day: Column) -> Column:
     """The run stamp of arrival day ``day``: the next day at 06:00 UTC."""
     seconds = (F.unix_date(day).cast("long") + 1) * 86400 + RUN_HOUR_UTC * 3600
