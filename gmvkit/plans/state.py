@@ -100,7 +100,7 @@ def purchase_state_merge_job(spark: SparkSession, data_dir: str,
     """Build the state through the day before ``day``, then merge ``day``'s arrivals in place."""
     purchase = read_purchase(spark, data_dir)
     d = parse_day(day)
-    table = StateTable(spark, new_work_dir(spark, "purchase-state"), S.PURCHASE_COLUMNS,
+    table = StateTable(spark, new_work_dir(spark, "purchase-state"), S.PURCHASE_SCHEMA,
                        buckets=STATE_BUCKETS)
     table.build(arrived_by(purchase, d - dt.timedelta(days=1)))
     table.merge(arrival_slice(purchase, d))

@@ -11,6 +11,7 @@ temporary folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -79,6 +80,29 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run Python on executors (grouped-map and stateful pandas
+    functions) need the package there.  On a cluster it is usually
+    shipped with ``--py-files``; otherwise a zip of the package is built
+    on the driver and added with ``addPyFile``, which copies it to every
+    executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="gmvkit-package-")
+    archive = shutil.make_archive(os.path.join(target, "gmvkit"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="gmvkit")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can read the path."""
     if path.startswith("file:"):

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gmvkit.operators.latest import latest_records
 from gmvkit.plans.staging import stage
@@ -33,16 +34,21 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 class StateTable:
     """A latest-version table keyed by ``keys`` at ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, columns: Sequence[str],
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
                  keys: Sequence[str] = tuple(S.PURCHASE_KEY), buckets: int = DEFAULT_BUCKETS,
                  order: str = S.VERSION_ORDER):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.columns = list(columns)
+        self.schema = schema
+        self.columns = list(schema.fieldNames())
         self.keys = list(keys)
         self.buckets = buckets
         self.order = order
 
+    def _stored(self) -> DataFrame:
+        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+        return self.spark.read.schema(full).parquet(self.location)
+
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.select(*self.columns).withColumn(BUCKET, key_bucket(self.keys, self.buckets))
 
@@ -52,7 +58,7 @@ class StateTable:
              .partitionBy(BUCKET).parquet(self.location))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.location).select(*self.columns)
+        return self._stored().select(*self.columns)
 
     def build(self, log_rows: DataFrame) -> None:
         """Create the state from a whole log: the latest version of every key."""
@@ -68,7 +74,7 @@ class StateTable:
         buckets = [r[0] for r in batch.select(BUCKET).distinct().collect()]
         if not buckets:
             return 0
-        current = (self.spark.read.parquet(self.location)
+        current = (self._stored()
                    .where(F.col(BUCKET).isin(buckets))
                    .select(*self.columns, BUCKET))
         merged = latest_records(current.unionByName(batch), self.keys, self.order)
