@@ -27,6 +27,11 @@ def sf_medium(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_large(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gmvkit-tests-")
