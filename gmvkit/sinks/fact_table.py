@@ -46,6 +46,22 @@ LOCATION '{location}'
 """
 
 
+def _clustered_by_date(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by ``gmv_date`` for a partitioned write.
+
+    Each business date lands whole in one task, so every ``gmv_date``
+    partition gets one file, and each task writes its dates one after
+    another.  The task count follows the number of dates (up to twice the
+    cluster's parallelism): a partitioned write costs per file, so a
+    small fact spread over many dates still needs many writers, which
+    adaptive coalescing by bytes would not give it.
+    """
+    dates = rows.select("gmv_date").distinct().count()
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(dates, 2 * parallelism))
+    return rows.repartitionByRange(tasks, "gmv_date").sortWithinPartitions("gmv_date")
+
+
 def with_expired_flags(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
     """Clear ``is_latest`` on stored rows whose key is in ``batch_keys``.
 
@@ -90,8 +106,7 @@ class FactTable:
         if batch.isEmpty():
             log.warning("Empty batch: table %s not created", self.name)
             return False
-        (batch.select(*S.FACT_COLUMNS)
-              .repartition("gmv_date")
+        (_clustered_by_date(batch.select(*S.FACT_COLUMNS))
               .write.format("parquet")
               .partitionBy("gmv_date")
               .option("path", self.location)
@@ -103,8 +118,7 @@ class FactTable:
 
     def _swap_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the ``gmv_date`` partitions present in ``rows``."""
-        (rows.select(*S.FACT_COLUMNS)
-             .repartition("gmv_date")
+        (_clustered_by_date(rows.select(*S.FACT_COLUMNS))
              .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("gmv_date")
@@ -134,16 +148,17 @@ class FactTable:
         if not self.exists():
             self.create_from(batch)
             return batch.count()
-        stored = self.read()
-        b, s = batch.alias("b"), stored.alias("s")
+        # Only the partitions of the batch's dates are read, both to drop
+        # versions already stored and to rebuild those partitions.
+        touched = self._stored_on_dates(batch.select("gmv_date").distinct())
+        b, s = batch.alias("b"), touched.alias("s")
         already = key_match(b, s) & (F.col("b.calculation_timestamp") == F.col("s.calculation_timestamp"))
-        fresh = stage(batch.alias("b").join(s, already, "left_anti"), "fact-fresh")
+        fresh = stage(b.join(s, already, "left_anti"), "fact-fresh")
         added = fresh.count()
         if added == 0:
             log.warning("Every version in the batch is already stored in %s", self.name)
             return 0
-        dates = fresh.select("gmv_date").distinct()
-        touched = self._stored_on_dates(dates)
+        touched = touched.join(fresh.select("gmv_date").distinct(), "gmv_date", "left_semi")
         rebuilt = with_expired_flags(touched, fresh).unionByName(fresh)
         self._swap_partitions(stage(rebuilt, "fact-partitions"))
         log.info("Loaded %d new versions into %s", added, self.name)
