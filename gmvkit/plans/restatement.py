@@ -694,3 +694,61 @@ SELECT coalesce(s.gmv_date, r.gmv_date) AS gmv_date,
 FROM s FULL OUTER JOIN r
   ON s.gmv_date = r.gmv_date AND s.subsidiary IS NOT DISTINCT FROM r.subsidiary
 """
+
+CATCH_UP_RUNS_SQL = _after_load_sql(f"""
+WITH first AS (
+  SELECT CAST(timezone('UTC', MAX(calculation_timestamp)) AS DATE) AS d0 FROM fct_gmv_diario),
+days AS (
+  SELECT transaction_date AS d FROM purchase, first
+  WHERE transaction_date >= first.d0 AND transaction_date <= DATE '{LAST_ARRIVAL_DAY}'
+  UNION
+  SELECT transaction_date FROM purchase_extra_info, first
+  WHERE transaction_date >= first.d0 AND transaction_date <= DATE '{LAST_ARRIVAL_DAY}'),
+changed AS (
+  SELECT purchase_id, purchase_partition, transaction_date AS d FROM purchase
+  WHERE transaction_date IN (SELECT d FROM days)
+  UNION
+  SELECT purchase_id, purchase_partition, transaction_date FROM purchase_extra_info
+  WHERE transaction_date IN (SELECT d FROM days)),
+touched AS (
+  SELECT DISTINCT c.d, p.release_date AS gmv_date
+  FROM changed c JOIN purchase p USING (purchase_id, purchase_partition)
+  WHERE p.transaction_date <= c.d AND p.release_date IS NOT NULL),
+lp AS (
+  SELECT days.d, p.* FROM days JOIN purchase p ON p.transaction_date <= days.d
+  QUALIFY row_number() OVER (PARTITION BY days.d, p.purchase_id, p.purchase_partition
+                             ORDER BY p.transaction_datetime DESC) = 1),
+lx AS (
+  SELECT days.d, x.purchase_id, x.purchase_partition, x.subsidiary
+  FROM days JOIN purchase_extra_info x ON x.transaction_date <= days.d
+  QUALIFY row_number() OVER (PARTITION BY days.d, x.purchase_id, x.purchase_partition
+                             ORDER BY x.transaction_datetime DESC) = 1),
+tot AS (
+  SELECT lp.d, lp.release_date AS gmv_date, lx.subsidiary, SUM(lp.purchase_total_value) AS total
+  FROM lp LEFT JOIN lx ON lp.d = lx.d AND lp.purchase_id = lx.purchase_id
+                      AND lp.purchase_partition = lx.purchase_partition
+  WHERE lp.purchase_status = 'APROVADA' AND lp.release_date IS NOT NULL
+  GROUP BY 1, 2, 3),
+stored AS (
+  SELECT gmv_date, subsidiary, gmv_total_day FROM fct_gmv_diario
+  QUALIFY row_number() OVER (PARTITION BY gmv_date, subsidiary
+                             ORDER BY calculation_timestamp DESC) = 1),
+all_keys AS (SELECT gmv_date, subsidiary FROM stored
+             UNION SELECT gmv_date, subsidiary FROM tot),
+valued AS (
+  SELECT k.gmv_date, k.subsidiary, t.d,
+         coalesce(CAST(tt.total AS DECIMAL(38,2)), 0) AS total,
+         coalesce(CAST(s.gmv_total_day AS DECIMAL(38,2)), 0) AS stored_total
+  FROM touched t JOIN all_keys k ON k.gmv_date = t.gmv_date
+  LEFT JOIN tot tt ON tt.d = t.d AND tt.gmv_date = k.gmv_date
+                  AND tt.subsidiary IS NOT DISTINCT FROM k.subsidiary
+  LEFT JOIN stored s ON s.gmv_date = k.gmv_date AND s.subsidiary IS NOT DISTINCT FROM k.subsidiary),
+chg AS (
+  SELECT *, coalesce(lag(total) OVER (PARTITION BY gmv_date, subsidiary ORDER BY d),
+                     stored_total) AS before_total
+  FROM valued)
+SELECT gmv_date, subsidiary, CAST(total AS DOUBLE) AS gmv_total_day,
+       {_epoch_stamp('d')} AS calculation_timestamp,
+       d = MAX(d) OVER (PARTITION BY gmv_date, subsidiary) AS is_latest
+FROM chg WHERE total <> before_total
+""", False)

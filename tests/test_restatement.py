@@ -19,6 +19,7 @@ CASES = [
     (RS.initial_load_job, RS.INITIAL_LOAD_SQL),
     (RS.fact_reconciliation_job, RS.FACT_RECONCILIATION_SQL),
     (RS.slice_restate_comparison_job, RS.SLICE_RESTATE_COMPARISON_SQL),
+    (RS.catch_up_runs_job, RS.CATCH_UP_RUNS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
