@@ -177,6 +177,7 @@ def write_fact_csv(fact: DataFrame, path: str) -> None:
          .option("header", True)
          .option("dateFormat", "yyyy-MM-dd")
          .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+         .option("timeZone", "UTC")
          .csv(path))
 
 
@@ -186,6 +187,7 @@ def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+            .option("timeZone", "UTC")
             .option("mode", "FAILFAST")
             .csv(path))
 
