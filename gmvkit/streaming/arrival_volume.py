@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gmvkit.functions.predicates import is_approved
 from gmvkit.sinks.state_table import StateTable
 from gmvkit.sources import schemas as S
+from gmvkit.streaming.partitions import starting_with_partitions
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -52,8 +53,15 @@ def read_result(table: StateTable) -> DataFrame:
 
 
 def start_arrival_volume(stream: DataFrame, table: StateTable, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the hourly aggregation, upserting updated windows into ``table``."""
+                         available_now: bool = True,
+                         partitions: int | None = None) -> StreamingQuery:
+    """Start the hourly aggregation, upserting updated windows into ``table``.
+
+    ``partitions`` sets the number of state partitions on a first start
+    (see ``gmvkit.streaming.partitions``); the aggregation is partial
+    before the shuffle, so each batch sends at most one row per task and
+    hour to the state.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
@@ -62,4 +70,5 @@ def start_arrival_volume(stream: DataFrame, table: StateTable, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with starting_with_partitions(stream.sparkSession, partitions):
+        return writer.start()

@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from gmvkit.functions.predicates import APPROVED
 from gmvkit.operators.versions import key_match
 from gmvkit.sources import schemas as S
+from gmvkit.streaming.partitions import starting_with_partitions
 
 EVENT_COLUMNS = [*S.PURCHASE_KEY, "kind", "ts", "purchase_status", "release_date",
                  "purchase_total_value", "subsidiary"]
@@ -225,8 +226,14 @@ class TotalsTable:
 
 def start_gmv_totals(purchase_stream: DataFrame, extra_info_stream: DataFrame,
                      totals: TotalsTable, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start the continuous GMV totals query over the two log streams."""
+                     available_now: bool = True,
+                     partitions: int | None = None) -> StreamingQuery:
+    """Start the continuous GMV totals query over the two log streams.
+
+    ``partitions`` sets the number of state partitions on a first start
+    (see ``gmvkit.streaming.partitions``); size it from the number of
+    purchase keys.
+    """
     events = purchase_events(purchase_stream).unionByName(extra_info_events(extra_info_stream))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -236,7 +243,8 @@ def start_gmv_totals(purchase_stream: DataFrame, extra_info_stream: DataFrame,
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with starting_with_partitions(purchase_stream.sparkSession, partitions):
+        return writer.start()
 
 
 def log_stream(spark: SparkSession, landing: str, schema: T.StructType,

@@ -15,21 +15,25 @@ from gmvkit.sources import schemas as S
 from gmvkit.sources.tables import read_extra_info, read_purchase
 from gmvkit.streaming.arrival_volume import new_result_table, read_result, start_arrival_volume
 from gmvkit.streaming.gmv_totals import TotalsTable, log_stream, start_gmv_totals
-from gmvkit.streaming.landing import arrival_chunks, land_in_order
+from gmvkit.streaming.landing import arrival_profile, land_in_order
+from gmvkit.streaming.partitions import state_partitions
 from gmvkit.streaming.purchase_state import new_state_table, start_purchase_state
 
 CHUNK = "quarter"
 
 
-def _land(spark: SparkSession, log: DataFrame, work: str, name: str) -> str:
+def _land(spark: SparkSession, log: DataFrame, work: str, name: str) -> tuple[str, int]:
+    """Land ``log`` in arrival order; returns the landing folder and the row count."""
     landing = f"{work}/landing-{name}"
-    land_in_order(spark, log, landing, f"{work}/staging-{name}", arrival_chunks(log, CHUNK), CHUNK)
-    return landing
+    profile = arrival_profile(log, CHUNK)
+    land_in_order(spark, log, landing, f"{work}/staging-{name}",
+                  [start for start, _ in profile], CHUNK)
+    return landing, sum(rows for _, rows in profile)
 
 
 def streaming_purchase_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-purchase-state")
-    landing = _land(spark, read_purchase(spark, data_dir), work, "purchase")
+    landing, _ = _land(spark, read_purchase(spark, data_dir), work, "purchase")
     state = new_state_table(spark, f"{work}/state")
     query = start_purchase_state(log_stream(spark, landing, S.PURCHASE_SCHEMA), state,
                                  f"{work}/checkpoint")
@@ -40,22 +44,26 @@ def streaming_purchase_state_job(spark: SparkSession, data_dir: str) -> DataFram
 def streaming_gmv_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     work = new_work_dir(spark, "stream-gmv-totals")
-    purchase_landing = _land(spark, read_purchase(spark, data_dir), work, "purchase")
-    extra_landing = _land(spark, read_extra_info(spark, data_dir), work, "extra")
+    purchase_landing, purchase_rows = _land(spark, read_purchase(spark, data_dir), work,
+                                            "purchase")
+    extra_landing, _ = _land(spark, read_extra_info(spark, data_dir), work, "extra")
     totals = TotalsTable(spark, f"{work}/totals")
+    # One state record per purchase key: at most one per purchase row.
     query = start_gmv_totals(log_stream(spark, purchase_landing, S.PURCHASE_SCHEMA),
                              log_stream(spark, extra_landing, S.EXTRA_INFO_SCHEMA),
-                             totals, f"{work}/checkpoint")
+                             totals, f"{work}/checkpoint",
+                             partitions=state_partitions(spark, purchase_rows))
     query.awaitTermination()
     return totals.read()
 
 
 def arrival_volume_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-arrival-volume")
-    landing = _land(spark, read_purchase(spark, data_dir), work, "purchase")
+    landing, _ = _land(spark, read_purchase(spark, data_dir), work, "purchase")
     table = new_result_table(spark, f"{work}/result")
+    # One state record per hour of the calendar, whatever the log's size.
     query = start_arrival_volume(log_stream(spark, landing, S.PURCHASE_SCHEMA), table,
-                                 f"{work}/checkpoint")
+                                 f"{work}/checkpoint", partitions=state_partitions(spark, 0))
     query.awaitTermination()
     return read_result(table)
 

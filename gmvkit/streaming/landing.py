@@ -33,10 +33,19 @@ def publish(spark: SparkSession, rows: DataFrame, landing: str, staging: str, na
             fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{landing}/{name}.parquet"))
 
 
+def arrival_profile(log: DataFrame, unit: str = "month") -> list[tuple]:
+    """(period start, rows) for every arrival period of a log, oldest first.
+
+    One aggregate pass; the result has one row per calendar period.
+    """
+    period = F.trunc(S.ARRIVAL_DAY, unit)
+    counted = log.groupBy(period.alias("p")).count().orderBy("p")
+    return [(r["p"], r["count"]) for r in counted.collect()]
+
+
 def arrival_chunks(log: DataFrame, unit: str = "month") -> list:
     """The distinct arrival periods of a log, oldest first (a calendar-sized list)."""
-    period = F.trunc(S.ARRIVAL_DAY, unit)
-    return [r[0] for r in log.select(period.alias("p")).distinct().orderBy("p").collect()]
+    return [start for start, _ in arrival_profile(log, unit)]
 
 
 def land_in_order(spark: SparkSession, log: DataFrame, landing: str, staging: str,

@@ -8,6 +8,7 @@ from gmvkit.streaming import jobs as J
 from gmvkit.streaming.arrival_volume import new_result_table, read_result, start_arrival_volume
 from gmvkit.streaming.gmv_totals import TotalsTable, log_stream, start_gmv_totals
 from gmvkit.streaming.landing import publish
+from gmvkit.streaming.partitions import state_partitions
 from gmvkit.streaming.purchase_state import new_state_table, start_purchase_state
 from tests.fixtures import late_logs
 from tests.oracle import assert_same
@@ -87,3 +88,32 @@ def test_streaming_jobs_match_batch_sql(spark, sf_small):
     assert_same(J.streaming_gmv_totals_job(spark, sf_small), sf_small, J.STREAMING_GMV_TOTALS_SQL)
     assert_same(J.arrival_volume_by_hour_job(spark, sf_small), sf_small,
                 J.ARRIVAL_VOLUME_BY_HOUR_SQL)
+
+
+def test_state_partitions_follow_the_state_size(spark):
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = min(configured, spark.sparkContext.defaultParallelism)
+    assert state_partitions(spark, 0) == floor
+    assert state_partitions(spark, 10) == floor
+    assert state_partitions(spark, 10 ** 12) == configured
+
+
+def test_stateful_query_keeps_its_partitions_and_restores_the_session(spark):
+    import json
+    import os
+
+    from gmvkit.session import local_path
+
+    purchase, _ = late_logs(spark)
+    work = new_work_dir(spark, "partitions-test")
+    table = new_result_table(spark, f"{work}/result", buckets=2)
+    publish(spark, purchase, f"{work}/p", f"{work}/s", "all")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    start_arrival_volume(log_stream(spark, f"{work}/p", S.PURCHASE_SCHEMA), table,
+                         f"{work}/checkpoint", partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(os.path.join(local_path(f"{work}/checkpoint"), "offsets", "0")) as handle:
+        metadata = json.loads(handle.read().splitlines()[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert read_result(table).count() == purchase.select(
+        F.date_trunc("hour", "transaction_datetime")).distinct().count()
