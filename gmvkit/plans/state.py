@@ -37,18 +37,48 @@ def state_as_of(log: DataFrame, day: str | dt.date, keys: list[str]) -> DataFram
     return latest_records(arrived_by(log, day), keys)
 
 
-def dedup_log(log: DataFrame, files_per_day: int = 4) -> DataFrame:
+# Rows per written file of the deduplicated log (a few hundred MB of Parquet).
+ROWS_PER_FILE = 4_000_000
+# Above this many arrival days the per-day file counts are joined without a broadcast.
+MAX_BROADCAST_DAYS = 100_000
+
+
+def day_file_counts(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows (``_rows``) and writers (``_files``) per arrival day (``_day``).
+
+    A day gets one writer per ``rows_per_file`` of its rows.  The result
+    has one row per arrival day (calendar-sized) and is computed from a
+    scan of the day column alone.
+    """
+    return (log.groupBy(F.col(S.ARRIVAL_DAY).alias("_day"))
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_files", F.ceil(F.col("_rows") / F.lit(rows_per_file)).cast("int")))
+
+
+def dedup_log(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Each distinct row once (nulls equal), clustered for a write by arrival day.
 
     The shuffle that removes repeats is keyed by arrival day and a hash
-    bucket of the entity key, which both satisfies the distinct (the
-    bucket is a function of the row) and spreads each day over
-    ``files_per_day`` writers instead of one.
+    bucket of the entity key.  That satisfies the distinct (the bucket is
+    a function of the row) and gives each day as many writers as its own
+    row count needs, so a day holding a large share of the log is split
+    over many tasks while a quiet day is written as one file.  The number
+    of shuffle partitions follows the whole log's row count, so each task
+    receives about ``rows_per_file`` rows however the days are spread.
     """
     keys = S.PURCHASE_KEY if "purchase_id" in log.columns else S.ITEM_KEY
-    bucket = key_bucket(keys, files_per_day).alias("_file_bucket")
     columns = log.columns
-    spread = log.select(*columns, bucket).repartition(S.ARRIVAL_DAY, "_file_bucket")
+    files = day_file_counts(log, rows_per_file)
+    days, total = files.agg(F.count(F.lit(1)), F.sum("_rows")).first()
+    if days <= MAX_BROADCAST_DAYS:
+        files = F.broadcast(files)
+    total = total or 0
+    partitions = max(log.sparkSession.sparkContext.defaultParallelism, -(-total // rows_per_file))
+    per_day = F.coalesce(F.col("_files"), F.lit(1))
+    bucket = F.pmod(F.xxhash64(*keys), per_day).alias("_file_bucket")
+    spread = (log.join(files, F.col(S.ARRIVAL_DAY).eqNullSafe(F.col("_day")), "left")
+              .select(*columns, bucket)
+              .repartition(int(partitions), S.ARRIVAL_DAY, "_file_bucket"))
     return spread.dropDuplicates().select(*columns)
 
 

@@ -34,3 +34,29 @@ def test_matches_sql(spark, sf_medium, job, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_dedup_spreads_a_hot_day_over_several_files(spark):
+    import datetime as dt
+    import glob
+    import os
+
+    from gmvkit.session import local_path, new_work_dir
+    from gmvkit.sources import schemas as S
+
+    hot, quiet = dt.date(2023, 1, 20), dt.date(2023, 1, 21)
+    ts = dt.datetime(2023, 1, 20, 10, 0, 0)
+    # made-up log: 40 purchases arrive on the hot day (each twice), one on the quiet day
+    rows = [(i, 0, 7, 1, 0, "APROVADA", hot, None, ts, hot) for i in range(40)] * 2
+    rows.append((99, 0, 7, 1, 0, "APROVADA", quiet, None, ts, quiet))
+    log = spark.createDataFrame(rows, S.PURCHASE_SCHEMA)
+    location = new_work_dir(spark, "dedup-test")
+    deduped = ST.dedup_log(log, rows_per_file=10)
+    deduped.write.partitionBy(S.ARRIVAL_DAY).parquet(location)
+    assert spark.read.parquet(location).count() == 41
+
+    def files(day):
+        return glob.glob(os.path.join(local_path(location), f"transaction_date={day}", "*.parquet"))
+
+    assert len(files(hot)) >= 4
+    assert len(files(quiet)) == 1
