@@ -4,17 +4,19 @@ These reports explain where GMV can go wrong: replayed or late rows,
 malformed statuses and amounts, purchases whose item or subsidiary is
 missing, totals that disagree with their item, subsidiary switches and
 the status funnel.  Every per-row test is a built-in column expression;
-the per-key tests are windows or aggregates keyed by the entity key.
+the per-key tests are aggregates keyed by the entity key, and windows
+over rows already reduced to one per key and day or hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gmvkit.functions.clock import utc_date
 from gmvkit.functions.predicates import APPROVED, is_approved, is_gmv_eligible
 from gmvkit.operators.latest import latest_items, latest_purchases, latest_records
+from gmvkit.operators.sequence import consecutive_pairs, null_safe_equal
 from gmvkit.plans.staging import stage
 from gmvkit.session import new_work_dir
 from gmvkit.sources import schemas as S
@@ -24,31 +26,41 @@ REVENUE = "decimal(28,2)"
 
 
 def flag_purchase_rows(purchase: DataFrame) -> DataFrame:
-    """Purchase rows with one boolean column per quality test.
-
-    ``repeat`` marks every copy of a row but the first; ``stale`` marks a
-    row when its key already had a row on an earlier arrival day with a
-    greater ``transaction_datetime``.
+    """Each distinct purchase row with its ``copies`` and one boolean column per test.
+
+    Copies beyond the first of a row are repeats.  ``stale`` marks a row
+    when its key already had a row on an earlier arrival day with a
+    greater ``transaction_datetime``.  Both come from aggregates that
+    combine rows map-side (the copies of a row, then each key's newest
+    version per arrival day), so neither a row replayed very many times
+    nor a purchase with very many versions lands whole in one task; the
+    per-key window runs over one row per key and arrival day.
     """
-    all_columns = Window.partitionBy(*purchase.columns).orderBy(F.lit(1))
-    by_arrival = (Window.partitionBy(*S.PURCHASE_KEY).orderBy(F.unix_date(S.ARRIVAL_DAY))
-                  .rangeBetween(Window.unboundedPreceding, -1))
+    columns = purchase.columns
+    distinct = purchase.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    day_key = [*S.PURCHASE_KEY, S.ARRIVAL_DAY]
+    earlier_days = (Window.partitionBy(*S.PURCHASE_KEY).orderBy(F.unix_date(S.ARRIVAL_DAY))
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    prior = (distinct.groupBy(*day_key).agg(F.max(S.VERSION_ORDER).alias("_day_newest"))
+             .select(*[F.col(c).alias(f"_{c}") for c in day_key],
+                     F.max("_day_newest").over(earlier_days).alias("_prior_newest")))
+    same_day_key = null_safe_equal([F.col(c) for c in day_key], [F.col(f"_{c}") for c in day_key])
     made_on = utc_date(F.col(S.VERSION_ORDER))
     status = F.col("purchase_status")
     amount = F.col("purchase_total_value")
-    # One shuffle on the purchase key serves both windows: a partitioning
-    # on the key also clusters rows that are equal in every column.
-    return (purchase.repartition(*S.PURCHASE_KEY)
-            .withColumn("repeat", F.row_number().over(all_columns) > 1)
-            .withColumn("late", F.col(S.ARRIVAL_DAY) > made_on)
-            .withColumn("early", F.col(S.ARRIVAL_DAY) < made_on)
-            .withColumn("stale", F.coalesce(F.max(S.VERSION_ORDER).over(by_arrival)
-                                            > F.col(S.VERSION_ORDER), F.lit(False)))
-            .withColumn("null_status", status.isNull())
-            .withColumn("near_miss_status", F.coalesce(
-                (status != F.lit(APPROVED)) & (F.upper(F.trim(status)) == F.lit(APPROVED)), F.lit(False)))
-            .withColumn("null_amount", amount.isNull())
-            .withColumn("negative_amount", F.coalesce(amount < 0, F.lit(False))))
+    return (distinct.join(prior, same_day_key, "left")
+            .select(*columns, "copies",
+                    (F.col("copies") > 1).alias("repeat"),
+                    (F.col(S.ARRIVAL_DAY) > made_on).alias("late"),
+                    (F.col(S.ARRIVAL_DAY) < made_on).alias("early"),
+                    F.coalesce(F.col("_prior_newest") > F.col(S.VERSION_ORDER),
+                               F.lit(False)).alias("stale"),
+                    status.isNull().alias("null_status"),
+                    F.coalesce((status != F.lit(APPROVED))
+                               & (F.upper(F.trim(status)) == F.lit(APPROVED)),
+                               F.lit(False)).alias("near_miss_status"),
+                    amount.isNull().alias("null_amount"),
+                    F.coalesce(amount < 0, F.lit(False)).alias("negative_amount")))
 
 
 QUALITY_FLAGS = ["late", "early", "stale", "null_status", "near_miss_status", "null_amount",
@@ -56,23 +68,32 @@ QUALITY_FLAGS = ["late", "early", "stale", "null_status", "near_miss_status", "n
 
 
 def purchase_log_quality(flagged: DataFrame) -> DataFrame:
-    """Per arrival day: row count and the count of rows failing each test."""
-    counts = [F.count_if(F.col(f)).alias(f"{f}_rows" if f in ("late", "early", "stale") else f)
+    """Per arrival day: row count and the count of rows failing each test, copies included."""
+    copies = F.col("copies")
+
+    def rows_where(flag: str) -> Column:
+        return F.sum(F.when(F.col(flag), copies).otherwise(F.lit(0))).cast("long")
+
+    counts = [rows_where(f).alias(f"{f}_rows" if f in ("late", "early", "stale") else f)
               for f in QUALITY_FLAGS]
     return (flagged.groupBy(S.ARRIVAL_DAY)
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("repeat")).alias("repeat_rows"),
-                 *counts)
+            .agg(F.sum(copies).cast("long").alias("rows"),
+                 F.sum(copies - 1).cast("long").alias("repeat_rows"), *counts)
             .select(S.ARRIVAL_DAY, "rows", "repeat_rows", "late_rows", "early_rows", "stale_rows",
                     "null_status", "near_miss_status", "null_amount", "negative_amount"))
 
 
 def quarantine_rows(flagged: DataFrame) -> DataFrame:
-    """Rows failing any test, with the list of failed tests; the log keeps them."""
+    """Distinct rows failing any test, with their copies and failed tests; the log keeps them.
+
+    ``repeat`` is listed when the row occurs more than once: ``copies - 1``
+    of its occurrences are repeats.
+    """
     tests = ["repeat"] + QUALITY_FLAGS
     reasons = F.filter(F.array(*[F.when(F.col(t), F.lit(t)) for t in tests]), lambda x: x.isNotNull())
     return (flagged.withColumn("reasons", reasons)
             .where(F.size("reasons") > 0)
-            .select(*S.PURCHASE_COLUMNS, "reasons"))
+            .select(*S.PURCHASE_COLUMNS, "copies", "reasons"))
 
 
 def item_purchase_reconciliation(purchase: DataFrame, product_item: DataFrame) -> DataFrame:
@@ -120,28 +141,25 @@ def purchases_without_subsidiary(purchase: DataFrame, extra_info: DataFrame) ->
 def subsidiary_switches(extra_info: DataFrame) -> DataFrame:
     """Purchase keys whose subsidiary changed between consecutive versions."""
     rows = extra_info.dropDuplicates()
-    w = Window.partitionBy(*S.PURCHASE_KEY).orderBy(S.VERSION_ORDER)
-    marked = rows.withColumn(
-        "_switch", (F.row_number().over(w) > 1)
-        & ~F.lag("subsidiary").over(w).eqNullSafe(F.col("subsidiary")))
-    return (marked.groupBy(*S.PURCHASE_KEY)
+    pairs = consecutive_pairs(rows, S.PURCHASE_KEY, S.VERSION_ORDER, ["subsidiary"])
+    switches = (pairs.where(~F.col("prev_subsidiary").eqNullSafe(F.col("subsidiary")))
+                .groupBy(*S.PURCHASE_KEY).agg(F.count(F.lit(1)).alias("switches")))
+    ends = (rows.groupBy(*S.PURCHASE_KEY)
             .agg(F.count(F.lit(1)).alias("versions"),
-                 F.count_if(F.col("_switch")).alias("switches"),
-                 F.min_by("subsidiary", S.VERSION_ORDER).alias("first_subsidiary"),
-                 F.max_by("subsidiary", S.VERSION_ORDER).alias("latest_subsidiary"))
-            .where(F.col("switches") > 0))
+                 F.min(F.struct(S.VERSION_ORDER, "subsidiary")).alias("_first"),
+                 F.max(F.struct(S.VERSION_ORDER, "subsidiary")).alias("_last")))
+    return (ends.join(switches, S.PURCHASE_KEY)
+            .select(*S.PURCHASE_KEY, "versions", "switches",
+                    F.col("_first.subsidiary").alias("first_subsidiary"),
+                    F.col("_last.subsidiary").alias("latest_subsidiary")))
 
 
 def purchase_status_transitions(purchase: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive versions, equal statuses included."""
     rows = purchase.select(*S.PURCHASE_COLUMNS).dropDuplicates()
-    w = Window.partitionBy(*S.PURCHASE_KEY).orderBy(S.VERSION_ORDER)
-    pairs = (rows.select(*S.PURCHASE_KEY,
-                         F.lag("purchase_status").over(w).alias("from_status"),
-                         F.col("purchase_status").alias("to_status"),
-                         F.row_number().over(w).alias("_n"))
-             .where(F.col("_n") > 1))
-    per_key = (pairs.groupBy("from_status", "to_status", *S.PURCHASE_KEY)
+    pairs = consecutive_pairs(rows, S.PURCHASE_KEY, S.VERSION_ORDER, ["purchase_status"])
+    per_key = (pairs.groupBy(F.col("prev_purchase_status").alias("from_status"),
+                             F.col("purchase_status").alias("to_status"), *S.PURCHASE_KEY)
                .agg(F.count(F.lit(1)).alias("_pairs")))
     return (per_key.groupBy("from_status", "to_status")
             .agg(F.sum("_pairs").cast("long").alias("transitions"),

@@ -199,8 +199,10 @@ def end_of_day_states(purchase: DataFrame, extra_info: DataFrame,
                                                     p_struct.alias("p"), x_null.alias("x"))
     x_events = arrived_by(extra_info, through).select(*S.PURCHASE_KEY, S.ARRIVAL_DAY,
                                                       p_null.alias("p"), x_struct.alias("x"))
+    # The per-day maxima are combined map-side before any shuffle, so a
+    # purchase with a huge number of versions sends one row per task and
+    # day; only those rows are shuffled again for the per-key window.
     per_day = (p_events.unionByName(x_events)
-               .repartition(*S.PURCHASE_KEY)
                .groupBy(*S.PURCHASE_KEY, S.ARRIVAL_DAY)
                .agg(F.max("p").alias("p"), F.max("x").alias("x")))
     running = (Window.partitionBy(*S.PURCHASE_KEY).orderBy(S.ARRIVAL_DAY)

@@ -58,28 +58,29 @@ def day_file_counts(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataF
 def dedup_log(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Each distinct row once (nulls equal), clustered for a write by arrival day.
 
-    The shuffle that removes repeats is keyed by arrival day and a hash
-    bucket of the entity key.  That satisfies the distinct (the bucket is
-    a function of the row) and gives each day as many writers as its own
-    row count needs, so a day holding a large share of the log is split
-    over many tasks while a quiet day is written as one file.  The number
-    of shuffle partitions follows the whole log's row count, so each task
-    receives about ``rows_per_file`` rows however the days are spread.
+    Repeats are removed by an aggregate over all columns that combines
+    copies map-side, so a row replayed a huge number of times sends one
+    copy per task to the shuffle.  The distinct rows are then spread for
+    the write by arrival day and a hash bucket of the whole row: each day
+    gets as many writers as its own row count needs, so a day, or a key,
+    holding a large share of the log is split over many tasks while a
+    quiet day is written as one file.  The number of writer partitions
+    follows the whole log's row count.
     """
-    keys = S.PURCHASE_KEY if "purchase_id" in log.columns else S.ITEM_KEY
     columns = log.columns
     files = day_file_counts(log, rows_per_file)
     days, total = files.agg(F.count(F.lit(1)), F.sum("_rows")).first()
     if days <= MAX_BROADCAST_DAYS:
         files = F.broadcast(files)
-    total = total or 0
-    partitions = max(log.sparkSession.sparkContext.defaultParallelism, -(-total // rows_per_file))
+    partitions = max(log.sparkSession.sparkContext.defaultParallelism,
+                     -(-(total or 0) // rows_per_file))
     per_day = F.coalesce(F.col("_files"), F.lit(1))
-    bucket = F.pmod(F.xxhash64(*keys), per_day).alias("_file_bucket")
-    spread = (log.join(files, F.col(S.ARRIVAL_DAY).eqNullSafe(F.col("_day")), "left")
-              .select(*columns, bucket)
-              .repartition(int(partitions), S.ARRIVAL_DAY, "_file_bucket"))
-    return spread.dropDuplicates().select(*columns)
+    bucket = F.pmod(F.xxhash64(*columns), per_day).alias("_file_bucket")
+    return (log.dropDuplicates()
+            .join(files, F.col(S.ARRIVAL_DAY).eqNullSafe(F.col("_day")), "left")
+            .select(*columns, bucket)
+            .repartition(int(partitions), S.ARRIVAL_DAY, "_file_bucket")
+            .select(*columns))
 
 
 def write_state_table(spark: SparkSession, state: DataFrame, keys: list[str], purpose: str,

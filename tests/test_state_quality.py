@@ -36,7 +36,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
-def test_dedup_spreads_a_hot_day_over_several_files(spark):
+def test_dedup_spreads_a_hot_day_and_key_over_several_files(spark):
     import datetime as dt
     import glob
     import os
@@ -46,8 +46,10 @@ def test_dedup_spreads_a_hot_day_over_several_files(spark):
 
     hot, quiet = dt.date(2023, 1, 20), dt.date(2023, 1, 21)
     ts = dt.datetime(2023, 1, 20, 10, 0, 0)
-    # made-up log: 40 purchases arrive on the hot day (each twice), one on the quiet day
-    rows = [(i, 0, 7, 1, 0, "APROVADA", hot, None, ts, hot) for i in range(40)] * 2
+    # made-up log: 40 versions of one purchase arrive on the hot day (each twice),
+    # one purchase on the quiet day
+    rows = [(1, 0, 7, 1, 0, "APROVADA", hot, None, ts + dt.timedelta(seconds=i), hot)
+            for i in range(40)] * 2
     rows.append((99, 0, 7, 1, 0, "APROVADA", quiet, None, ts, quiet))
     log = spark.createDataFrame(rows, S.PURCHASE_SCHEMA)
     location = new_work_dir(spark, "dedup-test")
