@@ -7,13 +7,15 @@ Sums are exact decimals; ties break by the lower id, with null ids last.
 Skew: one producer can hold a large share of all purchases.  Every
 per-producer sum here is a hash aggregate with a partial (map-side) step,
 so the hot producer contributes one row per task to the shuffle, not one
-row per purchase.  Per-group rankings run on the aggregated rows, whose
-count is bounded by the number of distinct producers or products.
+row per purchase.  Item revenue counts purchases per item before joining
+the items, so a popular item is not a hot join key.  Per-group rankings
+run on the aggregated rows, whose count is bounded by the number of
+distinct producers or products.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gmvkit.functions.predicates import in_half_open_range, is_approved, is_gmv_eligible
@@ -63,12 +65,40 @@ def top_producers(purchase: DataFrame, year: int = 2021, k: int = 50) -> DataFra
     return top_k(revenue, "total_revenue", k, tie_breakers=["producer_id"])
 
 
+def linked_items(purchase: DataFrame, product_item: DataFrame, groups: list,
+                 require_release: bool = False) -> DataFrame:
+    """Latest approved purchases counted per ``groups`` and item, joined to the item.
+
+    Every purchase contributes its item's value, so counting purchases
+    per (group, item key) before the join gives the same sums and counts
+    as joining each purchase (``_linked`` times the item's value): the
+    join then carries one row per (group, item) instead of one per
+    purchase, and an item linked by a large share of all purchases is no
+    longer a hot join key.  Purchases without a matching item drop out.
+    """
+    keep = is_gmv_eligible() if require_release else is_approved()
+    counted = (_latest(purchase).where(keep)
+               .groupBy(*groups, *S.ITEM_KEY)
+               .agg(F.count(F.lit(1)).cast("decimal(18,0)").alias("_linked")))
+    items = latest_items(product_item.select(*S.ITEM_KEY, "product_id", "purchase_value",
+                                             S.VERSION_ORDER)).drop(S.VERSION_ORDER)
+    return counted.join(items, S.ITEM_KEY, "inner")
+
+
+def _item_revenue() -> Column:
+    return F.sum(F.col("_linked") * F.col("purchase_value")).cast(REVENUE)
+
+
+def _linked_count() -> Column:
+    return F.sum("_linked").cast("long")
+
+
 def top_products_per_producer(purchase: DataFrame, product_item: DataFrame,
                               n: int = 2) -> DataFrame:
     """Each producer's n best products by approved item revenue, all time."""
-    revenue = (approved_items(purchase, product_item)
+    revenue = (linked_items(purchase, product_item, ["producer_id"])
                .groupBy("producer_id", "product_id")
-               .agg(F.sum("purchase_value").cast(REVENUE).alias("total_revenue")))
+               .agg(_item_revenue().alias("total_revenue")))
     best = top_n_per_group(revenue, ["producer_id"], "total_revenue", n,
                            tie_breakers=["product_id"], rank_col="product_rank")
     return (best.orderBy(F.col("producer_id").asc_nulls_last(), "product_rank")
@@ -99,10 +129,9 @@ def product_revenue_ranking(purchase: DataFrame, product_item: DataFrame,
     The global top-k is a ``TakeOrderedAndProject``; the rank is numbered
     on those k rows only.
     """
-    revenue = (approved_items(purchase, product_item)
+    revenue = (linked_items(purchase, product_item, [])
                .groupBy("product_id")
-               .agg(F.sum("purchase_value").cast(REVENUE).alias("total_revenue"),
-                    F.count(F.lit(1)).alias("purchases")))
+               .agg(_item_revenue().alias("total_revenue"), _linked_count().alias("purchases")))
     best = top_k(revenue, "total_revenue", k, tie_breakers=["product_id"])
     ranked = top_n_per_group(best, [], "total_revenue", k, tie_breakers=["product_id"])
     return ranked.select("product_id", "total_revenue", "purchases", "rank")
@@ -153,10 +182,10 @@ def gmv_by_producer_day(purchase: DataFrame) -> DataFrame:
 
 def gmv_by_product_day(purchase: DataFrame, product_item: DataFrame) -> DataFrame:
     """Current GMV per business date and product, from item values."""
-    return (approved_items(purchase, product_item, require_release=True)
-            .groupBy(F.col("release_date").alias("gmv_date"), "product_id")
-            .agg(F.sum("purchase_value").cast(REVENUE).alias("gmv"),
-                 F.count(F.lit(1)).alias("purchases")))
+    return (linked_items(purchase, product_item, [F.col("release_date").alias("gmv_date")],
+                         require_release=True)
+            .groupBy("gmv_date", "product_id")
+            .agg(_item_revenue().alias("gmv"), _linked_count().alias("purchases")))
 
 
 def approved_not_released(purchase: DataFrame) -> DataFrame:

@@ -57,3 +57,17 @@ def test_snapshot_window_and_join_share_the_purchase_key_shuffle(spark, sf_small
                                       read_extra_info(spark, sf_small)))
     # one exchange per log on the purchase key, one for the final grouping
     assert text.count("Exchange hashpartitioning(purchase_id") == 2
+
+
+def test_item_revenue_counts_purchases_per_item_before_the_join(spark, sf_small):
+    import re
+
+    text = plan(rankings.top_products_per_producer_job(spark, sf_small))
+    assert re.search(r"HashAggregate\(keys=\[producer_id#\d+L, prod_item_id#\d+L, "
+                     r"prod_item_partition#\d+\], functions=\[partial_count\(1\)\]", text)
+
+
+def test_status_transitions_window_by_key_and_segment(spark, sf_small):
+    text = plan(quality.purchase_status_transitions_job(spark, sf_small))
+    assert "_seg" in text
+    assert "CartesianProduct" not in text
