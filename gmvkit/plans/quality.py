@@ -117,12 +117,16 @@ def purchases_missing_item(purchase: DataFrame, product_item: DataFrame) -> Data
     item_keys = product_item.select(*S.ITEM_KEY).distinct()
     item_ids = product_item.select("prod_item_id").distinct().withColumn("_id_exists", F.lit(True))
     no_link = F.col("prod_item_id").isNull() | F.col("prod_item_partition").isNull()
-    unmatched = latest.join(item_keys, S.ITEM_KEY, "left_anti")
-    return (unmatched.join(item_ids, "prod_item_id", "left")
-            .select(*S.PURCHASE_KEY, *S.ITEM_KEY,
-                    F.when(no_link, "no_link")
-                     .when(F.col("_id_exists"), "other_partition")
-                     .otherwise("no_item").alias("reason")))
+    # Purchases without a link can match nothing; they bypass the joins, so
+    # the null key (possibly a large share of rows) is not one hot partition.
+    unlinked = latest.where(no_link).select(*S.PURCHASE_KEY, *S.ITEM_KEY,
+                                            F.lit("no_link").alias("reason"))
+    unmatched = latest.where(~no_link).join(item_keys, S.ITEM_KEY, "left_anti")
+    missing = (unmatched.join(item_ids, "prod_item_id", "left")
+               .select(*S.PURCHASE_KEY, *S.ITEM_KEY,
+                       F.when(F.col("_id_exists"), "other_partition")
+                        .otherwise("no_item").alias("reason")))
+    return unlinked.unionByName(missing)
 
 
 def purchases_without_subsidiary(purchase: DataFrame, extra_info: DataFrame) -> DataFrame:
