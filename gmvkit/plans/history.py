@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gmvkit.functions.clock import instant_literal, parse_day, utc_date
+from gmvkit.functions.money import as_cents
 from gmvkit.operators.versions import as_of, in_period, latest_flagged, newest_versions
 from gmvkit.plans.staging import stage
 from gmvkit.session import new_work_dir, unique_name
@@ -94,6 +95,37 @@ def gmv_version_changes(fact: DataFrame) -> DataFrame:
                             .otherwise(F.col("gmv_total_day") - F.col("previous_total"))))
 
 
+def restatement_lag(fact: DataFrame) -> DataFrame:
+    """Per key: how long after its first calculation the total kept changing.
+
+    Versions are the key's distinct (stamp, total) pairs in stamp order
+    (ties by total).  A change is a version whose total differs from its
+    predecessor's in cents (null differs from any amount).  ``last_change``
+    is the stamp of the newest change, or the first calculation when the
+    total never changed; ``open_days`` counts UTC days from the first
+    calculation to it and ``settled_after_days`` days from the business
+    date to it.  One window over the fact key, whose versions are bounded
+    by the calendar days it was recalculated on.
+    """
+    rows = fact.select(*S.FACT_KEY, "calculation_timestamp", "gmv_total_day").dropDuplicates()
+    w = Window.partitionBy(*S.FACT_KEY).orderBy("calculation_timestamp", "gmv_total_day")
+    previous = F.lag(as_cents(F.col("gmv_total_day"))).over(w)
+    marked = rows.withColumn(
+        "_changed", (F.row_number().over(w) > 1)
+        & ~previous.eqNullSafe(as_cents(F.col("gmv_total_day"))))
+    ts = F.col("calculation_timestamp")
+    per_key = (marked.groupBy(*S.FACT_KEY)
+               .agg(F.count(F.lit(1)).alias("versions"),
+                    F.count_if(F.col("_changed")).alias("changes"),
+                    F.min(ts).alias("first_calculation"),
+                    F.max(F.when(F.col("_changed"), ts)).alias("_last_changed")))
+    last_change = F.coalesce(F.col("_last_changed"), F.col("first_calculation"))
+    return per_key.select(
+        *S.FACT_KEY, "versions", "changes", "first_calculation", last_change.alias("last_change"),
+        F.datediff(utc_date(last_change), utc_date(F.col("first_calculation"))).alias("open_days"),
+        F.datediff(utc_date(last_change), F.col("gmv_date")).alias("settled_after_days"))
+
+
 def gmv_restatement_diff(fact: DataFrame,
                          first: str | dt.datetime = "2022-12-31 23:59:59.999999",
                          second: str | dt.datetime = "2023-03-31 23:59:59.999999") -> DataFrame:
@@ -218,6 +250,10 @@ def gmv_version_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gmv_version_changes(read_fact(spark, data_dir))
 
 
+def restatement_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement_lag(read_fact(spark, data_dir))
+
+
 def gmv_restatement_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gmv_restatement_diff(read_fact(spark, data_dir))
 
@@ -343,6 +379,29 @@ SELECT gmv_date, subsidiary, calculation_timestamp,
 FROM d WINDOW w AS (PARTITION BY gmv_date, subsidiary ORDER BY calculation_timestamp)
 """
 
+RESTATEMENT_LAG_SQL = """
+WITH d AS (SELECT DISTINCT gmv_date, subsidiary, calculation_timestamp, gmv_total_day
+           FROM fct_gmv_diario),
+v AS (
+  SELECT *, row_number() OVER w > 1
+            AND CAST(lag(gmv_total_day) OVER w AS DECIMAL(38,2))
+                IS DISTINCT FROM CAST(gmv_total_day AS DECIMAL(38,2)) AS changed
+  FROM d WINDOW w AS (PARTITION BY gmv_date, subsidiary
+                      ORDER BY calculation_timestamp, gmv_total_day)),
+k AS (
+  SELECT gmv_date, subsidiary, COUNT(*) AS versions, COUNT(*) FILTER (WHERE changed) AS changes,
+         MIN(calculation_timestamp) AS first_calculation,
+         COALESCE(MAX(calculation_timestamp) FILTER (WHERE changed),
+                  MIN(calculation_timestamp)) AS last_change
+  FROM v GROUP BY gmv_date, subsidiary)
+SELECT *,
+       CAST(date_diff('day', CAST(timezone('UTC', first_calculation) AS DATE),
+                      CAST(timezone('UTC', last_change) AS DATE)) AS INTEGER) AS open_days,
+       CAST(date_diff('day', gmv_date, CAST(timezone('UTC', last_change) AS DATE)) AS INTEGER)
+         AS settled_after_days
+FROM k
+"""
+
 GMV_RESTATEMENT_DIFF_SQL = """
 WITH a AS (
   SELECT gmv_date, subsidiary, gmv_total_day AS total_t1 FROM fct_gmv_diario
