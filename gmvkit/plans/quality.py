@@ -17,6 +17,7 @@ from gmvkit.functions.clock import utc_date
 from gmvkit.functions.predicates import APPROVED, is_approved, is_gmv_eligible
 from gmvkit.operators.latest import latest_items, latest_purchases, latest_records
 from gmvkit.operators.sequence import consecutive_pairs, null_safe_equal
+from gmvkit.plans.snapshot import eligible_purchases
 from gmvkit.plans.staging import stage
 from gmvkit.session import new_work_dir
 from gmvkit.sources import schemas as S
@@ -170,6 +171,47 @@ def purchase_status_transitions(purchase: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("purchases")))
 
 
+# A spelling group with fewer than one in this many eligible purchases is not
+# a known subsidiary (junk or a one-off value).
+RARE_ONE_IN = 1000
+
+
+def subsidiary_variants(purchase: DataFrame, extra_info: DataFrame) -> DataFrame:
+    """Monthly GMV of purchases whose subsidiary is a variant spelling or a rare value.
+
+    Spellings are grouped by their trimmed, lower-cased form.  A group's
+    canonical spelling is its most frequent one among GMV-eligible
+    purchases (ties to the smaller string); every other spelling is a
+    ``variant`` of it.  A group holding fewer than one in ``RARE_ONE_IN``
+    of those purchases is ``rare`` (no known subsidiary), whatever its
+    spelling.  Amounts are first summed per (month, spelling) with a
+    map-side combine; the classification works on one row per distinct
+    spelling, so a subsidiary holding most purchases is never a hot join
+    key, and nothing about the spellings is collected to the driver.
+    """
+    eligible = eligible_purchases(purchase, extra_info).where(F.col("subsidiary").isNotNull())
+    monthly = (eligible.groupBy(F.trunc("release_date", "month").alias("month"), "subsidiary")
+               .agg(F.count(F.lit(1)).alias("purchases"),
+                    F.sum("purchase_total_value").cast(REVENUE).alias("gmv")))
+    spellings = (monthly.groupBy("subsidiary").agg(F.sum("purchases").alias("n"))
+                 .withColumn("form", F.lower(F.trim(F.col("subsidiary")))))
+    total = spellings.agg(F.sum("n")).first()[0] or 0
+    forms = (spellings.groupBy("form")
+             .agg(F.sum("n").alias("form_n"),
+                  F.min_by("subsidiary", F.struct(-F.col("n"), F.col("subsidiary")))
+                  .alias("_canonical")))
+    rare = F.col("form_n") * F.lit(RARE_ONE_IN) < F.lit(total)
+    classified = (spellings.join(forms, "form")
+                  .select("subsidiary",
+                          F.when(~rare, F.col("_canonical")).alias("canonical"),
+                          F.when(rare, F.lit("rare"))
+                           .when(F.col("subsidiary") != F.col("_canonical"), F.lit("variant"))
+                           .alias("kind"))
+                  .where(F.col("kind").isNotNull()))
+    return (monthly.join(classified, "subsidiary")
+            .select("month", "subsidiary", "canonical", "kind", "purchases", "gmv"))
+
+
 def late_arrival_profile(purchase: DataFrame) -> DataFrame:
     """Share of each month's GMV decided by versions arriving after the business date."""
     latest = latest_purchases(purchase.select(*S.PURCHASE_KEY, "purchase_status", "release_date",
@@ -215,6 +257,10 @@ def purchase_status_transitions_job(spark: SparkSession, data_dir: str) -> DataF
     return purchase_status_transitions(read_purchase(spark, data_dir))
 
 
+def subsidiary_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subsidiary_variants(read_purchase(spark, data_dir), read_extra_info(spark, data_dir))
+
+
 def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrival_profile(read_purchase(spark, data_dir))
 
@@ -283,6 +329,32 @@ FROM {_LP} p LEFT JOIN x USING (purchase_id, purchase_partition)
 WHERE p.purchase_status = 'APROVADA' AND p.release_date IS NOT NULL AND x.subsidiary IS NULL
 """
 
+SUBSIDIARY_VARIANTS_SQL = f"""
+WITH x AS (
+  SELECT purchase_id, purchase_partition, subsidiary FROM purchase_extra_info
+  QUALIFY row_number() OVER (PARTITION BY purchase_id, purchase_partition
+                             ORDER BY transaction_datetime DESC) = 1),
+m AS (
+  SELECT CAST(date_trunc('month', p.release_date) AS DATE) AS month, x.subsidiary,
+         COUNT(*) AS purchases, CAST(SUM(p.purchase_total_value) AS DECIMAL(28,2)) AS gmv
+  FROM {_LP} p JOIN x USING (purchase_id, purchase_partition)
+  WHERE p.purchase_status = 'APROVADA' AND p.release_date IS NOT NULL
+    AND x.subsidiary IS NOT NULL
+  GROUP BY 1, 2),
+sp AS (SELECT subsidiary, lower(trim(subsidiary)) AS form, SUM(purchases) AS n
+       FROM m GROUP BY subsidiary),
+f AS (SELECT form, SUM(n) AS form_n, first(subsidiary ORDER BY n DESC, subsidiary) AS canon
+      FROM sp GROUP BY form),
+c AS (
+  SELECT sp.subsidiary,
+         CASE WHEN f.form_n * 1000 >= (SELECT SUM(n) FROM sp) THEN f.canon END AS canonical,
+         CASE WHEN f.form_n * 1000 < (SELECT SUM(n) FROM sp) THEN 'rare'
+              WHEN sp.subsidiary <> f.canon THEN 'variant' END AS kind
+  FROM sp JOIN f USING (form))
+SELECT m.month, m.subsidiary, c.canonical, c.kind, m.purchases, m.gmv
+FROM m JOIN c USING (subsidiary) WHERE c.kind IS NOT NULL
+"""
+
 SUBSIDIARY_SWITCHES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM purchase_extra_info),
 o AS (

@@ -18,6 +18,7 @@ CASES = [
     (Q.item_purchase_reconciliation_job, Q.ITEM_PURCHASE_RECONCILIATION_SQL),
     (Q.purchases_missing_item_job, Q.PURCHASES_MISSING_ITEM_SQL),
     (Q.purchases_without_subsidiary_job, Q.PURCHASES_WITHOUT_SUBSIDIARY_SQL),
+    (Q.subsidiary_variants_job, Q.SUBSIDIARY_VARIANTS_SQL),
     (Q.subsidiary_switches_job, Q.SUBSIDIARY_SWITCHES_SQL),
     (Q.purchase_status_transitions_job, Q.PURCHASE_STATUS_TRANSITIONS_SQL),
     (Q.late_arrival_profile_job, Q.LATE_ARRIVAL_PROFILE_SQL),
@@ -62,3 +63,27 @@ def test_dedup_spreads_a_hot_day_and_key_over_several_files(spark):
 
     assert len(files(hot)) >= 4
     assert len(files(quiet)) == 1
+
+
+def test_subsidiary_variants_worked_case(spark):
+    import datetime as dt
+    import decimal
+
+    from gmvkit.sources import schemas as S
+
+    day, ts = dt.date(2023, 1, 5), dt.datetime(2023, 1, 5, 12, 0, 0)
+    # made-up spellings: 1000 nacional, 60 internacional, 30 NACIONAL,
+    # 9 " internacional" and one junk value, each on one approved purchase
+    spellings = (["nacional"] * 1000 + ["internacional"] * 60 + ["NACIONAL"] * 30
+                 + [" internacional"] * 9 + ["xx junk"])
+    ten = decimal.Decimal("10.00")
+    purchase = spark.createDataFrame(
+        [(i, 0, 1, 1, 0, "APROVADA", day, ten, ts, day) for i in range(len(spellings))],
+        S.PURCHASE_SCHEMA)
+    extra = spark.createDataFrame([(i, 0, sub, ts, day) for i, sub in enumerate(spellings)],
+                                  S.EXTRA_INFO_SCHEMA)
+    got = {r["subsidiary"]: (r["canonical"], r["kind"], r["purchases"], r["gmv"])
+           for r in Q.subsidiary_variants(purchase, extra).collect()}
+    assert got == {"NACIONAL": ("nacional", "variant", 30, decimal.Decimal("300.00")),
+                   " internacional": ("internacional", "variant", 9, decimal.Decimal("90.00")),
+                   "xx junk": (None, "rare", 1, decimal.Decimal("10.00"))}
