@@ -205,11 +205,19 @@ class TotalsTable:
         committed = self._committed_versions()
         if batch_id in committed:
             return
+        # Kept for the emptiness test and the write, so the micro-batch's
+        # stateful plan runs once; the sums have one row per (date, subsidiary).
         summed = (deltas.groupBy("gmv_date", "subsidiary")
                   .agg(F.sum("cents").alias("cents"), F.sum("purchases").alias("purchases"),
-                       F.sum("priced").alias("priced")))
-        if summed.isEmpty():
-            return
+                       F.sum("priced").alias("priced"))
+                  .persist())
+        try:
+            if not summed.isEmpty():
+                self._write_version(summed, committed, batch_id)
+        finally:
+            summed.unpersist()
+
+    def _write_version(self, summed: DataFrame, committed: list[int], batch_id: int) -> None:
         earlier = [v for v in committed if v < batch_id]
         previous = (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._version_path(earlier[-1]))
                     if earlier else self.spark.createDataFrame([], TOTALS_SCHEMA))
