@@ -71,3 +71,26 @@ def test_status_transitions_window_by_key_and_segment(spark, sf_small):
     text = plan(quality.purchase_status_transitions_job(spark, sf_small))
     assert "_seg" in text
     assert "CartesianProduct" not in text
+
+
+def test_end_of_day_states_combine_before_the_shuffle(spark, sf_small):
+    states = restatement.end_of_day_states(read_purchase(spark, sf_small),
+                                           read_extra_info(spark, sf_small),
+                                           restatement.LAST_ARRIVAL_DAY)
+    text = plan(states)
+    partial = text.index("partial_max(p")
+    first_exchange = text.rindex("Exchange hashpartitioning(purchase_id")
+    # the partial aggregate is printed below (after) the exchange that feeds the final one
+    assert partial > first_exchange
+
+
+def test_dedup_combines_copies_and_broadcasts_day_counts(spark, sf_small):
+    text = plan(state.dedup_log(read_purchase(spark, sf_small)))
+    assert text.count("HashAggregate") >= 2
+    assert "BroadcastHashJoin" in text
+
+
+def test_quality_flags_count_copies_map_side(spark, sf_small):
+    text = plan(quality.flag_purchase_rows(read_purchase(spark, sf_small)))
+    assert "partial_count(1)" in text
+    assert "partial_max(transaction_datetime" in text
