@@ -27,7 +27,7 @@ def _land(spark: SparkSession, log: DataFrame, work: str, name: str) -> tuple[st
     landing = f"{work}/landing-{name}"
     profile = arrival_profile(log, CHUNK)
     land_in_order(spark, log, landing, f"{work}/staging-{name}",
-                  [start for start, _ in profile], CHUNK)
+                  [start for start, _ in profile], CHUNK, rows=[n for _, n in profile])
     return landing, sum(rows for _, rows in profile)
 
 

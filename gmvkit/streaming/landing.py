@@ -22,15 +22,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def publish(spark: SparkSession, rows: DataFrame, landing: str, staging: str, name: str) -> None:
-    """Write ``rows`` as one file and move it into ``landing`` atomically."""
-    rows.coalesce(1).write.mode("errorifexists").parquet(f"{staging}/{name}")
+# Rows per landed file when a log is replayed (a few hundred MB of Parquet).
+ROWS_PER_LANDED_FILE = 4_000_000
+
+
+def publish(spark: SparkSession, rows: DataFrame, landing: str, staging: str, name: str,
+            files: int = 1) -> None:
+    """Write ``rows`` as ``files`` files and move them into ``landing`` whole.
+
+    Several files let several tasks write a large chunk; one file keeps a
+    small chunk in one micro-batch.
+    """
+    staged = rows.coalesce(1) if files <= 1 else rows.repartition(files)
+    staged.write.mode("errorifexists").parquet(f"{staging}/{name}")
     fs, jvm = _fs(spark, landing)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(landing))
-    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}")):
-        file_name = status.getPath().getName()
-        if file_name.endswith(".parquet"):
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{landing}/{name}.parquet"))
+    written = fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"))
+    parts = [status.getPath() for status in written
+             if status.getPath().getName().endswith(".parquet")]
+    for i, path in enumerate(sorted(parts, key=lambda p: p.getName())):
+        suffix = "" if len(parts) == 1 else f"-{i:05d}"
+        fs.rename(path, jvm.org.apache.hadoop.fs.Path(f"{landing}/{name}{suffix}.parquet"))
 
 
 def arrival_profile(log: DataFrame, unit: str = "month") -> list[tuple]:
@@ -49,8 +61,16 @@ def arrival_chunks(log: DataFrame, unit: str = "month") -> list:
 
 
 def land_in_order(spark: SparkSession, log: DataFrame, landing: str, staging: str,
-                  periods: list, unit: str = "month") -> None:
-    """Land ``log`` one arrival period at a time, oldest first."""
+                  periods: list, unit: str = "month", rows: list[int] | None = None,
+                  rows_per_file: int = ROWS_PER_LANDED_FILE) -> None:
+    """Land ``log`` one arrival period at a time, oldest first.
+
+    ``rows`` (the row count of each period, when known) sizes the number
+    of files of each period, so no single task writes a large period.
+    The periods are written in order, so every file of a period is older
+    than the files of the next one and the stream reads them in order.
+    """
     period = F.trunc(S.ARRIVAL_DAY, unit)
     for i, start in enumerate(periods):
-        publish(spark, log.where(period == F.lit(start)), landing, staging, f"part-{i:05d}")
+        files = 1 if rows is None else max(1, -(-rows[i] // rows_per_file))
+        publish(spark, log.where(period == F.lit(start)), landing, staging, f"part-{i:05d}", files)

@@ -117,3 +117,25 @@ def test_stateful_query_keeps_its_partitions_and_restores_the_session(spark):
     assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
     assert read_result(table).count() == purchase.select(
         F.date_trunc("hour", "transaction_datetime")).distinct().count()
+
+
+def test_large_periods_land_as_several_files_and_stream_in_order(spark):
+    import os
+
+    from gmvkit.operators.latest import latest_records
+    from gmvkit.session import local_path
+    from gmvkit.streaming.landing import arrival_profile, land_in_order
+
+    purchase, _ = late_logs(spark)
+    work = new_work_dir(spark, "landing-test")
+    profile = arrival_profile(purchase, "month")
+    land_in_order(spark, purchase, f"{work}/p", f"{work}/s", [d for d, _ in profile], "month",
+                  rows=[n for _, n in profile], rows_per_file=2)
+    landed = sorted(os.listdir(local_path(f"{work}/p")))
+    assert len(landed) > len(profile)
+    state = new_state_table(spark, f"{work}/state", buckets=2)
+    start_purchase_state(log_stream(spark, f"{work}/p", S.PURCHASE_SCHEMA), state,
+                         f"{work}/checkpoint").awaitTermination()
+    streamed = sorted(tuple(r) for r in state.read().collect())
+    expected = sorted(tuple(r) for r in latest_records(purchase, S.PURCHASE_KEY).collect())
+    assert streamed == expected
