@@ -117,13 +117,14 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return chosen
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add sequence_id and offset to a stored table of pieces.
 
     Pieces are dealt at random into groups that are packed side by side, so no
-    task grows with the corpus.  All columns ride along; keep them small.
+    task grows with the corpus.  All columns ride along; one group of about
+    ``group_pieces`` rows must fit in a task's memory.
     """
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    groups = max(1, round(pieces.count() / group_pieces))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -138,6 +139,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return dealt.groupBy("_group").applyInPandas(pack, schema)
 
 
+def packed_sequences(docs: DataFrame, definition: str) -> DataFrame:
+    """Every piece with its ids and its place in a sequence."""
+    return pack_pieces(staged(cut_documents(docs, definition), "pieces"), group_pieces=GROUP_PIECES // 10)
+
+
 def packed_documents_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies, with the checksum of its ids."""
     pieces = cut_documents(read_table(spark, data_dir, "documents"), tokenizer_definition(TOKENIZER, tokenizer_dir))
