@@ -248,7 +248,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.array([render(parse(x.as_py() or "")) for x in batch], pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(visible, "string", F.ArrowUDFType.SCALAR_ITER)(F.col("html").cast("string")))
+    return pages.withColumn("text", F.arrow_udf(visible, "string")(F.col("html").cast("string")))
 
 
 def page_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang_pred", "score"])
 
-    judged = F.arrow_udf(judge, "lang_pred string, score double", F.ArrowUDFType.SCALAR_ITER)
+    judged = F.arrow_udf(judge, "lang_pred string, score double")
     return docs.withColumn("_judged", judged(F.col("text").cast("string"))).select(
         *(docs[c] for c in docs.columns if c not in ("lang_pred", "score")), "_judged.lang_pred", "_judged.score")
 

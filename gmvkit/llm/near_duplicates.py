@@ -120,12 +120,9 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differ / HASHES - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (low, high) whose full sets are similar enough."""
-    bits = sketches.select("id", "bits")
-    near = pairs.join(bits.toDF("low", "low_bits"), "low").join(bits.toDF("high", "high_bits"), "high") \
-        .where(estimated_similarity(F.col("low_bits"), F.col("high_bits")) >= percent / 100 - MARGIN).select("low", "high")
-    both = near.join(sets.toDF("low", "a"), "low").join(sets.toDF("high", "b"), "high")
+    both = pairs.join(sets.toDF("low", "a"), "low").join(sets.toDF("high", "b"), "high")
     shared = F.size(F.array_intersect("a", "b"))
     return both.withColumn("shared", shared) \
         .where(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select("low", "high")
@@ -138,7 +135,11 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int)
     members = staged(members.join(shared, "band"), "shared-bands")
     wanted = members.select("id").distinct()
     sets = staged(shingle_sets(docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi"), width), "shingle-sets")
-    members = members.withColumn("part", F.col("id"))
+    # the member that shares most bands with others is most likely the text they were copied from
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
+    popular = members.join(sizes, "band").groupBy("id").agg(F.sum("n").alias("popularity"))
+    members = staged(members.join(popular, "id").withColumn("part", F.col("id")), "shared-bands")
+    limit = DIRECT_PAIRS * max(classes.count(), 1000)
     links, turn, left = None, 0, None
     while True:
         parts = members.groupBy("band", "part").agg(F.count("*").alias("n"))
@@ -148,23 +149,24 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int)
         total = open_bands.agg(F.sum("pairs")).first()[0] or 0
         if not total:
             break
-        live = members.join(open_bands.select("band"), "band")
-        direct = turn > 0 and (total <= DIRECT_PAIRS * max(classes.count(), 1000) or total == left)
+        live = members.join(open_bands.select("band"), "band").join(classes.select("id", "bits"), "id")
+        direct = turn > 0 and (total <= limit or total > 0.8 * left)
         if direct:
-            centres = live
+            centres = live.select("band", "id", "part", "bits")
         else:  # another centre each turn
-            rank = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-            order = F.struct(rank.alias("rank"), "id", "part")
-            centres = live.groupBy("band").agg(F.min(order).alias("c")).select("band", "c.id", "c.part")
-        pairs = live.alias("m").join(centres.alias("c"), "band").where("m.part != c.part") \
+            rank = -F.col("popularity") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
+            centres = live.groupBy("band").agg(F.min(F.struct(rank.alias("rank"), "id", "part", "bits")).alias("c")) \
+                .select("band", "c.id", "c.part", "c.bits")
+        likely = estimated_similarity(F.col("m.bits"), F.col("c.bits")) >= percent / 100 - MARGIN
+        pairs = live.alias("m").join(centres.alias("c"), "band").where((F.col("m.part") != F.col("c.part")) & likely) \
             .select(F.least("m.id", "c.id").alias("low"), F.greatest("m.id", "c.id").alias("high")).distinct()
-        found = staged(_confirmed(pairs, classes, sets, percent), "links")
+        found = staged(_confirmed(pairs, sets, percent), "links")
         links = found if links is None else links.unionByName(found)
         if direct:
             break
         groups = staged(connected_components(links), "groups")
         members = staged(members.drop("part").join(groups, "id", "left").select(
-            "id", "band", F.coalesce("component", "id").alias("part")), "shared-bands")
+            "id", "band", "popularity", F.coalesce("component", "id").alias("part")), "shared-bands")
         turn, left = turn + 1, total
     return links if links is not None else members.select(F.col("id").alias("low"), F.col("id").alias("high")).limit(0)
 
