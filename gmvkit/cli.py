@@ -6,7 +6,8 @@
     python -m gmvkit.cli backfill  --data-dir DIR --table NAME --location PATH [--through DAY]
 
 ``--data-dir`` holds the change logs as ``<name>.parquet``.  The day
-defaults to yesterday and the stamp to now, both read once per run.  Any
+defaults to yesterday and the stamp to now, both read once per run;
+``--through`` defaults to the last arrival day in the logs.  Any
 failure propagates, so the process exits with a non-zero status.
 """
 
@@ -37,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument("--stamp", default=None)
             cmd.add_argument("--mode", choices=["restate", "slice"], default="restate")
         else:
-            cmd.add_argument("--through", default=RS.LAST_ARRIVAL_DAY)
+            cmd.add_argument("--through", default=None)
     return parser
 
 

@@ -24,8 +24,9 @@ def processing_date(spark: SparkSession) -> dt.date:
 
 
 def calculation_clock(spark: SparkSession) -> dt.datetime:
-    """The instant that stamps a run, read once so every row shares it."""
-    return spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    """The instant that stamps a run, as naive UTC, read once so every row shares it."""
+    micros = spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("t")).first()["t"]
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
 
 def parse_day(value: str | dt.date) -> dt.date:

@@ -21,25 +21,23 @@ from gmvkit.sources.tables import read_fact
 
 HORIZON_DAYS = 28
 LEVEL_DAYS = 56
-SEASON_WEEKS = 16
-MIN_HISTORY_DAYS = 28
 # Day-of-week factors are shrunk toward 1 with this many pseudo-days, so a
 # sparse series (few days with sales) does not turn one spike into a
 # weekly pattern.
 FACTOR_PRIOR_DAYS = 4.0
 
 
-def daily_series(fact: DataFrame, weeks: int = SEASON_WEEKS) -> DataFrame:
-    """The last ``weeks`` weeks of daily GMV per subsidiary, zero-filled."""
+def daily_series(fact: DataFrame) -> DataFrame:
+    """Daily GMV of every subsidiary from its first date to the history's last, zero-filled."""
     current = (newest_versions(fact)
                .select("gmv_date", "subsidiary",
                        F.coalesce("gmv_total_day", F.lit(0.0)).alias("gmv")))
-    bounds = (current.groupBy("subsidiary")
-              .agg(F.max("gmv_date").alias("last_day"), F.count(F.lit(1)).alias("days_known"))
-              .where(F.col("days_known") >= MIN_HISTORY_DAYS))
+    last_day = current.agg(F.max("gmv_date")).first()[0]
+    bounds = current.groupBy("subsidiary").agg(F.min("gmv_date").alias("first_day")) \
+        .withColumn("last_day", F.lit(last_day).cast("date"))
     calendar = bounds.select(
         "subsidiary", "last_day",
-        F.explode(F.sequence(F.date_sub("last_day", weeks * 7 - 1), F.col("last_day")))
+        F.explode(F.sequence("first_day", "last_day"))
         .alias("gmv_date"))
     c, v = calendar.alias("c"), current.alias("v")
     joined = c.join(v, (F.col("c.gmv_date") == F.col("v.gmv_date"))
@@ -80,7 +78,7 @@ def fit(series: DataFrame, level_days: int = LEVEL_DAYS) -> tuple[DataFrame, Dat
 
 
 def daily_gmv_forecast(fact: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast daily GMV per subsidiary for ``horizon`` days after its last known date."""
+    """Forecast daily GMV per subsidiary for ``horizon`` days after the history's last date."""
     model, factors = fit(daily_series(fact))
     days = model.select("*", F.explode(F.sequence(F.date_add("last_day", 1),
                                                   F.date_add("last_day", horizon)))

@@ -200,13 +200,19 @@ def gmv_as_of_series(fact: DataFrame, month_start: str = "2023-01-01", month_end
 
 # CSV form of the fact, as the project's sample file is shaped.
 
+# An empty field is a null subsidiary, so an empty text needs a marker.
+CSV_EMPTY_TEXT = "<empty>"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def write_fact_csv(fact: DataFrame, path: str) -> None:
     """Write the fact as CSV with a header; null subsidiary as an empty field."""
-    (fact.select(*S.FACT_COLUMNS).write.mode("errorifexists")
+    marked = F.when(F.col("subsidiary") == "", CSV_EMPTY_TEXT).otherwise(F.col("subsidiary"))
+    (fact.withColumn("subsidiary", marked).select(*S.FACT_COLUMNS).write.mode("errorifexists")
          .option("header", True)
+         .option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False)
          .option("dateFormat", "yyyy-MM-dd")
          .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
          .option("timeZone", "UTC")
@@ -215,13 +221,17 @@ def write_fact_csv(fact: DataFrame, path: str) -> None:
 
 def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a fact CSV back with the declared schema."""
-    return (spark.read.schema(S.FACT_SCHEMA)
+    rows = (spark.read.schema(S.FACT_SCHEMA)
             .option("header", True)
+            .option("escape", '"')
+            .option("multiLine", True)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .option("timeZone", "UTC")
             .option("mode", "FAILFAST")
             .csv(path))
+    return rows.withColumn("subsidiary", F.when(F.col("subsidiary") == CSV_EMPTY_TEXT, "")
+                           .otherwise(F.col("subsidiary")))
 
 
 # Runners over a folder of tables.

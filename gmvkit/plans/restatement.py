@@ -53,6 +53,7 @@ log = logging.getLogger("gmvkit")
 
 RESTATE_DAY = "2023-02-10"
 RUN_STAMP = "2024-06-01 06:00:00"
+# Where the registered history reports stop; jobs run to the logs' last arrival day.
 LAST_ARRIVAL_DAY = "2023-12-31"
 
 # Distinct business dates are a calendar-bounded set; below this size a
@@ -179,6 +180,12 @@ def run_daily(table: FactTable, purchase: DataFrame, extra_info: DataFrame,
     return table.load_versions(batch)
 
 
+def last_arrival_day(*logs: DataFrame) -> dt.date:
+    """The newest arrival day in any of the change logs."""
+    days = [log_.agg(F.max(S.ARRIVAL_DAY)).first()[0] for log_ in logs]
+    return max((d for d in days if d is not None), default=dt.date(1970, 1, 1))
+
+
 # Whole histories in one job.
 
 def end_of_day_states(purchase: DataFrame, extra_info: DataFrame,
@@ -212,8 +219,8 @@ def end_of_day_states(purchase: DataFrame, extra_info: DataFrame,
                           F.max("x").over(running).alias("x"))
 
 
-def contribution_deltas(states: DataFrame) -> DataFrame:
-    """-old/+new amounts on each day a purchase's GMV contribution changes."""
+def contribution_moves(states: DataFrame) -> DataFrame:
+    """What each fact key gains and loses per day: amounts, and purchases that count toward it."""
     eligible = is_gmv_eligible("p.purchase_status", "p.release_date")
     contribution = F.when(eligible, F.struct(
         F.col("p.release_date").alias("gmv_date"), F.col("x.subsidiary").alias("subsidiary"),
@@ -225,15 +232,32 @@ def contribution_deltas(states: DataFrame) -> DataFrame:
     moves = F.array(
         F.when(F.col("cur").isNotNull(), F.struct(
             F.col("cur.gmv_date").alias("gmv_date"), F.col("cur.subsidiary").alias("subsidiary"),
-            F.col("cur.amount").cast(CENTS).alias("amount"))),
+            F.col("cur.amount").cast(CENTS).alias("amount"), F.lit(1).alias("purchases"))),
         F.when(F.col("prev").isNotNull(), F.struct(
             F.col("prev.gmv_date").alias("gmv_date"), F.col("prev.subsidiary").alias("subsidiary"),
-            (-F.col("prev.amount")).cast(CENTS).alias("amount"))))
+            (-F.col("prev.amount")).cast(CENTS).alias("amount"), F.lit(-1).alias("purchases"))))
     exploded = marked.select("day", F.explode(moves).alias("m")).where(F.col("m").isNotNull())
     return (exploded.groupBy(F.col("m.gmv_date").alias("gmv_date"),
                              F.col("m.subsidiary").alias("subsidiary"), "day")
-            .agg(F.sum("m.amount").alias("delta"))
-            .where(F.col("delta") != 0))
+            .agg(F.sum("m.amount").alias("delta"), F.sum("m.purchases").alias("purchases")))
+
+
+def contribution_deltas(states: DataFrame) -> DataFrame:
+    """-old/+new amounts on each day a fact key's total changes."""
+    return contribution_moves(states).drop("purchases").where(F.col("delta") != 0)
+
+
+def emptied_keys(purchase: DataFrame, extra_info: DataFrame,
+                 through: str | dt.date | None = None) -> DataFrame:
+    """Zero versions of fact keys that refunds, cancellations or moves left without any purchase."""
+    through = through or last_arrival_day(purchase, extra_info)
+    days = Window.partitionBy(*S.FACT_KEY).orderBy("day")
+    changed = (contribution_moves(end_of_day_states(purchase, extra_info, through))
+               .withColumn("left", F.sum("purchases").over(days)).where(F.col("delta") != 0)
+               .withColumn("is_latest", F.lead("day").over(days).isNull()))
+    return changed.where(F.col("left") == 0).select(
+        "gmv_date", "subsidiary", F.lit(0.0).alias("gmv_total_day"),
+        stamp_after_day(F.col("day")).alias("calculation_timestamp"), "is_latest")
 
 
 def daily_change_totals(purchase: DataFrame, extra_info: DataFrame,
@@ -246,8 +270,9 @@ def daily_change_totals(purchase: DataFrame, extra_info: DataFrame,
 
 
 def history_backfill(purchase: DataFrame, extra_info: DataFrame,
-                     through: str | dt.date = LAST_ARRIVAL_DAY) -> DataFrame:
-    """The history that daily restating runs through ``through`` would leave."""
+                     through: str | dt.date | None = None) -> DataFrame:
+    """The history that daily restating runs through ``through`` (default: all arrivals) would leave."""
+    through = through or last_arrival_day(purchase, extra_info)
     totals = daily_change_totals(purchase, extra_info, through)
     w = Window.partitionBy(*S.FACT_KEY).orderBy("day")
     return (totals.select(
@@ -258,7 +283,7 @@ def history_backfill(purchase: DataFrame, extra_info: DataFrame,
 
 
 def slice_history_replay(purchase: DataFrame, extra_info: DataFrame,
-                         through: str | dt.date = LAST_ARRIVAL_DAY) -> DataFrame:
+                         through: str | dt.date | None = None) -> DataFrame:
     """The table that the coded job run on every arrival day would leave.
 
     Each arrival day's batch is the snapshot of that day's slice alone,
@@ -266,6 +291,7 @@ def slice_history_replay(purchase: DataFrame, extra_info: DataFrame,
     subsidiary join and of the grouping.  Each batch row replaces the
     key's flag: the last row of a key is the flagged one.
     """
+    through = through or last_arrival_day(purchase, extra_info)
     p = arrived_by(purchase, through).select(*S.PURCHASE_KEY, "purchase_status", "release_date",
                                              "purchase_total_value", S.VERSION_ORDER, S.ARRIVAL_DAY)
     x = arrived_by(extra_info, through).select(*S.PURCHASE_KEY, "subsidiary", S.VERSION_ORDER,
@@ -340,7 +366,7 @@ def resume_day(fact: DataFrame) -> dt.date | None:
 
 
 def catch_up(table: FactTable, purchase: DataFrame, extra_info: DataFrame,
-             through: str | dt.date = LAST_ARRIVAL_DAY, per_day: bool = False) -> int:
+             through: str | dt.date | None = None, per_day: bool = False) -> int:
     """Run every missed arrival day from the table's last calculation through ``through``.
 
     By default the versions of all missed days are computed in one job
@@ -351,7 +377,7 @@ def catch_up(table: FactTable, purchase: DataFrame, extra_info: DataFrame,
     rerun resumes from there.
     """
     first = resume_day(table.read())
-    hi = parse_day(through)
+    hi = parse_day(through or last_arrival_day(purchase, extra_info))
     if first is None or first > hi:
         return 0
     if per_day:
@@ -395,7 +421,7 @@ def full_refresh_versions(purchase: DataFrame, extra_info: DataFrame, fact: Data
 
 
 def slice_restate_comparison(purchase: DataFrame, extra_info: DataFrame,
-                             through: str | dt.date = LAST_ARRIVAL_DAY) -> DataFrame:
+                             through: str | dt.date | None = None) -> DataFrame:
     """Per key: newest total left by the slice job against the restating history."""
     sliced = newest_versions(slice_history_replay(purchase, extra_info, through)).select(
         *S.FACT_KEY, F.col("gmv_total_day").alias("slice_total"), F.lit(True).alias("in_slice"))
@@ -460,7 +486,8 @@ def history_backfill_job(spark: SparkSession, data_dir: str,
 
 
 def slice_history_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slice_history_replay(read_purchase(spark, data_dir), read_extra_info(spark, data_dir))
+    return slice_history_replay(read_purchase(spark, data_dir), read_extra_info(spark, data_dir),
+                                LAST_ARRIVAL_DAY)
 
 
 def catch_up_runs_job(spark: SparkSession, data_dir: str,
@@ -495,7 +522,7 @@ def fact_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_restate_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_restate_comparison(read_purchase(spark, data_dir),
-                                    read_extra_info(spark, data_dir))
+                                    read_extra_info(spark, data_dir), LAST_ARRIVAL_DAY)
 
 
 

@@ -9,20 +9,23 @@ swapped in with a dynamic partition overwrite, so every other partition is
 left untouched and no reader sees a key without a current row once the
 write finishes.
 
-Parquet has no transactions: the swap of several partitions is not
-atomic, so a load assumes a single writer.  Any stored history can be
-rebuilt from the change logs (see ``plans.restatement.history_backfill``).
+Parquet has no transactions: a load assumes a single writer.  The rebuilt
+partitions are noted beside the table before they replace the stored ones,
+and the next user of the table finishes a swap that was cut short.  Any
+stored history can be rebuilt from the change logs (see ``plans.restatement.history_backfill``).
 """
 
 from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gmvkit.operators.versions import key_match
 from gmvkit.plans.staging import stage
+from gmvkit.session import new_work_dir
 from gmvkit.sources import schemas as S
 
 log = logging.getLogger("gmvkit")
@@ -31,6 +34,9 @@ log = logging.getLogger("gmvkit")
 # with a literal partition list; larger ones use a semi-join instead.
 MAX_LITERAL_DATES = 20_000
 
+# Notes of partition swaps; readers of the table skip names with an underscore.
+SWAPS = "_swaps"
+
 FACT_DDL = """
 CREATE TABLE IF NOT EXISTS {name} (
     gmv_date DATE COMMENT 'Business date of the GMV, from the release date',
@@ -84,13 +90,33 @@ class FactTable:
         self.spark = spark
         self.name = name
         self.location = location.rstrip("/")
+        self._settled = False  # whether this user of the table has looked for interrupted swaps
 
     # Reading
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        """Whether the table is known by name or its location holds a history, which is then registered."""
+        if not self.spark.catalog.tableExists(self.name):
+            if not self._has_files(self.location):
+                return False
+            self.declare()
+            self.spark.catalog.recoverPartitions(self.name)
+        if not self._settled:
+            self._settled = True
+            self._finish_swaps()
+        return True
+
+    def _has_files(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        return True
 
     def read(self) -> DataFrame:
+        self.exists()
         return self.spark.table(self.name).select(*S.FACT_COLUMNS)
 
     # Creating
@@ -117,12 +143,36 @@ class FactTable:
     # Writing
 
     def _swap_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the ``gmv_date`` partitions present in ``rows``."""
-        (_clustered_by_date(rows.select(*S.FACT_COLUMNS))
+        """Replace exactly the ``gmv_date`` partitions present in ``rows``.
+
+        The rows are stored first and noted beside the table, so a swap that
+        a crash cuts short is repeated by the table's next user.
+        """
+        staged = new_work_dir(self.spark, "fact-swap")
+        rows.select(*S.FACT_COLUMNS).write.parquet(staged)
+        self._note_swap(staged, done=False)
+        self._swap_from(staged)
+
+    def _note_swap(self, staged: str, done: bool) -> None:
+        note = self.spark.range(1).select(F.lit(staged).alias("staged"), F.lit(done).alias("done"))
+        note.coalesce(1).write.mode("append").parquet(f"{self.location}/{SWAPS}")
+
+    def _finish_swaps(self) -> None:
+        """Repeat swaps that began but did not end, oldest first (a single writer leaves one at most)."""
+        notes = f"{self.location}/{SWAPS}"
+        if self._has_files(notes):
+            open_swaps = self.spark.read.parquet(notes).groupBy("staged").agg(F.max("done").alias("done"))
+            for row in open_swaps.where(~F.col("done")).collect():
+                log.warning("Finishing an interrupted load of %s", self.name)
+                self._swap_from(row["staged"])
+
+    def _swap_from(self, staged: str) -> None:
+        (_clustered_by_date(self.spark.read.schema(S.FACT_SCHEMA).parquet(staged))
              .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("gmv_date")
              .parquet(self.location))
+        self._note_swap(staged, done=True)
         self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -160,7 +210,7 @@ class FactTable:
             return 0
         touched = touched.join(fresh.select("gmv_date").distinct(), "gmv_date", "left_semi")
         rebuilt = with_expired_flags(touched, fresh).unionByName(fresh)
-        self._swap_partitions(stage(rebuilt, "fact-partitions"))
+        self._swap_partitions(rebuilt)
         log.info("Loaded %d new versions into %s", added, self.name)
         return added
 
@@ -168,7 +218,7 @@ class FactTable:
         """Replace the partitions of ``dates`` with ``rows`` (which must cover them)."""
         if dates.isEmpty():
             return
-        self._swap_partitions(stage(rows, "fact-rewrite"))
+        self._swap_partitions(rows)
 
 
 def seed_fact_table(spark: SparkSession, rows: DataFrame, name: str, location: str) -> FactTable:

@@ -3,7 +3,7 @@ import pytest
 from gmvkit.plans import blocks as B
 from tests.oracle import assert_same
 
-NAMES = sorted(n[:-4] for n in dir(B) if n.endswith("_job") and not n.startswith("_"))
+NAMES = sorted(n[:-4] for n in dir(B) if n.endswith("_job") and hasattr(B, f"{n[:-4].upper()}_SQL"))
 
 
 @pytest.mark.parametrize("name", NAMES)
