@@ -4,8 +4,8 @@ Each document's token ids, with an end id, are cut into pieces of at most
 ``capacity`` tokens, the first of which takes the remainder.  A piece goes to
 the open sequence (or a new one) that makes the sum of squared counts of open
 sequences per residual gap smallest, which keeps all gap sizes in stock.
-Sequences that end up with a gap are emptied and filled once more, longest
-piece first.
+Longer pieces go first.  Then the emptiest sequences are emptied and refilled
+by best fit, more of them each time, as far as that saves sequences.
 
 Null texts are empty documents: their only token is the end id.  Repeated rows
 are packed as often as they occur.  An empty table gives an empty result, and
@@ -88,15 +88,25 @@ def _fill(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 def assign_sequences(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     """A sequence number for each length, such that no sequence exceeds the capacity."""
-    chosen = _fill(lengths, capacity)
-    count = int(chosen.max()) + 1 if len(chosen) else 0
-    loose = np.flatnonzero((np.bincount(chosen, lengths, count) < capacity)[chosen]) if count else chosen
-    if len(loose):
-        order = loose[np.argsort(-lengths[loose], kind="stable")]
-        again, free = _best_fit(lengths[order], capacity), np.unique(chosen[loose])
-        if again.max() < len(free):
-            chosen[order] = free[again]
-    return chosen
+    order = np.argsort(-lengths, kind="stable")
+    chosen = np.empty(len(lengths), np.int64)
+    chosen[order] = _fill(lengths[order], capacity)
+    if not len(lengths):
+        return chosen
+    # refill the emptiest sequences, each time twice as many, and keep what saves sequences
+    total = int(chosen.max()) + 1
+    by_gap = np.argsort(np.bincount(chosen, lengths, total), kind="stable")
+    least, best, share = -(-int(lengths.sum()) // capacity), chosen, total // 8 + 1
+    while best.max() + 1 > least and share < 2 * total:
+        emptied = np.zeros(total, bool)
+        emptied[by_gap[:share]] = True
+        items = order[emptied[chosen[order]]]
+        trial = (np.cumsum(~emptied) - 1)[chosen]
+        trial[items] = total - int(emptied.sum()) + _best_fit(lengths[items], capacity)
+        if trial.max() < best.max():
+            best = trial
+        share *= 2
+    return best
 
 
 def _best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

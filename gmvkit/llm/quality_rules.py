@@ -155,6 +155,8 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
                       for f in FEATURES)).first()
     edges = {f: sorted({float(x) for x in cuts[f] or []}) for f in FEATURES}
     rules: list[Rule] = []
+    if not any(edges.values()):
+        return rules
     while len(rules) < MAX_RULES:
         rest = rows.where(~F.coalesce(_any(rules), F.lit(False)))
         rule: Rule = ()
