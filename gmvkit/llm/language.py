@@ -62,7 +62,8 @@ def learn_profiles(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> di
     known = labelled.where("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    rows = known.join(sizes, "lang").where(chance * F.col("n") < sample).select("lang", "text")
+    # a row per language: joined in place, so no language's texts meet in one task
+    rows = known.join(F.broadcast(sizes), "lang").where(chance * F.col("n") < sample).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
