@@ -5,6 +5,8 @@
 2. Runs of ``ROWS`` minima are band keys; representatives that share a band are
    candidates.  Two low bits of every minimum, packed into longs, give a
    collision-corrected similarity by bit counts, which discards clear misses.
+   A parity map of the whole set then gives a lower bound of the number of
+   shingles that only one of two sets has, which discards more, but no link.
 3. The rest is confirmed on full shingle sets, and links are joined to groups.
 
 Within a band, members are first compared to one centre instead of to each
@@ -36,6 +38,9 @@ MARGIN = 0.17
 #: Candidate pairs per document up to which all members of a band are compared directly.
 DIRECT_PAIRS = 4
 
+#: Longs in a set's parity map.
+MAP_LONGS = 16
+
 _LANES = 64 // BITS
 
 
@@ -53,7 +58,7 @@ def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (two hashes of the whole set), bands and bits (arrays of longs)."""
+    """doc_id, n_shingles, key_a and key_b (hashes of the whole set), bands, bits and parity (arrays of longs)."""
     ship_package(docs.sparkSession)
     bands = HASHES // ROWS
 
@@ -87,16 +92,24 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
             for lane in range(_LANES):
                 packed |= low[:, lane::_LANES] << np.uint64(BITS * lane)
 
+            # each bit: whether an odd number of the set's shingles falls on it
+            size = 64 * MAP_LONGS
+            place = np.repeat(np.arange(len(part)) * size, sizes) + (values >> np.uint64(13)).astype(np.int64) % size
+            odd = np.bincount(place, minlength=len(part) * size).reshape(-1, size)[some] % 2
+            parity = np.packbits(odd.astype(bool), axis=1).view(np.int64)
+
             def lists(rows: np.ndarray) -> pa.Array:
                 bounds = np.zeros(len(part) + 1, np.int32)
                 bounds[1:] = np.cumsum(np.where(sizes > 0, rows.shape[1], 0))
                 return pa.ListArray.from_arrays(bounds, rows.reshape(-1).view(np.int64))
 
-            yield pa.record_batch([part[0], pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]), lists(band), lists(packed)],
-                                  names=["doc_id", "n_shingles", "key_a", "key_b", "bands", "bits"])
+            yield pa.record_batch([part[0], pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]), lists(band), lists(packed),
+                                   lists(parity)],
+                                  names=["doc_id", "n_shingles", "key_a", "key_b", "bands", "bits", "parity"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        make, "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, bits array<long>")
+        make, "doc_id long, n_shingles long, key_a long, key_b long, "
+              "bands array<long>, bits array<long>, parity array<long>")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -120,6 +133,13 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differ / HASHES - chance) / (1 - chance)
 
 
+def may_link(a: str, b: str, percent: int) -> Column:
+    """False only for two sets (aliases with n_shingles and parity) that differ in too many shingles to be linked."""
+    differ = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda n, x: n + x)
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (low, high) whose full sets are similar enough."""
     both = pairs.join(sets.toDF("low", "a"), "low").join(sets.toDF("high", "b"), "high")
@@ -139,6 +159,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int)
     sizes = members.groupBy("band").agg(F.count("*").alias("n"))
     popular = members.join(sizes, "band").groupBy("id").agg(F.sum("n").alias("popularity"))
     members = staged(members.join(popular, "id").withColumn("part", F.col("id")), "shared-bands")
+    compared = ["n_shingles", "bits", "parity"]
     limit = DIRECT_PAIRS * max(classes.count(), 1000)
     links, turn, left = None, 0, None
     while True:
@@ -149,16 +170,17 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int)
         total = open_bands.agg(F.sum("pairs")).first()[0] or 0
         if not total:
             break
-        live = members.join(open_bands.select("band"), "band").join(classes.select("id", "bits"), "id")
+        live = members.join(open_bands.select("band"), "band").join(classes.select("id", *compared), "id")
         direct = turn > 0 and (total <= limit or total > 0.8 * left)
         if direct:
-            centres = live.select("band", "id", "part", "bits")
+            centres = live.select("band", "id", "part", *compared)
         else:  # another centre each turn
             rank = -F.col("popularity") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
-            centres = live.groupBy("band").agg(F.min(F.struct(rank.alias("rank"), "id", "part", "bits")).alias("c")) \
-                .select("band", "c.id", "c.part", "c.bits")
-        likely = estimated_similarity(F.col("m.bits"), F.col("c.bits")) >= percent / 100 - MARGIN
-        pairs = live.alias("m").join(centres.alias("c"), "band").where((F.col("m.part") != F.col("c.part")) & likely) \
+            centres = live.groupBy("band").agg(F.min(F.struct(rank.alias("rank"), "id", "part", *compared)).alias("c")) \
+                .select("band", "c.id", "c.part", *(f"c.{x}" for x in compared))
+        likely = may_link("m", "c", percent) & (estimated_similarity(F.col("m.bits"), F.col("c.bits")) >= percent / 100 - MARGIN)
+        apart = F.col("m.part") < F.col("c.part") if direct else F.col("m.part") != F.col("c.part")
+        pairs = live.alias("m").join(centres.alias("c"), "band").where(apart & likely) \
             .select(F.least("m.id", "c.id").alias("low"), F.greatest("m.id", "c.id").alias("high")).distinct()
         found = staged(_confirmed(pairs, sets, percent), "links")
         links = found if links is None else links.unionByName(found)
@@ -181,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     key = ["n_shingles", "key_a", "key_b"]
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = staged(filled.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
-                                              F.first("bits").alias("bits")), "classes")
+                                              F.first("bits").alias("bits"), F.first("parity").alias("parity")), "classes")
     groups = connected_components(similar_links(docs, classes, width, percent))
     named = classes.select(*key, "id").join(groups, "id", "left").select(
         *key, F.coalesce("component", "id").alias("component_id"))
