@@ -15,7 +15,7 @@ from gmvkit.functions.predicates import in_half_open_range, is_approved
 from gmvkit.operators.latest import latest_purchases, latest_records, with_subsidiary
 from gmvkit.operators.versions import in_period, key_match, known_at
 from gmvkit.plans import restatement as RS
-from gmvkit.plans.rankings import REVENUE, approved_items
+from gmvkit.plans.rankings import REVENUE, approved_items, revenue_by_product
 from gmvkit.plans.snapshot import eligible_purchases, gmv_by_day_subsidiary, gmv_snapshot
 from gmvkit.plans.staging import stage
 from gmvkit.session import new_work_dir, unique_name
@@ -167,8 +167,7 @@ def revenue_by_producer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved item revenue per producer and product."""
-    return (join_items_job(spark, data_dir).groupBy("producer_id", "product_id")
-            .agg(F.sum("purchase_value").cast(REVENUE).alias("total_revenue")))
+    return revenue_by_product(read_purchase(spark, data_dir), read_product_item(spark, data_dir))
 
 
 def gmv_by_day_subsidiary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,13 +98,18 @@ def quarantine_rows(flagged: DataFrame) -> DataFrame:
 
 
 def item_purchase_reconciliation(purchase: DataFrame, product_item: DataFrame) -> DataFrame:
-    """Approved purchases whose total differs from their linked item's value."""
+    """Approved purchases whose total differs from their linked item's value.
+
+    The items are stored first, so that adaptive execution can split an item
+    that a large share of all purchases links.
+    """
     latest = latest_purchases(purchase.select(*S.PURCHASE_KEY, *S.ITEM_KEY, "purchase_status",
                                               "purchase_total_value", S.VERSION_ORDER))
-    items = latest_items(product_item.select(*S.ITEM_KEY, "purchase_value", S.VERSION_ORDER))
+    items = stage(latest_items(product_item.select(*S.ITEM_KEY, "purchase_value", S.VERSION_ORDER))
+                  .drop(S.VERSION_ORDER), "latest-items")
     joined = (latest.where(is_approved() & F.col("prod_item_id").isNotNull()
                            & F.col("prod_item_partition").isNotNull())
-              .join(items.drop(S.VERSION_ORDER), S.ITEM_KEY, "inner"))
+              .join(items, S.ITEM_KEY, "inner"))
     return (joined.where(~F.col("purchase_total_value").eqNullSafe(F.col("purchase_value")))
             .select(*S.PURCHASE_KEY, *S.ITEM_KEY, "purchase_total_value", "purchase_value",
                     (F.col("purchase_total_value") - F.col("purchase_value"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gmvkit.functions.predicates import in_half_open_range, is_approved, is_gmv_eligible
 from gmvkit.operators.latest import latest_items, latest_purchases, with_subsidiary
 from gmvkit.operators.ranking import top_k, top_n_per_group
+from gmvkit.plans.staging import stage
 from gmvkit.sources import schemas as S
 from gmvkit.sources.tables import as_date, read_extra_info, read_product_item, read_purchase
 
@@ -47,12 +48,14 @@ def approved_items(purchase: DataFrame, product_item: DataFrame,
     matching item drop out, and an item linked by two purchases counts
     twice.  Both sides grow with sales, so the join is left to the
     optimizer (sort-merge, or broadcast when adaptive execution measures
-    a small side) rather than forced.
+    a small side) rather than forced.  The items are stored first: with a
+    plain shuffle on either side, adaptive execution can split an item
+    that a large share of all purchases links.
     """
     latest = _latest(purchase)
     keep = is_gmv_eligible() if require_release else is_approved()
-    items = latest_items(product_item.select(*S.ITEM_KEY, "product_id", "purchase_value",
-                                             S.VERSION_ORDER)).drop(S.VERSION_ORDER)
+    items = stage(latest_items(product_item.select(*S.ITEM_KEY, "product_id", "purchase_value",
+                                                   S.VERSION_ORDER)).drop(S.VERSION_ORDER), "latest-items")
     return latest.where(keep).drop(S.VERSION_ORDER).join(items, S.ITEM_KEY, "inner")
 
 
@@ -93,13 +96,17 @@ def _linked_count() -> Column:
     return F.sum("_linked").cast("long")
 
 
+def revenue_by_product(purchase: DataFrame, product_item: DataFrame) -> DataFrame:
+    """Approved item revenue per producer and product, all time."""
+    return (linked_items(purchase, product_item, ["producer_id"])
+            .groupBy("producer_id", "product_id")
+            .agg(_item_revenue().alias("total_revenue")))
+
+
 def top_products_per_producer(purchase: DataFrame, product_item: DataFrame,
                               n: int = 2) -> DataFrame:
     """Each producer's n best products by approved item revenue, all time."""
-    revenue = (linked_items(purchase, product_item, ["producer_id"])
-               .groupBy("producer_id", "product_id")
-               .agg(_item_revenue().alias("total_revenue")))
-    best = top_n_per_group(revenue, ["producer_id"], "total_revenue", n,
+    best = top_n_per_group(revenue_by_product(purchase, product_item), ["producer_id"], "total_revenue", n,
                            tie_breakers=["product_id"], rank_col="product_rank")
     return (best.orderBy(F.col("producer_id").asc_nulls_last(), "product_rank")
                 .select("producer_id", "product_id", "total_revenue"))

@@ -14,9 +14,9 @@ The model is Spark MLlib logistic regression, trained on the older 80%
 of labelled approvals and checked on the newest 20% (area under the ROC
 curve, logged).  Currently approved purchases are scored.
 
-Skew: per-producer statistics are one row per producer; they are
-broadcast to the purchases only when their row count is under a bound,
-and joined by shuffle otherwise.
+Skew: per-producer statistics are one stored row per producer, so adaptive
+execution broadcasts them when they are small and splits a hot producer
+otherwise.
 """
 
 from __future__ import annotations
@@ -40,21 +40,12 @@ from gmvkit.sources.tables import read_extra_info, read_product_item, read_purch
 log = logging.getLogger("gmvkit")
 
 OUTCOME_DAYS = 60
-MAX_BROADCAST_ROWS = 2_000_000
 PRIOR_WEIGHT = 20.0
 
 NUMERIC_FEATURES = ["log_amount", "amount_missing", "not_released", "approval_delay_hours",
                     "approval_hour", "item_mismatch", "producer_rate", "producer_log_volume"]
 
 
-def join_small(large: DataFrame, small: DataFrame, keys: list[str], how: str = "left",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast when its row count is under ``max_rows``."""
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return large.join(small, keys, how)
-
-
 def purchase_outcomes(purchase: DataFrame) -> DataFrame:
     """Per ever-approved purchase key: the first approved version and the final status."""
     approved = F.col("purchase_status") == F.lit(APPROVED)
@@ -81,8 +72,11 @@ def features(outcomes: DataFrame, extra_info: DataFrame, product_item: DataFrame
     items = latest_items(product_item.select(*S.ITEM_KEY, "purchase_value", S.VERSION_ORDER)) \
         .select(*S.ITEM_KEY, "purchase_value")
     with_sub = outcomes.join(latest_subsidiaries(extra_info), S.PURCHASE_KEY, "left")
-    with_item = with_sub.join(items, S.ITEM_KEY, "left")
-    with_producer = join_small(with_item, producer_stats, ["producer_id"])
+    # purchases without an item link go around the join instead of to one task
+    linked = F.col("prod_item_id").isNotNull() & F.col("prod_item_partition").isNotNull()
+    with_item = with_sub.where(linked).join(items, S.ITEM_KEY, "left") \
+        .unionByName(with_sub.where(~linked), allowMissingColumns=True)
+    with_producer = with_item.join(producer_stats, "producer_id", "left")
     amount = F.col("amount").cast("double")
     subsidiary = F.coalesce(F.lower(F.trim("subsidiary")), F.lit("missing"))
     return with_producer.select(

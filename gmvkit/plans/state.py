@@ -24,7 +24,9 @@ from gmvkit.sources import schemas as S
 from gmvkit.sources.tables import (arrival_slice, arrived_by, read_extra_info, read_product_item,
                                    read_purchase)
 
-STATE_BUCKETS = 16
+MIN_BUCKETS = 16
+# The most buckets that Spark allows a table by default.
+MAX_BUCKETS = 100_000
 
 
 def current_state(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -39,8 +41,6 @@ def state_as_of(log: DataFrame, day: str | dt.date, keys: list[str]) -> DataFram
 
 # Rows per written file of the deduplicated log (a few hundred MB of Parquet).
 ROWS_PER_FILE = 4_000_000
-# Above this many arrival days the per-day file counts are joined without a broadcast.
-MAX_BROADCAST_DAYS = 100_000
 
 
 def day_file_counts(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -69,9 +69,7 @@ def dedup_log(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """
     columns = log.columns
     files = day_file_counts(log, rows_per_file)
-    days, total = files.agg(F.count(F.lit(1)), F.sum("_rows")).first()
-    if days <= MAX_BROADCAST_DAYS:
-        files = F.broadcast(files)
+    total = files.agg(F.sum("_rows")).first()[0]
     partitions = max(log.sparkSession.sparkContext.defaultParallelism,
                      -(-(total or 0) // rows_per_file))
     per_day = F.coalesce(F.col("_files"), F.lit(1))
@@ -83,8 +81,13 @@ def dedup_log(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
             .select(*columns))
 
 
+def bucket_count(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Buckets for the state of ``log``: one per ``rows_per_file`` rows, within Spark's limits."""
+    return min(max(MIN_BUCKETS, -(-log.count() // rows_per_file)), MAX_BUCKETS)
+
+
 def write_state_table(spark: SparkSession, state: DataFrame, keys: list[str], purpose: str,
-                      buckets: int = STATE_BUCKETS) -> DataFrame:
+                      buckets: int) -> DataFrame:
     """Save a state as a catalog table bucketed and sorted by its key, then read it.
 
     Bucketing by the entity key lets later joins and aggregations on that
@@ -107,18 +110,18 @@ def write_dedup_log(spark: SparkSession, log: DataFrame, location: str) -> DataF
 # Runners over a folder of tables.
 
 def purchase_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = current_state(read_purchase(spark, data_dir), S.PURCHASE_KEY)
-    return write_state_table(spark, state, S.PURCHASE_KEY, "purchase_state")
+    log = read_purchase(spark, data_dir)
+    return write_state_table(spark, current_state(log, S.PURCHASE_KEY), S.PURCHASE_KEY, "purchase_state", bucket_count(log))
 
 
 def product_item_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = current_state(read_product_item(spark, data_dir), S.ITEM_KEY)
-    return write_state_table(spark, state, S.ITEM_KEY, "product_item_state")
+    log = read_product_item(spark, data_dir)
+    return write_state_table(spark, current_state(log, S.ITEM_KEY), S.ITEM_KEY, "product_item_state", bucket_count(log))
 
 
 def extra_info_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = current_state(read_extra_info(spark, data_dir), S.PURCHASE_KEY)
-    return write_state_table(spark, state, S.PURCHASE_KEY, "extra_info_state")
+    log = read_extra_info(spark, data_dir)
+    return write_state_table(spark, current_state(log, S.PURCHASE_KEY), S.PURCHASE_KEY, "extra_info_state", bucket_count(log))
 
 
 def purchase_state_as_of_job(spark: SparkSession, data_dir: str,
@@ -132,7 +135,7 @@ def purchase_state_merge_job(spark: SparkSession, data_dir: str,
     purchase = read_purchase(spark, data_dir)
     d = parse_day(day)
     table = StateTable(spark, new_work_dir(spark, "purchase-state"), S.PURCHASE_SCHEMA,
-                       buckets=STATE_BUCKETS)
+                       buckets=bucket_count(purchase))
     table.build(arrived_by(purchase, d - dt.timedelta(days=1)))
     table.merge(arrival_slice(purchase, d))
     return table.read()

@@ -53,7 +53,8 @@ class StateTable:
         return df.select(*self.columns).withColumn(BUCKET, key_bucket(self.keys, self.buckets))
 
     def _write(self, rows: DataFrame) -> None:
-        (rows.repartition(BUCKET).write.mode("overwrite")
+        # rebalancing splits a large bucket over several tasks and files
+        (rows.hint("rebalance", F.col(BUCKET)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.location))
 
