@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gmvkit.llm.decontaminate import benchmark_passages
-from gmvkit.llm.language import UNKNOWN, identify, learn_profiles
+from gmvkit.llm.language import UNKNOWN, has_letters, identify, learn_profiles
 from gmvkit.llm.near_duplicates import near_duplicate_groups
 from gmvkit.llm.packing import TOKENIZER, packed_sequences
 from gmvkit.llm.personal_data import mask_personal_data
@@ -19,7 +19,10 @@ from gmvkit.llm.tokenize import tokenizer_definition
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognizable language: null texts and those without letters."""
-    judged = identify(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    if not profiles:  # no labels to learn from
+        return docs.where(has_letters(F.col("text")))
+    judged = identify(docs, profiles)
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -118,6 +118,15 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
         *(docs[c] for c in docs.columns if c not in ("lang_pred", "score")), "_judged.lang_pred", "_judged.score")
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text holds a letter; a null one does not."""
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array([any(map(str.isalpha, x.as_py() or "")) for x in batch], pa.bool_())
+
+    return F.arrow_udf(judge, "boolean")(text.cast("string"))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """The third of documents that profiles are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
