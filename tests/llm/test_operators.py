@@ -182,3 +182,14 @@ def test_page_layout():
         "Head\n\nOne two three\n\nFour\nfive\n\n- a\n- b\n  3. c\n\nName  Qty\nfig   22\n\nend & more")
     for odd in ("", "<", "<p", "</p>", "<a href='x", "<!--", "<script>", "<td>a</td>", "<div>" * 20_000 + "deep"):
         html_text.render(html_text.parse(odd))
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p title=Joe's>It's fine here.</p>", "It's fine here."),
+    ('<a href="x"">One</a> middle text <a href="y"">two</a>', "One middle text two"),
+    ("<p title = 'a > b' lang=en>kept</p>", "kept"),
+    ('<a href=x="y>one</a> "two"', 'one "two"'),
+    ('<a href=">one</a> two', "one two"),
+])
+def test_stray_quotes_in_tags_hide_no_text(page, text):
+    assert html_text.render(html_text.parse(page)) == text
