@@ -53,15 +53,27 @@ MAX_DEPTH = 512
 #: Cells wider than this don't widen their column, so padding stays in proportion to the text.
 MAX_COLUMN = 40
 
-#: An attribute: its name and value. A quote only opens a string right after the equals sign, and only if
+#: Names and values of attributes. A quote only opens a string right after the equals sign, and only if
 #: the string ends; elsewhere it is an ordinary character.
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+))?+"""
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)",
+_NAME, _VALUE = r"[^\s/>][^\s/>=]*+", r"""(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)"""
+_ATTRIBUTES = re.compile(rf"({_NAME})(?:\s*+=\s*+({_VALUE}))?+")
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"
+                    rf"<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_NAME}(?:\s*+=\s*+{_VALUE})?+)*+)(?:>|\Z)",
                     re.DOTALL)
-_INVISIBLE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-                        re.IGNORECASE)
+#: Declarations of the style attribute that hide an element.
+_INVISIBLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_START = re.compile(r"start\s*=\s*[\"']?(\d{1,9})", re.IGNORECASE)
+_START = re.compile(r"\s*(\d{1,9})")
+
+
+def parse_attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTES.findall(text):
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        found.setdefault(name.lower(), html.unescape(value) if "&" in value else value)
+    return found
 
 
 class Node:
@@ -69,7 +81,7 @@ class Node:
     __slots__ = ("tag", "attributes", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.children = tag, parse_attributes(attributes), []
 
 
 def parse(page: str) -> Node:
@@ -189,7 +201,7 @@ def render(root: Node) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if tag in HIDDEN or (node.attributes and _INVISIBLE.search(node.attributes)):
+            if tag in HIDDEN or "hidden" in node.attributes or _INVISIBLE.search(node.attributes.get("style", "")):
                 continue
             if tag == "br":
                 out.line(always=True)
@@ -198,7 +210,7 @@ def render(root: Node) -> str:
                 out.line()
                 out.blank |= tag in SPACED and not (tag in ("ul", "ol") and counters)
             if tag in ("ul", "ol", "menu"):
-                start = _START.search(node.attributes)
+                start = _START.match(node.attributes.get("start", ""))
                 counters.append(int(start[1]) if start else 1 if tag == "ol" else None)
                 if tag != "ol":
                     counters[-1] = None
@@ -212,7 +224,7 @@ def render(root: Node) -> str:
                 outer.append(out)
                 out = Lines()
             todo.append((node, True))
-            shut = tag == "details" and not re.search(r"(?:^|\s)open\b", node.attributes, re.IGNORECASE)
+            shut = tag == "details" and "open" not in node.attributes
             todo.extend((x, False) for x in reversed(node.children)
                         if not shut or isinstance(x, Node) and x.tag == "summary")
             continue

@@ -193,3 +193,10 @@ def test_page_layout():
 ])
 def test_stray_quotes_in_tags_hide_no_text(page, text):
     assert html_text.render(html_text.parse(page)) == text
+
+
+def test_only_attributes_themselves_hide_elements():
+    shown = ('<a title="A hidden valley">a</a> <b data-note="now hidden here">b</b> <i title="style=display:none">c</i> '
+             '<u style="backface-visibility: hidden">d</u> ')
+    gone = ("<b HIDDEN>e</b><b class=x hidden=''>f</b><b style='color:red; Display : none'>g</b><b style=visibility:hidden>h</b>")
+    assert html_text.render(html_text.parse(shown + gone)) == "a b c d"
