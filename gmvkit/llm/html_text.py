@@ -89,12 +89,14 @@ def parse(page: str) -> Node:
     root = Node("html")
     stack, at = [root], 0
 
-    def end(tags: frozenset[str], scope: frozenset[str]) -> None:
-        """Close the outermost open element of ``tags`` within the scope."""
+    def end(tags: frozenset[str], scope: frozenset[str], innermost: bool = False) -> None:
+        """Close the outermost (or innermost) open element of ``tags`` within the scope."""
         found = None
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
                 found = depth
+                if innermost:
+                    break
             elif stack[depth].tag in scope:
                 break
         if found:
@@ -112,7 +114,8 @@ def parse(page: str) -> Node:
             continue
         tag = token[2].lower()
         if token[1]:
-            end(frozenset((tag,)), frozenset() if tag == "table" else TABLE_ONLY if tag in TABLE_PARTS else SCOPES)
+            end(frozenset((tag,)), frozenset() if tag == "table" else TABLE_ONLY if tag in TABLE_PARTS else SCOPES,
+                innermost=True)
             continue
         if tag in CLOSES:
             end(*CLOSES[tag])

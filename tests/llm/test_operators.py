@@ -200,3 +200,13 @@ def test_only_attributes_themselves_hide_elements():
              '<u style="backface-visibility: hidden">d</u> ')
     gone = ("<b HIDDEN>e</b><b class=x hidden=''>f</b><b style='color:red; Display : none'>g</b><b style=visibility:hidden>h</b>")
     assert html_text.render(html_text.parse(shown + gone)) == "a b c d"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div hidden><div>a</div>b</div>c", "c"),
+    ("<ol><li>a<ol><li>b</li></ol></li><li>c</li></ol>", "1. a\n   1. b\n2. c"),
+    ("<table><tr><td><table><tr><td>in</td></tr></table></td><td>x</td></tr><tr><td>long</td><td>y</td></tr></table>",
+     "in    x\nlong  y"),
+])
+def test_end_tags_close_only_the_innermost_element(page, text):
+    assert html_text.render(html_text.parse(page)) == text
