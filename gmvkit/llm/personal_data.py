@@ -131,10 +131,10 @@ def _loose_spans(parts: Column) -> Column:
     return F.transform(_spans(parts), _judged)
 
 
-def find_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, one array of strict spans per kind, and the loose candidates beside them."""
-    text = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    strict = text.select("doc_id", _loose_spans(_matches(F.col("text"), LOOSE, "[0-9]")).alias("loose"), *(
+def find_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The key column, one array of strict spans per kind, and the loose candidates beside them."""
+    text = docs.select(key, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    strict = text.select(key, _loose_spans(_matches(F.col("text"), LOOSE, "[0-9]")).alias("loose"), *(
         F.transform(F.filter(_spans(_matches(F.col("text"), pattern, HINTS[kind])), _checker(kind)),
                     lambda s: F.struct(s["start"], s["end"])).alias(kind) for kind, pattern in PATTERNS.items()))
     taken = F.concat(*KINDS)
@@ -224,10 +224,44 @@ def personal_data(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", *KINDS, ends(True).alias("loose_card"), ends(False).alias("loose_phone"))
 
 
+def _replaced(text: Column, spans: Column) -> Column:
+    """``text`` with every run of overlapping spans (start, end, kind) replaced by the kind of its longest one."""
+    def span(start: Column, end: Column, kind: Column, size: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), size.alias("size"))
+
+    def step(state: Column, s: Column) -> Column:
+        last, size = state["last"], s["end"] - s["start"]
+        joined = span(last["start"], F.greatest(last["end"], s["end"]),
+                      F.when(size > last["size"], s["kind"]).otherwise(last["kind"]), F.greatest(size, last["size"]))
+        apart = s["start"] >= last["end"]
+        return F.struct(F.when(apart, F.concat(state["runs"], F.array(last))).otherwise(state["runs"]).alias("runs"),
+                        F.when(apart, span(s["start"], s["end"], s["kind"], size)).otherwise(joined).alias("last"))
+
+    zero = F.lit(0).cast("long")
+    empty = F.from_json(F.lit("[]"), "array<struct<start:long,end:long,kind:string,size:long>>")
+    runs = F.aggregate(F.array_sort(spans), F.struct(empty.alias("runs"), span(zero, zero, F.lit(""), zero).alias("last")),
+                       step, lambda s: F.concat(s["runs"], F.array(s["last"])))  # the first run is the text's begin
+    pieces = _let(runs, lambda all_: F.array_join(F.transform(all_, lambda r, i: F.concat(
+        r["kind"], F.substring(text, (r["end"] + 1).cast("int"), (F.coalesce(
+            F.get(all_, i + 1)["start"], F.length(text).cast("long")) - r["end"]).cast("int")))), ""))
+    return F.when(F.size(spans) > 0, pieces).otherwise(text)
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data in ``text`` replaced by its kind, as in ``<email>``."""
+    """``docs`` with every span of personal data in ``text`` replaced by its kind, as in ``<email>``.
+
+    All spans of the original text go first, at once, so none is cut by another.
+    Patterns then run again on what is left, as a number beside another one may
+    only be recognized when that is gone.
+    """
     classifier = train_classifier(staged(find_spans(docs), "personal-data").select(F.explode("loose").alias("c")))
 
+    def kinds(spans: Column, kind) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"], s["end"], kind(s).alias("kind")))
+
+    def loose_kind(span: Column) -> Column:
+        return F.when(F.length(_digits(span["found"])) >= 16, "<card>").otherwise("<phone>")
+
     def masked(text: Column, pattern: str, hint: str, mask) -> Column:
         return _let(_matches(text, pattern, hint), lambda parts: F.array_join(F.transform(
             parts, lambda p, i: F.concat(p["gap"], F.when(p["found"].isNull(), "").otherwise(mask(p, parts, i)))), ""))
@@ -239,10 +273,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         span = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), part["found"].alias("found"),
                         F.right(part["gap"], F.lit(24)).alias("before"),
                         F.left(F.get(parts, at + 1)["gap"], F.lit(8)).alias("after"))
-        return _let(_judged(span), lambda s: F.when(is_personal(s, classifier), F.when(
-            F.length(_digits(s["found"])) >= 16, "<card>").otherwise("<phone>")).otherwise(s["found"]))
-
-    out = docs
+        return _let(_judged(span), lambda s: F.when(
+            is_personal(s, classifier), loose_kind(s)).otherwise(s["found"]))
+
+    found = find_spans(docs.select(F.struct("*").alias("row"), "text"), "row")
+    spans = F.concat(*(kinds(F.col(k), lambda s, k=k: F.lit(f"<{k}>")) for k in KINDS),
+                     kinds(F.filter("loose", lambda c: is_personal(c, classifier)), loose_kind))
+    text = _let(spans, lambda s: _replaced(F.col("row.text").cast("string"), s))
+    out = found.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
     for kind, pattern in PATTERNS.items():
         out = out.withColumn("text", masked(F.col("text"), pattern, HINTS[kind], strict(kind)))
     return out.withColumn("text", masked(F.col("text"), LOOSE, "[0-9]", loose))

@@ -210,3 +210,14 @@ def test_only_attributes_themselves_hide_elements():
 ])
 def test_end_tags_close_only_the_innermost_element(page, text):
     assert html_text.render(html_text.parse(page)) == text
+
+
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # all numbers and addresses are made up for the test
+    texts = {"at +99.1.42.68.53.00 now": "at <phone> now", "+99 (555) 010-7788 192.168.100.200": "<phone> <ip>",
+             "é +99.1.42.68.53.00, 1.2.3.4": "é <phone>, <ip>", "me@1.2.3.4 +99 555 010 7788": "<email> <phone>",
+             "none": "none", None: "", "4111 1111 1111 1111 1.2.3.4": "<card> <ip>"}
+    rows = spark.createDataFrame([(None, t, "p") for t in texts], "doc_id long, text string, phone string")
+    masked = personal_data.mask_personal_data(rows)
+    assert masked.columns == rows.columns
+    assert sorted(r["text"] for r in masked.collect()) == sorted(texts.values())
