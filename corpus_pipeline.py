@@ -26,16 +26,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number per row, as ids may be missing or repeated; stored, so every reader sees the same."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_number(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("_row").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar texts."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of similar texts; one without id only if none has one."""
+    rows = _numbered(docs)
+    groups = staged(near_duplicate_groups(_by_number(rows)).select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(groups.join(first, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = staged(benchmark_passages(docs, read_table(spark, data_dir, "benchmark")), "leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    leaks = staged(benchmark_passages(_by_number(rows), read_table(spark, data_dir, "benchmark")), "leaks")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
