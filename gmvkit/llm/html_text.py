@@ -3,7 +3,8 @@
 ``parse`` builds a tree with the tags that HTML implies (an open paragraph ends
 where a block begins, a row where the next row does, and so on); ``render``
 walks it and keeps what is visible: no scripts, styles, templates, comments,
-hidden elements or closed details.  Blocks stand on lines of their own,
+hidden elements or closed details.  Of form fields the content of text areas and the
+chosen options are visible, of drawings their text elements.  Blocks stand on lines of their own,
 paragraphs and headings with a blank line around them; list items get a bullet
 or number, nested ones an indent; table cells are aligned in columns.
 
@@ -30,8 +31,9 @@ def _names(text: str) -> frozenset[str]:
 
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 RAW = _names("script style textarea title xmp iframe noembed noframes")
-HIDDEN = _names("head script style template noscript title iframe object audio video canvas svg datalist "
-                "noembed noframes select textarea")
+HIDDEN = _names("head script style template noscript title iframe object audio video canvas datalist noembed noframes")
+#: Parts of a drawing that are only shown where others use them.
+UNDRAWN = _names("defs symbol clippath mask pattern marker metadata desc")
 BLOCKS = _names("address article aside blockquote body center details dialog dd div dl dt fieldset figcaption figure "
                 "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section "
                 "summary table ul tr caption")
@@ -43,7 +45,8 @@ CLOSES = {
     "tr": (_names("tr td th caption colgroup"), _names("table")),
     "td": (_names("td th"), _names("tr table")), "th": (_names("td th"), _names("tr table")),
     **{x: (_names("tr td th thead tbody tfoot caption colgroup"), _names("table")) for x in ("thead", "tbody", "tfoot")},
-    "option": (_names("option"), _names("select")), "body": (_names("head"), _names("html")),
+    "option": (_names("option"), _names("select")), "optgroup": (_names("option optgroup"), _names("select")),
+    "body": (_names("head"), _names("html")),
 }
 #: Elements whose end tags and implied ends stop at these.
 SCOPES = _names("table td th caption html template")
@@ -127,6 +130,8 @@ def parse(page: str) -> Node:
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
             node.children.append(page[at:close.start() if close else len(page)])
             at = close.end() if close else len(page)
+        elif token[3].endswith("/") and (tag == "svg" or any(x.tag == "svg" for x in stack)):
+            continue  # only drawings have elements that end themselves
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(node)
     return root
@@ -190,6 +195,30 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
     return out
 
 
+def _is_hidden(node: Node) -> bool:
+    return node.tag in HIDDEN or "hidden" in node.attributes or bool(_INVISIBLE.search(node.attributes.get("style", "")))
+
+
+def _inside(root: Node, tags: frozenset[str], skipped: frozenset[str] = frozenset()) -> list[Node]:
+    """The outermost elements of ``tags`` under an element, in order."""
+    found, todo = [], [*reversed(root.children)]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Node) and node.tag in tags:
+            found.append(node)
+        elif isinstance(node, Node) and node.tag not in skipped and not _is_hidden(node):
+            todo.extend(reversed(node.children))
+    return found
+
+
+def _shown_options(select: Node) -> list[Node]:
+    """All options of a list box; else the selected one, or the first that can be chosen."""
+    options = _inside(select, _names("option"))
+    if "multiple" in select.attributes or select.attributes.get("size", "").strip() not in ("", "0", "1"):
+        return [x for x in options if not _is_hidden(x)]
+    return [x for x in options if "selected" in x.attributes][-1:] or [x for x in options if "disabled" not in x.attributes][:1]
+
+
 def render(root: Node) -> str:
     """The visible text of a tree."""
     out, outer = Lines(), []  # outer: buffers of the elements around a list item, cell or table
@@ -204,7 +233,19 @@ def render(root: Node) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if tag in HIDDEN or "hidden" in node.attributes or _INVISIBLE.search(node.attributes.get("style", "")):
+            if _is_hidden(node):
+                continue
+            if tag == "textarea":
+                out.text(" ")
+                out.text(html.unescape("".join(node.children).removeprefix("\r").removeprefix("\n")), keep=True)
+                out.text(" ")
+                continue
+            if tag in ("select", "svg"):
+                if tag == "select":  # a chosen option shows even if it is hidden in the list
+                    parts = [y for x in _shown_options(node) for y in (" ", *x.children)]
+                else:
+                    parts = [y for x in _inside(node, _names("text foreignobject"), UNDRAWN) for y in (" ", x)]
+                todo.extend((x, False) for x in reversed([*parts, " "]))
                 continue
             if tag == "br":
                 out.line(always=True)

@@ -221,3 +221,15 @@ def test_overlapping_personal_data_is_masked_whole(spark):
     masked = personal_data.mask_personal_data(rows)
     assert masked.columns == rows.columns
     assert sorted(r["text"] for r in masked.collect()) == sorted(texts.values())
+
+
+@pytest.mark.parametrize("page, text", [
+    ("Note<textarea>\na &lt;b>\n  c</textarea>end", "Note a <b>\n  c end"),
+    ("In <select><option>red<option selected>blue<option>green</select>.", "In blue ."),
+    ("In <select><optgroup label=x><option disabled>pick<option>red<optgroup><option>blue</select>", "In red"),
+    ("<select multiple><option>red</option><option>blue</option></select>", "red blue"),
+    ("a<svg><title>no</title><defs><text>no</text></defs><path d='M0'/><g><text>b <tspan>c</tspan></text></g></svg>d", "a b c d"),
+    ("<svg/><p>after</p>", "after"),
+])
+def test_fields_and_drawings_show_their_text(page, text):
+    assert html_text.render(html_text.parse(page)) == text
