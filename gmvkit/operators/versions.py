@@ -29,9 +29,22 @@ def key_match(left: DataFrame, right: DataFrame,
     return cond
 
 
-def newest_versions(fact: DataFrame) -> DataFrame:
+def newest_versions(fact: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Each key's row with the greatest stamp, the flag ignored."""
-    return latest_records(fact, S.FACT_KEY, order="calculation_timestamp")
+    return latest_records(fact, keys or S.FACT_KEY, order="calculation_timestamp")
+
+
+def on_dates(df: DataFrame, dates: DataFrame, column: str = "gmv_date") -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the ``gmv_date`` values of ``dates``, a stored table.
+
+    Only the first and last date come to the driver.  As literal bounds they
+    prune partitions and row groups, and they let Spark prune the partitions
+    between them by the dates themselves when it runs the join.
+    """
+    first, last = dates.agg(F.min("gmv_date"), F.max("gmv_date")).first()
+    wanted = (dates.where(F.col("gmv_date").between(F.lit(first), F.lit(last)))
+              .select(F.col("gmv_date").alias(column)).distinct())
+    return df.where(F.col(column).between(F.lit(first), F.lit(last))).join(wanted, column, "left_semi")
 
 
 def known_at(fact: DataFrame, instant: str | dt.datetime) -> DataFrame:

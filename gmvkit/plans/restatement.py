@@ -40,9 +40,9 @@ from gmvkit.functions.clock import instant_literal, parse_day, stamp_after, stam
 from gmvkit.functions.money import CENTS, as_cents, differs_in_cents, zero_if_null
 from gmvkit.functions.predicates import is_gmv_eligible
 from gmvkit.operators.latest import latest_records
-from gmvkit.operators.versions import key_match, newest_versions
+from gmvkit.operators.versions import key_match, newest_versions, on_dates
 from gmvkit.plans.snapshot import eligible_purchases, gmv_by_day_subsidiary, gmv_snapshot
-from gmvkit.plans.staging import preview, stage
+from gmvkit.plans.staging import stage
 from gmvkit.session import new_work_dir, unique_name
 from gmvkit.sinks.fact_table import FactTable, seed_fact_table
 from gmvkit.sources import schemas as S
@@ -56,11 +56,6 @@ RUN_STAMP = "2024-06-01 06:00:00"
 # Where the registered history reports stop; jobs run to the logs' last arrival day.
 LAST_ARRIVAL_DAY = "2023-12-31"
 
-# Distinct business dates are a calendar-bounded set; below this size a
-# date filter is sent to the scans as a literal list (partition pruning).
-MAX_LITERAL_DATES = 20_000
-
-
 # A purchase key's state: its latest purchase version and latest extra-info
 # version, each led by the version's transaction_datetime so that the
 # greatest struct is the newest version.
@@ -76,14 +71,6 @@ X_STATE = T.StructType([
 ])
 
 
-def _restrict_dates(df: DataFrame, column: str, dates: DataFrame) -> DataFrame:
-    """Keep rows whose ``column`` is among ``dates`` (a one-column frame)."""
-    if dates.count() <= MAX_LITERAL_DATES:
-        values = [r[0] for r in dates.collect()]
-        return df.where(F.col(column).isin(values))
-    return df.join(dates.withColumnRenamed(dates.columns[0], column), column, "left_semi")
-
-
 def _fact_rows(totals: DataFrame, stamp: Column) -> DataFrame:
     """Fact rows from exact totals: 0 for an emptied key, one stamp, flag set."""
     return totals.select(
@@ -118,12 +105,12 @@ def recompute_dates(purchase: DataFrame, extra_info: DataFrame, day: str | dt.da
     on one of them, so the latest-version window runs on those alone.
     """
     counted = arrived_by(purchase, day)
-    candidates = (_restrict_dates(counted, "release_date", dates)
+    candidates = (on_dates(counted, dates, "release_date")
                   .select(*S.PURCHASE_KEY).distinct())
     p = counted.join(candidates, S.PURCHASE_KEY, "left_semi")
     x = arrived_by(extra_info, day).join(candidates, S.PURCHASE_KEY, "left_semi")
     totals = gmv_by_day_subsidiary(eligible_purchases(p, x))
-    return _restrict_dates(totals, "gmv_date", dates)
+    return on_dates(totals, dates)
 
 
 def changed_totals(recomputed: DataFrame, current: DataFrame) -> DataFrame:
@@ -148,7 +135,7 @@ def late_data_restatement(purchase: DataFrame, extra_info: DataFrame, fact: Data
     """New versions implied by one arrival day: changed totals of touched dates."""
     dates = stage(touched_dates(purchase, extra_info, day), "touched-dates")
     recomputed = recompute_dates(purchase, extra_info, day, dates)
-    current = newest_versions(_restrict_dates(fact, "gmv_date", dates)).select(
+    current = newest_versions(on_dates(fact, dates)).select(
         "gmv_date", "subsidiary", "gmv_total_day")
     return _fact_rows(changed_totals(recomputed, current), instant_literal(stamp))
 
@@ -175,8 +162,6 @@ def run_daily(table: FactTable, purchase: DataFrame, extra_info: DataFrame,
         batch = late_data_restatement(purchase, extra_info, stored, day, stamp)
     else:
         raise ValueError(f"unknown mode {mode!r}; use 'slice' or 'restate'")
-    batch = stage(batch, f"batch-{mode}")
-    preview(batch, f"GMV versions for arrival day {day} ({mode})", order=S.FACT_KEY)
     return table.load_versions(batch)
 
 
@@ -481,7 +466,7 @@ def history_backfill_job(spark: SparkSession, data_dir: str,
     table = _new_table(spark, "backfill")
     history = history_backfill(read_purchase(spark, data_dir), read_extra_info(spark, data_dir),
                                through)
-    table.create_from(stage(history, "backfill-rows"))
+    table.create_from(history)
     return table.read()
 
 

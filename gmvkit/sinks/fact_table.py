@@ -1,53 +1,44 @@
 """The versioned daily GMV fact: a Parquet table partitioned by ``gmv_date``.
 
-Every calculation of a key (``gmv_date``, ``subsidiary``) is kept as its own
-row; ``is_latest`` marks the newest.  Loading a batch of new versions
-clears the flag on the stored rows of the batch's keys (null subsidiary
-matching null) and appends the batch, and both changes land in one write:
-the touched ``gmv_date`` partitions are rebuilt from a staged copy and
-swapped in with a dynamic partition overwrite, so every other partition is
-left untouched and no reader sees a key without a current row once the
-write finishes.
-
-Parquet has no transactions: a load assumes a single writer.  The rebuilt
-partitions are noted beside the table before they replace the stored ones,
-and the next user of the table finishes a swap that was cut short.  Any
-stored history can be rebuilt from the change logs (see ``plans.restatement.history_backfill``).
+Every calculation of a key (``gmv_date`` and a dimension: ``subsidiary``, or
+``product_id`` for the product history) is kept as its own row; ``is_latest``
+marks the newest.  Loading a batch of new versions clears the flag on the
+stored rows of the batch's keys (null matching null) and appends the batch,
+and both changes land in one swap of the touched ``gmv_date`` partitions
+(see ``sinks.swaps``).  Any stored history can be rebuilt from the change
+logs (see ``plans.restatement.history_backfill``).
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gmvkit.operators.versions import key_match
-from gmvkit.plans.staging import stage
-from gmvkit.session import new_work_dir
+from gmvkit.operators.versions import key_match, on_dates
+from gmvkit.plans.staging import preview, stage
+from gmvkit.sinks.swaps import SwappedPartitions
 from gmvkit.sources import schemas as S
 
 log = logging.getLogger("gmvkit")
 
-# Batches whose distinct business dates fit under this bound are pruned
-# with a literal partition list; larger ones use a semi-join instead.
-MAX_LITERAL_DATES = 20_000
-
-# Notes of partition swaps; readers of the table skip names with an underscore.
-SWAPS = "_swaps"
+DIMENSION_COMMENTS = {
+    "subsidiary": "Reporting company; NULL when the purchase has none",
+    "product_id": "Product sold; NULL when the item names none",
+}
 
 FACT_DDL = """
 CREATE TABLE IF NOT EXISTS {name} (
     gmv_date DATE COMMENT 'Business date of the GMV, from the release date',
-    subsidiary STRING COMMENT 'Reporting company; NULL when the purchase has none',
-    gmv_total_day DOUBLE COMMENT 'GMV of the date and subsidiary as calculated',
+    {dimension} {type} COMMENT '{comment}',
+    gmv_total_day DOUBLE COMMENT 'GMV of the key as calculated',
     calculation_timestamp TIMESTAMP COMMENT 'When this total was calculated',
     is_latest BOOLEAN COMMENT 'True on the newest calculation of the key'
 )
 USING PARQUET
 PARTITIONED BY (gmv_date)
-COMMENT 'Daily GMV per subsidiary, every calculation kept as a version'
+COMMENT 'Daily GMV per {dimension}, every calculation kept as a version'
 LOCATION '{location}'
 """
 
@@ -68,62 +59,56 @@ def _clustered_by_date(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(tasks, "gmv_date").sortWithinPartitions("gmv_date")
 
 
-def with_expired_flags(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
+def with_expired_flags(stored: DataFrame, batch_keys: DataFrame,
+                       key: list[str] | None = None) -> DataFrame:
     """Clear ``is_latest`` on stored rows whose key is in ``batch_keys``.
 
-    A left join on the fact key with a null-safe subsidiary match; rows
-    of other keys keep their flag as stored.
+    A left join on the fact key with a null-safe match; rows of other keys
+    keep their flag as stored.
     """
-    keys = batch_keys.select(*S.FACT_KEY).distinct().withColumn("_matched", F.lit(True)).alias("b")
+    key = key or S.FACT_KEY
+    keys = batch_keys.select(*key).distinct().withColumn("_matched", F.lit(True)).alias("b")
     s = stored.alias("s")
-    joined = s.join(keys, key_match(s, keys), "left")
+    joined = s.join(keys, key_match(s, keys, key), "left")
     return joined.select(
-        *[F.col(f"s.{c}") for c in S.FACT_COLUMNS if c != "is_latest"],
+        *[F.col(f"s.{c}") for c in stored.columns if c != "is_latest"],
         F.when(F.col("b._matched"), F.lit(False)).otherwise(F.col("s.is_latest")).alias("is_latest"),
     )
 
 
-class FactTable:
+class FactTable(SwappedPartitions):
     """A named, path-backed fact table in the session catalog."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, name: str, location: str, dimension: str = "subsidiary"):
+        super().__init__(spark, location, S.fact_schema(dimension), "gmv_date")
         self.name = name
-        self.location = location.rstrip("/")
-        self._settled = False  # whether this user of the table has looked for interrupted swaps
+        self.dimension = dimension
+        self.columns = self.schema.fieldNames()
+        self.key = ["gmv_date", dimension]
 
     # Reading
 
     def exists(self) -> bool:
         """Whether the table is known by name or its location holds a history, which is then registered."""
+        self.settle()
         if not self.spark.catalog.tableExists(self.name):
-            if not self._has_files(self.location):
+            if not self.has_files(self.location):
                 return False
             self.declare()
             self.spark.catalog.recoverPartitions(self.name)
-        if not self._settled:
-            self._settled = True
-            self._finish_swaps()
-        return True
-
-    def _has_files(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return False
-            raise
         return True
 
     def read(self) -> DataFrame:
         self.exists()
-        return self.spark.table(self.name).select(*S.FACT_COLUMNS)
+        return self.spark.table(self.name).select(*self.columns)
 
     # Creating
 
     def declare(self) -> None:
         """Create the empty table if absent: typed, commented, partitioned, external."""
-        self.spark.sql(FACT_DDL.format(name=self.name, location=self.location))
+        self.spark.sql(FACT_DDL.format(
+            name=self.name, location=self.location, dimension=self.dimension,
+            type=self.schema[self.dimension].dataType.simpleString(), comment=DIMENSION_COMMENTS[self.dimension]))
 
     def create_from(self, batch: DataFrame) -> bool:
         """First load: create the table from ``batch`` unless it exists or the batch is empty."""
@@ -132,57 +117,23 @@ class FactTable:
         if batch.isEmpty():
             log.warning("Empty batch: table %s not created", self.name)
             return False
-        (_clustered_by_date(batch.select(*S.FACT_COLUMNS))
-              .write.format("parquet")
-              .partitionBy("gmv_date")
-              .option("path", self.location)
-              .saveAsTable(self.name))
+        self.declare()
+        self.swap(batch)
         log.info("Created %s at %s", self.name, self.location)
         return True
 
     # Writing
 
-    def _swap_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the ``gmv_date`` partitions present in ``rows``.
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return _clustered_by_date(rows)
 
-        The rows are stored first and noted beside the table, so a swap that
-        a crash cuts short is repeated by the table's next user.
-        """
-        staged = new_work_dir(self.spark, "fact-swap")
-        rows.select(*S.FACT_COLUMNS).write.parquet(staged)
-        self._note_swap(staged, done=False)
-        self._swap_from(staged)
-
-    def _note_swap(self, staged: str, done: bool) -> None:
-        note = self.spark.range(1).select(F.lit(staged).alias("staged"), F.lit(done).alias("done"))
-        note.coalesce(1).write.mode("append").parquet(f"{self.location}/{SWAPS}")
-
-    def _finish_swaps(self) -> None:
-        """Repeat swaps that began but did not end, oldest first (a single writer leaves one at most)."""
-        notes = f"{self.location}/{SWAPS}"
-        if self._has_files(notes):
-            open_swaps = self.spark.read.parquet(notes).groupBy("staged").agg(F.max("done").alias("done"))
-            for row in open_swaps.where(~F.col("done")).collect():
-                log.warning("Finishing an interrupted load of %s", self.name)
-                self._swap_from(row["staged"])
-
-    def _swap_from(self, staged: str) -> None:
-        (_clustered_by_date(self.spark.read.schema(S.FACT_SCHEMA).parquet(staged))
-             .write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("gmv_date")
-             .parquet(self.location))
-        self._note_swap(staged, done=True)
-        self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
-
-    def _stored_on_dates(self, dates: DataFrame) -> DataFrame:
-        """Stored rows on the given business dates, pruned to their partitions."""
-        stored = self.read()
-        if dates.count() <= MAX_LITERAL_DATES:
-            values = [r[0] for r in dates.collect()]
-            return stored.where(F.col("gmv_date").isin(values))
-        return stored.join(dates, "gmv_date", "left_semi")
+    def swapped(self, rows: DataFrame) -> None:
+        """Tell the catalog of the written partitions."""
+        dates = [r["gmv_date"] for r in rows.select("gmv_date").distinct().collect()]
+        if dates and self.spark.catalog.tableExists(self.name):
+            partitions = " ".join(f"PARTITION (gmv_date = DATE '{d}')" for d in dates)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+            self.spark.catalog.refreshTable(self.name)
 
     def load_versions(self, batch: DataFrame) -> int:
         """Append new versions and clear the flag of their keys' older rows, in one write.
@@ -191,34 +142,32 @@ class FactTable:
         first, so rerunning a load with the same stamp changes nothing.
         Returns the number of rows added.
         """
-        batch = stage(batch.select(*S.FACT_COLUMNS), "fact-batch")
-        if batch.isEmpty():
+        batch = stage(batch.select(*self.columns), "fact-batch")
+        if not preview(batch, f"New versions for {self.name}"):
             log.warning("No new GMV versions to load into %s", self.name)
             return 0
+        self._swaps = None  # another user of the table may have left an open swap
         if not self.exists():
             self.create_from(batch)
             return batch.count()
         # Only the partitions of the batch's dates are read, both to drop
         # versions already stored and to rebuild those partitions.
-        touched = self._stored_on_dates(batch.select("gmv_date").distinct())
+        touched = on_dates(self.read(), batch)
         b, s = batch.alias("b"), touched.alias("s")
-        already = key_match(b, s) & (F.col("b.calculation_timestamp") == F.col("s.calculation_timestamp"))
-        fresh = stage(b.join(s, already, "left_anti"), "fact-fresh")
+        already = key_match(b, s, self.key) & (F.col("b.calculation_timestamp") == F.col("s.calculation_timestamp"))
+        fresh = b.join(s, already, "left_anti")
         added = fresh.count()
         if added == 0:
             log.warning("Every version in the batch is already stored in %s", self.name)
             return 0
-        touched = touched.join(fresh.select("gmv_date").distinct(), "gmv_date", "left_semi")
-        rebuilt = with_expired_flags(touched, fresh).unionByName(fresh)
-        self._swap_partitions(rebuilt)
+        self.swap(with_expired_flags(touched, fresh, self.key).unionByName(fresh))
         log.info("Loaded %d new versions into %s", added, self.name)
         return added
 
     def rewrite_dates(self, rows: DataFrame, dates: DataFrame) -> None:
         """Replace the partitions of ``dates`` with ``rows`` (which must cover them)."""
-        if dates.isEmpty():
-            return
-        self._swap_partitions(rows)
+        if not dates.isEmpty():
+            self.swap(rows)
 
 
 def seed_fact_table(spark: SparkSession, rows: DataFrame, name: str, location: str) -> FactTable:
@@ -230,5 +179,5 @@ def seed_fact_table(spark: SparkSession, rows: DataFrame, name: str, location: s
     table = FactTable(spark, name, location)
     table.declare()
     if not rows.isEmpty():
-        table._swap_partitions(rows)
+        table.swap(rows)
     return table

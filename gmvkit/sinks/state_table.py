@@ -5,7 +5,8 @@ The table holds one row per entity key: its version with the greatest
 by a hash of the key, so a merge rewrites only the buckets that received
 arrivals and leaves every other bucket's files alone.  Merging is
 idempotent: a version already stored, or older than the stored one,
-changes nothing, so replaying a batch after a failure is safe.
+changes nothing, so replaying a batch after a failure is safe.  Buckets are
+replaced by swaps that survive a crash (see ``sinks.swaps``).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from gmvkit.operators.latest import latest_records
 from gmvkit.plans.staging import stage
+from gmvkit.sinks.swaps import SwappedPartitions
 from gmvkit.sources import schemas as S
 
 log = logging.getLogger("gmvkit")
@@ -31,39 +33,31 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-class StateTable:
+class StateTable(SwappedPartitions):
     """A latest-version table keyed by ``keys`` at ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
                  keys: Sequence[str] = tuple(S.PURCHASE_KEY), buckets: int = DEFAULT_BUCKETS,
                  order: str = S.VERSION_ORDER):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.schema = schema
+        super().__init__(spark, location, T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]), BUCKET)
         self.columns = list(schema.fieldNames())
         self.keys = list(keys)
         self.buckets = buckets
         self.order = order
 
     def _stored(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).parquet(self.location)
+        self.settle()
+        return self.spark.read.schema(self.schema).parquet(self.location)
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.select(*self.columns).withColumn(BUCKET, key_bucket(self.keys, self.buckets))
 
-    def _write(self, rows: DataFrame) -> None:
-        # rebalancing splits a large bucket over several tasks and files
-        (rows.hint("rebalance", F.col(BUCKET)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.location))
-
     def read(self) -> DataFrame:
         return self._stored().select(*self.columns)
 
     def build(self, log_rows: DataFrame) -> None:
         """Create the state from a whole log: the latest version of every key."""
-        self._write(latest_records(self._bucketed(log_rows), self.keys, self.order))
+        self.swap(latest_records(self._bucketed(log_rows), self.keys, self.order))
 
     def merge(self, arrivals: DataFrame) -> int:
         """Upsert arriving versions; returns the number of rewritten buckets.
@@ -71,6 +65,7 @@ class StateTable:
         A key is replaced when an arrival is newer, inserted when new, and
         unchanged otherwise.  Only buckets holding arrivals are rewritten.
         """
+        self._swaps = None  # another user of the table may have left an open swap
         batch = stage(latest_records(self._bucketed(arrivals), self.keys, self.order), "state-batch")
         buckets = [r[0] for r in batch.select(BUCKET).distinct().collect()]
         if not buckets:
@@ -79,7 +74,7 @@ class StateTable:
                    .where(F.col(BUCKET).isin(buckets))
                    .select(*self.columns, BUCKET))
         merged = latest_records(current.unionByName(batch), self.keys, self.order)
-        self._write(stage(merged, "state-merged", partition_by=[BUCKET]))
+        self.swap(merged)
         log.info("Merged arrivals into %d of %d buckets of %s", len(buckets), self.buckets,
                  self.location)
         return len(buckets)

@@ -66,13 +66,18 @@ ITEM_SCHEMA = T.StructType([
     T.StructField("transaction_date", T.DateType()),
 ])
 
-FACT_SCHEMA = T.StructType([
-    T.StructField("gmv_date", T.DateType()),
-    T.StructField("subsidiary", T.StringType()),
-    T.StructField("gmv_total_day", T.DoubleType()),
-    T.StructField("calculation_timestamp", T.TimestampType()),
-    T.StructField("is_latest", T.BooleanType()),
-])
+def fact_schema(dimension: str) -> T.StructType:
+    """The versioned fact per business date and ``dimension``: subsidiary or product_id."""
+    return T.StructType([
+        T.StructField("gmv_date", T.DateType()),
+        T.StructField(dimension, T.LongType() if dimension == "product_id" else T.StringType()),
+        T.StructField("gmv_total_day", T.DoubleType()),
+        T.StructField("calculation_timestamp", T.TimestampType()),
+        T.StructField("is_latest", T.BooleanType()),
+    ])
+
+
+FACT_SCHEMA = fact_schema("subsidiary")
 
 SCHEMAS = {
     PURCHASE: PURCHASE_SCHEMA,
