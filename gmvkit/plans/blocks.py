@@ -20,8 +20,9 @@ from gmvkit.plans.snapshot import eligible_purchases, gmv_by_day_subsidiary, gmv
 from gmvkit.plans.staging import stage
 from gmvkit.session import new_work_dir, unique_name
 from gmvkit.sinks.fact_table import FactTable, seed_fact_table, with_expired_flags
+from gmvkit.sinks.warehouse import Warehouse, control_totals
 from gmvkit.sources import schemas as S
-from gmvkit.sources.tables import (as_date, extract_arrival_day, read_extra_info, read_fact,
+from gmvkit.sources.tables import (as_date, read_extra_info, read_fact,
                                    read_product_item, read_purchase)
 
 BATCH_DAY = "2022-03-15"
@@ -33,14 +34,26 @@ def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_purchase(spark, data_dir)
 
 
+def published_logs(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The change logs of a folder as named tables, stored by arrival day."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse")).attach()
+    warehouse.publish_logs(read_purchase(spark, data_dir), read_product_item(spark, data_dir), read_extra_info(spark, data_dir))
+    return warehouse
+
+
 def incremental_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of one arrival day's slice of each of the three logs."""
-    purchase, item, extra = extract_arrival_day(spark, data_dir, BATCH_DAY)
-    return (purchase.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("purchase").alias("log"), "rows")
-            .unionByName(item.groupBy().agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit("product_item").alias("log"), "rows"))
-            .unionByName(extra.groupBy().agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit("purchase_extra_info").alias("log"), "rows")))
+    """All rows that one arrival day brought to the three logs, each read from its own partition."""
+    slices = [log.arrivals(BATCH_DAY).select(F.lit(name).alias("log"), "*")
+              for name, log in published_logs(spark, data_dir).logs.items()]
+    return (slices[0].unionByName(slices[1], allowMissingColumns=True)
+            .unionByName(slices[2], allowMissingColumns=True))
+
+
+def warehouse_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the logs and the fact as named tables; their control totals per table and day."""
+    warehouse = published_logs(spark, data_dir)
+    warehouse.publish_fact(read_fact(spark, data_dir))
+    return control_totals(warehouse)
 
 
 def _copy_of_fact(spark: SparkSession, data_dir: str, purpose: str) -> FactTable:
@@ -214,12 +227,22 @@ _BATCH = RS._slice_batch_sql(BATCH_DAY, RS.RUN_STAMP)
 TABLE_SCAN_SQL = "SELECT * FROM purchase"
 
 INCREMENTAL_EXTRACT_SQL = f"""
-SELECT 'purchase' AS log, COUNT(*) AS rows FROM purchase WHERE transaction_date = DATE '{BATCH_DAY}'
+SELECT 'purchase' AS log, * FROM purchase WHERE transaction_date = DATE '{BATCH_DAY}'
+UNION ALL BY NAME
+SELECT 'product_item' AS log, * FROM product_item WHERE transaction_date = DATE '{BATCH_DAY}'
+UNION ALL BY NAME
+SELECT 'purchase_extra_info' AS log, * FROM purchase_extra_info WHERE transaction_date = DATE '{BATCH_DAY}'
+"""
+
+WAREHOUSE_PUBLISH_SQL = """
+SELECT 'bronze.purchase' AS table_name, transaction_date AS day, count(*) AS row_count,
+       CAST(sum(purchase_total_value) AS DOUBLE) AS control_total FROM purchase GROUP BY ALL
+UNION ALL
+SELECT 'bronze.product_item', transaction_date, count(*), CAST(sum(purchase_value) AS DOUBLE) FROM product_item GROUP BY ALL
 UNION ALL
-SELECT 'product_item', COUNT(*) FROM product_item WHERE transaction_date = DATE '{BATCH_DAY}'
+SELECT 'bronze.purchase_extra_info', transaction_date, count(*), NULL FROM purchase_extra_info GROUP BY ALL
 UNION ALL
-SELECT 'purchase_extra_info', COUNT(*) FROM purchase_extra_info
-WHERE transaction_date = DATE '{BATCH_DAY}'
+SELECT 'silver.fct_gmv_diario', gmv_date, count(*), sum(gmv_total_day) FROM fct_gmv_diario GROUP BY ALL
 """
 
 CREATE_FACT_TABLE_SQL = "SELECT * FROM fct_gmv_diario"

@@ -21,8 +21,8 @@ from gmvkit.operators.latest import latest_records
 from gmvkit.session import new_work_dir, unique_name
 from gmvkit.sinks.state_table import StateTable
 from gmvkit.sources import schemas as S
-from gmvkit.sources.tables import (arrival_slice, arrived_by, read_extra_info, read_product_item,
-                                   read_purchase)
+from gmvkit.sources.tables import (arrival_slice, arrived_by, extract_arrival_day, read_extra_info,
+                                   read_product_item, read_purchase)
 
 MIN_BUCKETS = 16
 # The most buckets that Spark allows a table by default.
@@ -145,8 +145,17 @@ def purchase_log_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_dedup_log(spark, read_purchase(spark, data_dir), new_work_dir(spark, "purchase-dedup"))
 
 
+def write_arrival_day(spark: SparkSession, data_dir: str, day: str | dt.date, location: str) -> dict[str, DataFrame]:
+    """Write one arrival day of each of the three logs under ``location``, and read them back."""
+    slices = dict(zip((S.PURCHASE, S.PRODUCT_ITEM, S.PURCHASE_EXTRA_INFO), extract_arrival_day(spark, data_dir, day)))
+    for name, rows in slices.items():
+        rows.write.parquet(f"{location}/{name}")
+    return {name: spark.read.schema(rows.schema).parquet(f"{location}/{name}") for name, rows in slices.items()}
+
+
 def arrival_day_extract_job(spark: SparkSession, data_dir: str, day: str = "2022-03-15") -> DataFrame:
-    return arrival_slice(read_purchase(spark, data_dir), day)
+    """Extract one arrival day as the daily job reads it; the purchase slice is returned."""
+    return write_arrival_day(spark, data_dir, day, new_work_dir(spark, "arrival-day"))[S.PURCHASE]
 
 
 # Reference SQL (DuckDB).

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gmvkit.operators.versions import key_match, on_dates
 from gmvkit.plans.staging import preview, stage
-from gmvkit.sinks.swaps import SwappedPartitions
+from gmvkit.sinks.swaps import SwappedPartitions, has_files
 from gmvkit.sources import schemas as S
 
 log = logging.getLogger("gmvkit")
@@ -59,6 +59,15 @@ def _clustered_by_date(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(tasks, "gmv_date").sortWithinPartitions("gmv_date")
 
 
+def add_partitions(spark: SparkSession, name: str, column: str, rows: DataFrame) -> None:
+    """Register the days of ``rows`` as partitions of a catalog table, without listing the others."""
+    days = [r[0] for r in rows.select(column).distinct().collect()]
+    if days:
+        partitions = " ".join(f"PARTITION ({column} = " + (f"DATE '{d}')" if d else "NULL)") for d in days)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    spark.catalog.refreshTable(name)
+
+
 def with_expired_flags(stored: DataFrame, batch_keys: DataFrame,
                        key: list[str] | None = None) -> DataFrame:
     """Clear ``is_latest`` on stored rows whose key is in ``batch_keys``.
@@ -92,7 +101,7 @@ class FactTable(SwappedPartitions):
         """Whether the table is known by name or its location holds a history, which is then registered."""
         self.settle()
         if not self.spark.catalog.tableExists(self.name):
-            if not self.has_files(self.location):
+            if not has_files(self.spark, self.location):
                 return False
             self.declare()
             self.spark.catalog.recoverPartitions(self.name)
@@ -111,8 +120,8 @@ class FactTable(SwappedPartitions):
             type=self.schema[self.dimension].dataType.simpleString(), comment=DIMENSION_COMMENTS[self.dimension]))
 
     def create_from(self, batch: DataFrame) -> bool:
-        """First load: create the table from ``batch`` unless it exists or the batch is empty."""
-        if self.exists():
+        """First load: fill the table from ``batch`` unless it has rows or the batch is empty."""
+        if self.exists() and not self.read().isEmpty():
             return False
         if batch.isEmpty():
             log.warning("Empty batch: table %s not created", self.name)
@@ -129,11 +138,8 @@ class FactTable(SwappedPartitions):
 
     def swapped(self, rows: DataFrame) -> None:
         """Tell the catalog of the written partitions."""
-        dates = [r["gmv_date"] for r in rows.select("gmv_date").distinct().collect()]
-        if dates and self.spark.catalog.tableExists(self.name):
-            partitions = " ".join(f"PARTITION (gmv_date = DATE '{d}')" for d in dates)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-            self.spark.catalog.refreshTable(self.name)
+        if self.spark.catalog.tableExists(self.name):
+            add_partitions(self.spark, self.name, "gmv_date", rows)
 
     def load_versions(self, batch: DataFrame) -> int:
         """Append new versions and clear the flag of their keys' older rows, in one write.

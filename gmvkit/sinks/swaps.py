@@ -27,6 +27,17 @@ NOTES = "_swaps"
 NOTE_SCHEMA = "number long, staged string, done boolean"
 
 
+def has_files(spark: SparkSession, path: str, schema: str | None = None) -> bool:
+    """Whether a folder exists and, unless its schema is known, holds Parquet files."""
+    try:
+        (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 class SwappedPartitions:
     """A folder partitioned by one column, written only by whole partitions."""
 
@@ -37,16 +48,6 @@ class SwappedPartitions:
         self.partition = partition
         self._swaps: int | None = None  # number of the newest swap, once known to be finished
 
-    def has_files(self, path: str, schema: T.StructType | str | None = None) -> bool:
-        try:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            reader.parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return False
-            raise
-        return True
-
     def arranged(self, rows: DataFrame) -> DataFrame:
         """How rows are spread over tasks and files; tables may choose another way."""
         return rows.hint("rebalance", F.col(self.partition))
@@ -62,7 +63,7 @@ class SwappedPartitions:
     def finish_swaps(self) -> None:
         """Repeat the newest swap if it began but did not end."""
         notes, newest = f"{self.location}/{NOTES}", None
-        if self.has_files(notes, NOTE_SCHEMA):
+        if has_files(self.spark, notes, NOTE_SCHEMA):
             newest = (self.spark.read.schema(NOTE_SCHEMA).parquet(notes)
                       .groupBy("number", "staged").agg(F.max("done").alias("done"))
                       .orderBy(F.desc("number")).first())

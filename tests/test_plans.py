@@ -5,7 +5,7 @@ import pytest
 from gmvkit.plans import history, quality, rankings, restatement, snapshot, state
 from gmvkit.session import new_work_dir, unique_name
 from gmvkit.sinks.fact_table import seed_fact_table
-from gmvkit.sources.tables import read_extra_info, read_fact, read_purchase
+from gmvkit.sources.tables import extract_arrival_day, read_extra_info, read_fact, read_purchase
 
 
 def plan(df) -> str:
@@ -25,7 +25,7 @@ def test_top_products_limits_per_group_before_the_shuffle(spark, sf_small):
 
 
 def test_arrival_slice_pushes_the_day_to_the_scan(spark, sf_small):
-    text = plan(state.arrival_day_extract_job(spark, sf_small))
+    text = plan(extract_arrival_day(spark, sf_small, "2022-03-15")[0])
     assert "PushedFilters: [IsNotNull(transaction_date), EqualTo(transaction_date" in text
 
 
