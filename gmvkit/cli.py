@@ -9,7 +9,8 @@
 ``--data-dir`` holds the change logs as ``<name>.parquet``.  ``publish``
 stores them as named tables under the warehouse folder; the other commands
 then take ``--warehouse PATH`` instead of the first three options and read
-the logs and write the fact by their names (see ``sinks.warehouse``).  The day
+the logs and write the fact by their names (see ``sinks.warehouse``), and a
+restating daily run reads only its day's arrivals (``plans.kept_totals``).  The day
 defaults to yesterday and the stamp to now, both read once per run;
 ``--through`` defaults to the last arrival day in the logs.  Any
 failure propagates, so the process exits with a non-zero status.
@@ -23,6 +24,7 @@ import sys
 
 from gmvkit.functions.clock import calculation_clock, processing_date
 from gmvkit.plans import restatement as RS
+from gmvkit.plans.kept_totals import KeptTotals, restate_day
 from gmvkit.session import build_session
 from gmvkit.sinks.fact_table import FactTable
 from gmvkit.sinks.warehouse import Warehouse
@@ -77,7 +79,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "daily-run":
             day = args.day or processing_date(spark)
             stamp = args.stamp or calculation_clock(spark)
-            added = RS.run_daily(table, purchase, extra, day, stamp, args.mode)
+            if args.warehouse and args.mode == "restate":
+                added = restate_day(table, KeptTotals(spark, f"{warehouse.root}/silver/gmv_totals"), purchase, extra, day, stamp)
+            else:
+                added = RS.run_daily(table, purchase, extra, day, stamp, args.mode)
         elif args.command == "catch-up":
             added = RS.catch_up(table, purchase, extra, args.through)
         else:

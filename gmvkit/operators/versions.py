@@ -34,17 +34,22 @@ def newest_versions(fact: DataFrame, keys: list[str] | None = None) -> DataFrame
     return latest_records(fact, keys or S.FACT_KEY, order="calculation_timestamp")
 
 
-def on_dates(df: DataFrame, dates: DataFrame, column: str = "gmv_date") -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among the ``gmv_date`` values of ``dates``, a stored table.
+def pruned_to(df: DataFrame, column: str, wanted: DataFrame, of: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the values of column ``of`` of ``wanted``, a stored table.
 
-    Only the first and last date come to the driver.  As literal bounds they
-    prune partitions and row groups, and they let Spark prune the partitions
-    between them by the dates themselves when it runs the join.
+    Only the least and the greatest value come to the driver.  As literal bounds
+    they prune partitions and row groups, and they let Spark prune the partitions
+    between them by the values themselves when it runs the join.
     """
-    first, last = dates.agg(F.min("gmv_date"), F.max("gmv_date")).first()
-    wanted = (dates.where(F.col("gmv_date").between(F.lit(first), F.lit(last)))
-              .select(F.col("gmv_date").alias(column)).distinct())
-    return df.where(F.col(column).between(F.lit(first), F.lit(last))).join(wanted, column, "left_semi")
+    of = of or column
+    least, greatest = wanted.agg(F.min(of), F.max(of)).first()
+    values = wanted.where(F.col(of).between(F.lit(least), F.lit(greatest))).select(F.col(of).alias(column)).distinct()
+    return df.where(F.col(column).between(F.lit(least), F.lit(greatest))).join(values, column, "left_semi")
+
+
+def on_dates(df: DataFrame, dates: DataFrame, column: str = "gmv_date") -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the ``gmv_date`` values of ``dates``, a stored table."""
+    return pruned_to(df, column, dates, "gmv_date")
 
 
 def known_at(fact: DataFrame, instant: str | dt.datetime) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gmvkit.functions.predicates import in_half_open_range, is_approved
 from gmvkit.operators.latest import latest_purchases, latest_records, with_subsidiary
-from gmvkit.operators.versions import in_period, key_match, known_at
+from gmvkit.operators.versions import in_period, key_match, known_at, newest_versions
 from gmvkit.plans import restatement as RS
 from gmvkit.plans.rankings import REVENUE, approved_items, revenue_by_product
 from gmvkit.plans.snapshot import eligible_purchases, gmv_by_day_subsidiary, gmv_snapshot
@@ -129,17 +129,20 @@ def known_at_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_MONTHS_SQL = """
-WITH monthly AS (
-    SELECT subsidiary, date_trunc('month', gmv_date) AS month_start, SUM(gmv_total_day) AS month_gmv
-    FROM {fact} WHERE is_latest GROUP BY ALL),
-yearly AS (
-    SELECT subsidiary, year(month_start) AS gmv_year, SUM(month_gmv) AS year_gmv, MAX(month_gmv) AS best_gmv
-    FROM monthly GROUP BY ALL)
-SELECT y.subsidiary, y.gmv_year, month(MIN(m.month_start)) AS best_month, y.best_gmv,
-       round(y.best_gmv / nullif(y.year_gmv, 0), 6) AS year_share
-FROM yearly y JOIN monthly m
-  ON m.subsidiary IS NOT DISTINCT FROM y.subsidiary AND year(m.month_start) = y.gmv_year AND m.month_gmv = y.best_gmv
-GROUP BY y.subsidiary, y.gmv_year, y.best_gmv, y.year_gmv
+WITH newest AS (
+    SELECT gmv_date, subsidiary, max_by(gmv_total_day, calculation_timestamp) AS total
+    FROM {fact} GROUP BY gmv_date, subsidiary),
+monthly AS (
+    SELECT subsidiary, year(gmv_date) AS gmv_year, month(gmv_date) AS gmv_month,
+           SUM(CAST(total AS DECIMAL(28, 2))) AS month_gmv
+    FROM newest GROUP BY 1, 2, 3),
+ranked AS (
+    SELECT *, SUM(month_gmv) OVER (PARTITION BY subsidiary, gmv_year) AS year_gmv,
+           row_number() OVER (PARTITION BY subsidiary, gmv_year ORDER BY month_gmv DESC NULLS LAST, gmv_month) AS place
+    FROM monthly)
+SELECT subsidiary, gmv_year, gmv_month AS best_month, CAST(month_gmv AS DOUBLE) AS best_gmv,
+       round(CAST(month_gmv AS DOUBLE) / nullif(CAST(year_gmv AS DOUBLE), 0), 6) AS year_share
+FROM ranked WHERE place = 1
 """
 
 
@@ -209,8 +212,9 @@ def snapshot_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_retraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero versions of the rebuilt history: keys emptied by refunds, cancellations or moves."""
-    return RS.emptied_keys(read_purchase(spark, data_dir), read_extra_info(spark, data_dir))
+    """Zero versions of stored totals that no purchase of the logs supports any longer."""
+    recomputed = gmv_by_day_subsidiary(eligible_purchases(read_purchase(spark, data_dir), read_extra_info(spark, data_dir)))
+    return RS.emptied_keys(newest_versions(read_fact(spark, data_dir)), recomputed)
 
 
 # Reference SQL (DuckDB).
@@ -289,7 +293,23 @@ KNOWN_AT_FILTER_SQL = """
 SELECT * FROM fct_gmv_diario WHERE calculation_timestamp <= TIMESTAMPTZ '2023-03-31 23:59:59+00'
 """
 
-SQL_CTE_SQL = BEST_MONTHS_SQL.format(fact="fct_gmv_diario")
+# The same months found another way: those that no other month of the year beats.
+SQL_CTE_SQL = """
+WITH newest AS (
+    SELECT * FROM fct_gmv_diario f WHERE NOT EXISTS (
+        SELECT 1 FROM fct_gmv_diario g WHERE g.gmv_date = f.gmv_date AND g.subsidiary IS NOT DISTINCT FROM f.subsidiary
+        AND g.calculation_timestamp > f.calculation_timestamp)),
+months AS (
+    SELECT subsidiary, date_trunc('month', gmv_date) AS month_start, sum(CAST(gmv_total_day AS DECIMAL(28, 2))) AS total
+    FROM (SELECT DISTINCT * EXCLUDE (is_latest) FROM newest) GROUP BY ALL)
+SELECT m.subsidiary, year(m.month_start) AS gmv_year, month(m.month_start) AS best_month, CAST(m.total AS DOUBLE) AS best_gmv,
+       round(CAST(m.total AS DOUBLE) / nullif(CAST((SELECT sum(o.total) FROM months o WHERE year(o.month_start) = year(m.month_start)
+             AND o.subsidiary IS NOT DISTINCT FROM m.subsidiary) AS DOUBLE), 0), 6) AS year_share
+FROM months m WHERE NOT EXISTS (
+    SELECT 1 FROM months o WHERE year(o.month_start) = year(m.month_start) AND o.subsidiary IS NOT DISTINCT FROM m.subsidiary
+    AND (coalesce(o.total, -1e18) > coalesce(m.total, -1e18)
+         OR coalesce(o.total, -1e18) = coalesce(m.total, -1e18) AND o.month_start < m.month_start))
+"""
 
 JOIN_ITEMS_SQL = f"""
 SELECT p.prod_item_id, p.prod_item_partition, p.purchase_id, p.purchase_partition,
@@ -339,6 +359,22 @@ SELECT *, CAST(row_number() OVER (PARTITION BY gmv_date, subsidiary
 FROM fct_gmv_diario
 """
 
+REFUND_RETRACTION_SQL = """
+WITH sold AS (
+    SELECT DISTINCT p.release_date, x.subsidiary
+    FROM (SELECT purchase_id, purchase_partition, arg_max(purchase, transaction_datetime) AS p FROM purchase GROUP BY ALL)
+    LEFT JOIN (SELECT purchase_id, purchase_partition, arg_max(purchase_extra_info, transaction_datetime) AS x
+               FROM purchase_extra_info GROUP BY ALL) USING (purchase_id, purchase_partition)
+    WHERE p.purchase_status = 'APROVADA' AND p.release_date IS NOT NULL)
+SELECT gmv_date, subsidiary, CAST(0 AS DOUBLE) AS gmv_total_day, TIMESTAMPTZ '2024-06-01 06:00:00+00' AS calculation_timestamp,
+       TRUE AS is_latest
+FROM (SELECT gmv_date, subsidiary, max(f) AS f FROM (
+          SELECT gmv_date, subsidiary, {'t': calculation_timestamp, 'v': gmv_total_day} AS f FROM fct_gmv_diario) GROUP BY ALL) AS fct
+WHERE coalesce(round(f.v, 2), 0) <> 0
+  AND NOT EXISTS (SELECT 1 FROM sold s WHERE s.release_date = gmv_date AND s.subsidiary IS NOT DISTINCT FROM
+                  fct.subsidiary)
+"""
+
 SNAPSHOT_PREVIEW_SQL = """
 SELECT * FROM ({snapshot}) ORDER BY gmv_date, subsidiary NULLS FIRST LIMIT 5
 """.format(snapshot=f"""

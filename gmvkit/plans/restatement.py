@@ -71,7 +71,7 @@ X_STATE = T.StructType([
 ])
 
 
-def _fact_rows(totals: DataFrame, stamp: Column) -> DataFrame:
+def fact_rows(totals: DataFrame, stamp: Column) -> DataFrame:
     """Fact rows from exact totals: 0 for an emptied key, one stamp, flag set."""
     return totals.select(
         "gmv_date", "subsidiary",
@@ -137,7 +137,7 @@ def late_data_restatement(purchase: DataFrame, extra_info: DataFrame, fact: Data
     recomputed = recompute_dates(purchase, extra_info, day, dates)
     current = newest_versions(on_dates(fact, dates)).select(
         "gmv_date", "subsidiary", "gmv_total_day")
-    return _fact_rows(changed_totals(recomputed, current), instant_literal(stamp))
+    return fact_rows(changed_totals(recomputed, current), instant_literal(stamp))
 
 
 def slice_batch(purchase: DataFrame, extra_info: DataFrame, day: str | dt.date,
@@ -173,6 +173,16 @@ def last_arrival_day(*logs: DataFrame) -> dt.date:
 
 # Whole histories in one job.
 
+def change_events(purchase: DataFrame, extra_info: DataFrame) -> DataFrame:
+    """Both purchase logs as one: a purchase version ``p`` or an extra-info version ``x`` per row."""
+    p_struct = F.struct(F.col(S.VERSION_ORDER).alias("ts"), "purchase_status", "release_date",
+                        "purchase_total_value")
+    x_struct = F.struct(F.col(S.VERSION_ORDER).alias("ts"), "subsidiary")
+    return (purchase.select(*S.PURCHASE_KEY, S.ARRIVAL_DAY, p_struct.alias("p"), F.lit(None).cast(X_STATE).alias("x"))
+            .unionByName(extra_info.select(*S.PURCHASE_KEY, S.ARRIVAL_DAY, F.lit(None).cast(P_STATE).alias("p"),
+                                           x_struct.alias("x"))))
+
+
 def end_of_day_states(purchase: DataFrame, extra_info: DataFrame,
                       through: str | dt.date) -> DataFrame:
     """Each purchase key's state at the end of each of its arrival days.
@@ -182,19 +192,10 @@ def end_of_day_states(purchase: DataFrame, extra_info: DataFrame,
     struct (``p``, ``x``), so a change to null is not filled from older
     versions.
     """
-    p_struct = F.struct(F.col(S.VERSION_ORDER).alias("ts"), "purchase_status", "release_date",
-                        "purchase_total_value")
-    x_struct = F.struct(F.col(S.VERSION_ORDER).alias("ts"), "subsidiary")
-    p_null = F.lit(None).cast(P_STATE)
-    x_null = F.lit(None).cast(X_STATE)
-    p_events = arrived_by(purchase, through).select(*S.PURCHASE_KEY, S.ARRIVAL_DAY,
-                                                    p_struct.alias("p"), x_null.alias("x"))
-    x_events = arrived_by(extra_info, through).select(*S.PURCHASE_KEY, S.ARRIVAL_DAY,
-                                                      p_null.alias("p"), x_struct.alias("x"))
     # The per-day maxima are combined map-side before any shuffle, so a
     # purchase with a huge number of versions sends one row per task and
     # day; only those rows are shuffled again for the per-key window.
-    per_day = (p_events.unionByName(x_events)
+    per_day = (change_events(arrived_by(purchase, through), arrived_by(extra_info, through))
                .groupBy(*S.PURCHASE_KEY, S.ARRIVAL_DAY)
                .agg(F.max("p").alias("p"), F.max("x").alias("x")))
     running = (Window.partitionBy(*S.PURCHASE_KEY).orderBy(S.ARRIVAL_DAY)
@@ -204,16 +205,15 @@ def end_of_day_states(purchase: DataFrame, extra_info: DataFrame,
                           F.max("x").over(running).alias("x"))
 
 
-def contribution_moves(states: DataFrame) -> DataFrame:
-    """What each fact key gains and loses per day: amounts, and purchases that count toward it."""
-    eligible = is_gmv_eligible("p.purchase_status", "p.release_date")
-    contribution = F.when(eligible, F.struct(
-        F.col("p.release_date").alias("gmv_date"), F.col("x.subsidiary").alias("subsidiary"),
-        F.coalesce(F.col("p.purchase_total_value"), F.lit(0).cast(S.MONEY)).alias("amount")))
-    w = Window.partitionBy(*S.PURCHASE_KEY).orderBy("day")
-    marked = (states.select(*S.PURCHASE_KEY, "day", contribution.alias("cur"))
-              .withColumn("prev", F.lag("cur").over(w))
-              .where(~F.col("cur").eqNullSafe(F.col("prev"))))
+def contribution(p: str = "p", x: str = "x") -> Column:
+    """Where a purchase in this state counts and with how much; null if it does not count."""
+    return F.when(is_gmv_eligible(f"{p}.purchase_status", f"{p}.release_date"), F.struct(
+        F.col(f"{p}.release_date").alias("gmv_date"), F.col(f"{x}.subsidiary").alias("subsidiary"),
+        F.coalesce(F.col(f"{p}.purchase_total_value"), F.lit(0).cast(S.MONEY)).alias("amount")))
+
+
+def summed_moves(changes: DataFrame) -> DataFrame:
+    """What each fact key gains and loses per day when contributions go from ``prev`` to ``cur``."""
     moves = F.array(
         F.when(F.col("cur").isNotNull(), F.struct(
             F.col("cur.gmv_date").alias("gmv_date"), F.col("cur.subsidiary").alias("subsidiary"),
@@ -221,7 +221,8 @@ def contribution_moves(states: DataFrame) -> DataFrame:
         F.when(F.col("prev").isNotNull(), F.struct(
             F.col("prev.gmv_date").alias("gmv_date"), F.col("prev.subsidiary").alias("subsidiary"),
             (-F.col("prev.amount")).cast(CENTS).alias("amount"), F.lit(-1).alias("purchases"))))
-    exploded = marked.select("day", F.explode(moves).alias("m")).where(F.col("m").isNotNull())
+    exploded = (changes.where(~F.col("cur").eqNullSafe(F.col("prev")))
+                .select("day", F.explode(moves).alias("m")).where(F.col("m").isNotNull()))
     return (exploded.groupBy(F.col("m.gmv_date").alias("gmv_date"),
                              F.col("m.subsidiary").alias("subsidiary"), "day")
             .agg(F.sum("m.amount").alias("delta"), F.sum("m.purchases").alias("purchases")))
@@ -229,20 +230,20 @@ def contribution_moves(states: DataFrame) -> DataFrame:
 
 def contribution_deltas(states: DataFrame) -> DataFrame:
     """-old/+new amounts on each day a fact key's total changes."""
-    return contribution_moves(states).drop("purchases").where(F.col("delta") != 0)
+    w = Window.partitionBy(*S.PURCHASE_KEY).orderBy("day")
+    changes = states.select("day", contribution().alias("cur"), F.lag(contribution()).over(w).alias("prev"))
+    return summed_moves(changes).drop("purchases").where(F.col("delta") != 0)
 
 
-def emptied_keys(purchase: DataFrame, extra_info: DataFrame,
-                 through: str | dt.date | None = None) -> DataFrame:
-    """Zero versions of fact keys that refunds, cancellations or moves left without any purchase."""
-    through = through or last_arrival_day(purchase, extra_info)
-    days = Window.partitionBy(*S.FACT_KEY).orderBy("day")
-    changed = (contribution_moves(end_of_day_states(purchase, extra_info, through))
-               .withColumn("left", F.sum("purchases").over(days)).where(F.col("delta") != 0)
-               .withColumn("is_latest", F.lead("day").over(days).isNull()))
-    return changed.where(F.col("left") == 0).select(
-        "gmv_date", "subsidiary", F.lit(0.0).alias("gmv_total_day"),
-        stamp_after_day(F.col("day")).alias("calculation_timestamp"), "is_latest")
+def emptied_keys(current: DataFrame, recomputed: DataFrame, stamp: str | dt.datetime = RUN_STAMP) -> DataFrame:
+    """Zero versions of current fact keys that refunds, cancellations or moves left without any purchase.
+
+    ``recomputed`` has a row for every key with purchases, also where their amounts add up to 0.
+    """
+    c, r = current.where(zero_if_null(F.col("gmv_total_day")) != 0).alias("c"), recomputed.select(*S.FACT_KEY).alias("r")
+    return c.join(r, key_match(c, r), "left_anti").select(
+        *S.FACT_KEY, F.lit(0.0).alias("gmv_total_day"), instant_literal(stamp).alias("calculation_timestamp"),
+        F.lit(True).alias("is_latest"))
 
 
 def daily_change_totals(purchase: DataFrame, extra_info: DataFrame,
@@ -402,7 +403,7 @@ def full_refresh_versions(purchase: DataFrame, extra_info: DataFrame, fact: Data
     """New versions for every key whose whole-log total differs from the stored one."""
     recomputed = gmv_by_day_subsidiary(eligible_purchases(purchase, extra_info))
     current = newest_versions(fact).select(*S.FACT_KEY, "gmv_total_day")
-    return _fact_rows(changed_totals(recomputed, current), instant_literal(stamp))
+    return fact_rows(changed_totals(recomputed, current), instant_literal(stamp))
 
 
 def slice_restate_comparison(purchase: DataFrame, extra_info: DataFrame,

@@ -9,6 +9,7 @@ import pytest
 from gmvkit.functions.clock import calculation_clock
 from gmvkit.plans.history import read_fact_csv, write_fact_csv
 from gmvkit.plans.restatement import emptied_keys
+from gmvkit.plans.snapshot import eligible_purchases, gmv_by_day_subsidiary, gmv_snapshot
 from gmvkit.session import unique_name
 from gmvkit.sinks.fact_table import FactTable
 from gmvkit.sinks.state_table import StateTable
@@ -102,8 +103,10 @@ def test_only_keys_without_purchases_are_emptied(spark):
         _row(1, "APROVADA", 20, "10", 20, 8), _row(2, "APROVADA", 20, "5", 20, 9), _row(2, "APROVADA", 20, "-10", 21, 9),
         _row(3, "APROVADA", 19, "7", 20, 8), _row(3, "REEMBOLSADA", 19, "7", 22, 8)], S.PURCHASE_SCHEMA)
     extra = spark.createDataFrame([_info(k, 0, "nacional", 20, 8, 0) for k in (1, 2, 3)], S.EXTRA_INFO_SCHEMA)
-    rows = emptied_keys(purchase, extra).collect()
-    assert [(r["gmv_date"].day, r["calculation_timestamp"].day, r["is_latest"]) for r in rows] == [(19, 23, True)]
+    current = gmv_snapshot(purchase.where("transaction_date < '2023-01-21'"), extra)
+    rows = emptied_keys(current, gmv_by_day_subsidiary(eligible_purchases(purchase, extra)), "2023-01-23 06:00:00").collect()
+    assert [(r["gmv_date"].day, r["gmv_total_day"], r["calculation_timestamp"].day, r["is_latest"]) for r in rows] == [
+        (19, 0.0, 23, True)]
 
 
 def test_calculation_clock_is_utc_in_any_driver_zone(spark, monkeypatch):
