@@ -10,7 +10,9 @@ holds a benchmark item of n words if one of its n-word windows is within
    into Hamming distance: it writes the current word at each step and moves on
    or stays by a random bit of step and word.
 3. Windows and items of one length that agree on a few sampled steps are
-   candidates.  Sampling is repeated until the target recall is reached.
+   candidates.  Steps are sampled from those that walks reach before they end,
+   and sampling is repeated until, on made-up passages at the full tolerance,
+   the target recall is measured.
 4. Candidates are verified by their exact edit distance.
 
 Null and empty texts and rows without doc_id match nothing, items without words are ignored, repeated
@@ -20,7 +22,7 @@ Texts that end within a passage match if what is missing fits the tolerance.
 
 from __future__ import annotations
 
-import math
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,10 +35,12 @@ from gmvkit.llm.words import ALPHANUMERIC, mix, text_bytes, word_hashes
 from gmvkit.session import ship_package
 
 TOLERANCE = 0.2
-SAMPLED_STEPS, WALKS = 3, 4
-RECALL = 0.999
-#: Share of walk steps on which a passage at the tolerance still agrees with its item.
-AGREEMENT = 0.5
+#: Steps per key, and keys taken from one random walk.
+SAMPLED_STEPS, WALK_KEYS = 3, 32
+#: Share of passages at the full tolerance that the keys find, and the most keys for it.
+RECALL, MOST_KEYS = 0.98, 512
+#: Windows whose keys are held at once.
+KEYED_WINDOWS = 20_000
 #: Benchmark characters that one pass over the documents looks for.
 PASS_CHARS = 32_000_000
 #: Words of windows that a task gathers before it compares them with the items.
@@ -49,41 +53,61 @@ class Items(NamedTuple):
     ids: np.ndarray
     words: np.ndarray  # items x length
     pairs: np.ndarray  # sorted distinct hashes of neighbouring words
-    keys: list[np.ndarray]
+    keys: np.ndarray  # keys x items
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[..., :-1] * np.uint64(5) + words[..., 1:])
 
 
-def _repetitions() -> int:
-    return math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT ** SAMPLED_STEPS))
-
-
-def walk(windows: np.ndarray, seed: int) -> np.ndarray:
-    """CGK embedding: three steps per word; past the end it writes zeros."""
+def walk(windows: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+    """CGK embedding, up to the step that few walks pass: they end after two steps per word on average."""
     count, length = windows.shape
     padded = np.concatenate([windows, np.zeros((count, 1), np.uint64)], axis=1)
-    at, rows, out = np.zeros(count, np.int64), np.arange(count), np.empty((3 * length, count), np.uint64)
-    for step in range(3 * length):
+    at, rows = np.zeros(count, np.int64), np.arange(count)
+    for step in range(max(1, 3 * length // 2)):
         word = padded[rows, at]
-        out[step] = word
+        yield word
         move = mix(word + np.uint64(seed * 100_003 + step + 1)) & np.uint64(1)
         at = np.minimum(at + move.astype(np.int64), length)
+
+
+def sampled_keys(windows: np.ndarray, keys: int) -> np.ndarray:
+    """``keys`` hashes per window, each from a few sampled steps of a walk."""
+    length = windows.shape[1]
+    random, steps = np.random.default_rng(length), max(1, 3 * length // 2)
+    out = np.zeros((keys, len(windows)), np.uint64)
+    for low in range(0, keys, WALK_KEYS):
+        chosen = np.zeros((WALK_KEYS, steps), bool)
+        for own in chosen:
+            own[random.choice(steps, min(SAMPLED_STEPS, steps), replace=False)] = True
+        for step, words in enumerate(walk(windows, low // WALK_KEYS)):
+            for key in low + np.flatnonzero(chosen[:keys - low, step]):
+                out[key] = mix(out[key] * np.uint64(7) + words + np.uint64(step))
     return out
 
 
-def sampled_keys(windows: np.ndarray) -> list[np.ndarray]:
-    """One hash per window and repetition, from a few sampled steps of its walks."""
-    random, keys = np.random.default_rng(windows.shape[1]), []
-    for seed in range(WALKS):
-        steps = walk(windows, seed)
-        for _ in range(-(-_repetitions() // WALKS)):
-            key = np.zeros(len(windows), np.uint64)
-            for step in random.integers(0, len(steps), SAMPLED_STEPS):
-                key = mix(key * np.uint64(7) + steps[step] + np.uint64(step))
-            keys.append(key)
-    return keys
+def edited(passages: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """Passages after ``edits`` random insertions, deletions and replacements, filled up with other words."""
+    length, out = passages.shape[1], []
+    for passage in passages.tolist():
+        for kind, at in zip(random.integers(0, 3, edits), random.integers(0, length, edits)):
+            passage[at:at + int(kind > 0)] = random.integers(1, 1 << 62, int(kind < 2)).tolist()
+        out.append((passage + random.integers(1, 1 << 62, length).tolist())[:length])
+    return np.array(out, np.uint64)
+
+
+@functools.cache
+def keys_needed(length: int, tolerance: float) -> int:
+    """The number of keys that finds the target share of edited passages of this length."""
+    random = np.random.default_rng(length)
+    passages = random.integers(1, 1 << 62, (300, length)).astype(np.uint64)
+    changed, keys = edited(passages, int(length * tolerance), random), 4 * WALK_KEYS
+    while True:
+        found = (sampled_keys(passages, keys) == sampled_keys(changed, keys)).any(axis=0).mean()
+        if found >= RECALL or keys >= MOST_KEYS:
+            return keys
+        keys *= 2
 
 
 def edit_distance(a: list[int], b: list[int]) -> int:
@@ -103,14 +127,15 @@ def edit_distance(a: list[int], b: list[int]) -> int:
     return distance
 
 
-def prepare_items(ids: list[int], texts: list[str]) -> dict[int, Items]:
+def prepare_items(ids: list[int], texts: list[str], tolerance: float = TOLERANCE) -> dict[int, Items]:
     """Items by their number of words."""
     words, first, _ = word_hashes(pa.array(texts, pa.string()), ALPHANUMERIC)
     sizes, out = np.diff(first), {}
     for length in np.unique(sizes[sizes > 0]).tolist():
         rows = np.flatnonzero(sizes == length)
         block = words[first[rows][:, None] + np.arange(length)]
-        out[length] = Items(np.array(ids, np.int64)[rows], block, np.unique(_pairs(block)), sampled_keys(block))
+        out[length] = Items(np.array(ids, np.int64)[rows], block, np.unique(_pairs(block)),
+                            sampled_keys(block, keys_needed(length, tolerance)))
     return out
 
 
@@ -190,7 +215,9 @@ class PassageFinder:
         items, done = self.items[length], set()
         edits = int(length * self.tolerance)
         pairs, agreed = np.unique(np.concatenate([
-            _equal_keys(a, b) for a, b in zip(sampled_keys(found.words), items.keys)]), return_counts=True)
+            _equal_keys(a, b) + low * len(items.ids) for low in range(0, len(found.words), KEYED_WINDOWS)
+            for a, b in zip(sampled_keys(found.words[low:low + KEYED_WINDOWS], len(items.keys)), items.keys)]),
+            return_counts=True)
         pairs = pairs[np.argsort(-agreed, kind="stable")]  # a passage's best window comes first
         of_items = np.unique(_pairs(items.words) ^ mix(np.arange(1, len(items.ids) + 1, dtype=np.uint64))[:, None])
         for part in np.array_split(pairs, len(pairs) // 20_000 + 1):
@@ -261,7 +288,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float =
 
     found = spark.createDataFrame([], SCHEMA)
     for ids, items in _passes(benchmark):
-        prepared = prepare_items(ids, items)
+        prepared = prepare_items(ids, items, tolerance)
         if prepared:
             found = found.unionByName(search(prepared))
     return found

@@ -119,6 +119,17 @@ def test_passages_are_found_with_changed_words(spark, docs, none):
     assert decontaminate.benchmark_passages(none, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("length", [8, 20, 39, 56, 59, 100, 120, 200])
+def test_passage_keys_are_selective_and_find_edited_passages(length):
+    random_words = np.random.default_rng(5)
+    passages = random_words.integers(1, 1 << 62, (1000, length)).astype(np.uint64)
+    count = decontaminate.keys_needed(length, decontaminate.TOLERANCE)
+    keys = decontaminate.sampled_keys(passages, count)
+    changed = decontaminate.edited(passages, int(length * decontaminate.TOLERANCE), random_words)
+    assert (keys == decontaminate.sampled_keys(changed, count)).any(axis=0).mean() >= 0.95
+    assert max(np.unique(row, return_counts=True)[1].max() for row in keys) <= 10
+
+
 def test_language_profiles_on_held_out_texts(spark, none):
     alphabets = {"aa": "abcde", "bb": "defgh"}
     rows = [(k, " ".join("".join(random.Random(k * 50 + j).choices(letters, k=5)) for j in range(30)), lang, 1)
