@@ -164,10 +164,11 @@ def _store_blocks(docs: DataFrame, folder: str, buckets: int) -> DataFrame:
                     pa.ipc.new_stream(file, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_table(table)
             _, _, data, ends = _read_block(folder, block)
-            digits = np.unique(digit_runs(data, ends)[2])
+            digits = np.unique(digit_runs(data, ends)[2] % np.uint64(buckets << 32))
             home = digits % np.uint64(buckets)
             order = np.argsort(home, kind="stable")
             digits, cuts = digits[order], np.searchsorted(home[order], np.arange(buckets + 1, dtype=np.uint64))
+            digits = (digits // np.uint64(buckets)).astype("<u4")  # the bucket has the rest
             rows = [(b, digits[cuts[b]:cuts[b + 1]].tobytes()) for b in np.flatnonzero(np.diff(cuts)).tolist()] or [(0, b"")]
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([block] * len(rows)),
                                    pa.array([r[1] for r in rows], pa.binary())], schema=schema)
@@ -178,11 +179,11 @@ def _store_blocks(docs: DataFrame, folder: str, buckets: int) -> DataFrame:
 
 def _shared_digits(rows: pa.Table) -> pa.Table:
     """The digits of one bucket that several blocks hold, for each of them."""
-    parts = [np.frombuffer(x, "<u8") for x in rows["digits"].to_pylist()]
+    parts = [np.frombuffer(x, "<u4") for x in rows["digits"].to_pylist()]
     shared = _several(np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts]))
     cuts = np.cumsum([len(x) for x in parts])[:-1]
     kept = [x[s].tobytes() for x, s in zip(parts, np.split(shared, cuts))]
-    return pa.table({"block": rows["block"], "digits": pa.array(kept, pa.binary())})
+    return pa.table({"bucket": rows["bucket"], "block": rows["block"], "digits": pa.array(kept, pa.binary())})
 
 
 _RUNS = "bucket int, block string, text binary, counts binary, owners binary, repeats binary, starts binary, removed binary"
@@ -197,11 +198,13 @@ def _send_runs(blocks: DataFrame, folder: str, buckets: int) -> DataFrame:
         "text", "counts", "owners", "repeats", "starts", "removed")])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, digits in ((r["block"], r["digits"]) for batch in batches for r in batch.to_pylist()):
+        for block, shared in ((r["block"], r["shared"]) for batch in batches for r in batch.to_pylist()):
             _, ids, data, ends = _read_block(folder, block)
             start, count, digit, whole = digit_runs(data, ends)
+            digit %= np.uint64(buckets << 32)
+            shared = [np.frombuffer(s["digits"], "<u4") * np.uint64(buckets) + np.uint64(s["bucket"]) for s in shared]
             owner = ids[np.searchsorted(ends, start, "right")]
-            chosen = np.isin(digit, _numbers(digits, "<u8")) | _several(digit, owner)
+            chosen = np.isin(digit, np.concatenate(shared)) | _several(digit, owner)
             order = np.flatnonzero(chosen)
             order = order[np.lexsort((start[order], owner[order], whole[order], digit[order] % np.uint64(buckets)))]
             start, count, owner, whole = start[order], count[order], owner[order], whole[order]
@@ -284,8 +287,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     buckets, folder = 1 + size // BUCKET_BYTES, new_work_dir(docs.sparkSession, "text-blocks")
     digits = staged(_store_blocks(docs, folder, buckets), "first-digits")
-    shared = digits.groupBy("bucket").applyInArrow(_shared_digits, "block string, digits binary")
-    runs = _send_runs(shared.groupBy("block").agg(F.collect_list("digits").alias("digits")), folder, buckets)
+    shared = digits.groupBy("bucket").applyInArrow(_shared_digits, "bucket int, block string, digits binary")
+    runs = _send_runs(shared.groupBy("block").agg(
+        F.collect_list(F.struct("bucket", "digits")).alias("shared")), folder, buckets)
     repeated = runs.groupBy("bucket").applyInArrow(_repeated_runs, "block string, removed binary")
     return _cut_blocks(repeated.groupBy("block").agg(F.collect_list("removed").alias("removed")), folder)
 
