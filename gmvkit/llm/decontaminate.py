@@ -40,11 +40,11 @@ SAMPLED_STEPS, WALK_KEYS = 3, 32
 #: Share of passages at the full tolerance that the keys find, and the most keys for it.
 RECALL, MOST_KEYS = 0.98, 512
 #: Windows whose keys are held at once.
-KEYED_WINDOWS = 20_000
+KEYED_WINDOWS = 8_000
 #: Benchmark characters that one pass over the documents looks for.
 PASS_CHARS = 32_000_000
 #: Words of windows that a task gathers before it compares them with the items.
-HELD_WORDS = 4_000_000
+HELD_WORDS = 1_000_000
 SCHEMA = "doc_id long, item_id long, distance long, item_words long, start long, end long"
 
 

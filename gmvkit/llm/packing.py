@@ -4,11 +4,14 @@ Each document's token ids, with an end id, are cut into pieces of at most
 ``capacity`` tokens, the first of which takes the remainder.  A piece goes to
 the open sequence (or a new one) that makes the sum of squared counts of open
 sequences per residual gap smallest, which keeps all gap sizes in stock.
-Longer pieces go first.  Then the emptiest sequences are emptied and refilled
-by best fit, more of them each time, as far as that saves sequences.
+Large pieces go first, longest first; the small ones follow in random order,
+which the rule needs to keep its stock.  Of a few bounds between large and
+small, the one that needs the fewest sequences is taken.  Documents pack almost
+without waste this way.  Only for lengths that leave the rule over 1% above the
+fewest conceivable sequences are the loosest ones refilled by best fit.
 
 Null texts are empty documents: their only token is the end id.  Repeated rows
-are packed as often as they occur.  An empty table gives an empty result, and
+and rows without id are packed as often as they occur.  An empty table gives an empty result, and
 columns beyond the id and the text are ignored.
 """
 
@@ -17,9 +20,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gmvkit.llm.tables import read_table, staged
 from gmvkit.llm.tokenize import shared_encoder, tokenizer_definition
@@ -28,6 +31,8 @@ from gmvkit.session import ship_package
 CAPACITY = 1024
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
+#: Sequences, over the fewest that could hold all tokens, that are accepted without a refill.
+WASTE = 1.01
 #: Pieces packed together; a few open sequences per group stay unfilled.
 GROUP_PIECES = 100_000
 
@@ -88,13 +93,23 @@ def _fill(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 def assign_sequences(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     """A sequence number for each length, such that no sequence exceeds the capacity."""
-    order = np.argsort(-lengths, kind="stable")
-    chosen = np.empty(len(lengths), np.int64)
-    chosen[order] = _fill(lengths[order], capacity)
-    if not len(lengths):
-        return chosen
-    # refill the emptiest sequences, each time twice as many, and keep what saves sequences
-    total = int(chosen.max()) + 1
+    best, least = np.zeros(len(lengths), np.int64), -(-int(lengths.sum()) // capacity)
+    longest, mixed = np.argsort(-lengths, kind="stable"), np.random.default_rng(7).permutation(len(lengths))
+    for parts in (4, 3, 5) if len(lengths) else ():
+        large = capacity // parts
+        order = np.concatenate([longest[lengths[longest] > large], mixed[lengths[mixed] <= large]])
+        trial = np.empty(len(lengths), np.int64)
+        trial[order] = _fill(lengths[order], capacity)
+        if parts == 4 or trial.max() < best.max():
+            best = trial
+        if best.max() + 1 == least:
+            break
+    return best if best.max(initial=-1) + 1 <= WASTE * least else _refilled(lengths, best, capacity)
+
+
+def _refilled(lengths: np.ndarray, chosen: np.ndarray, capacity: int) -> np.ndarray:
+    """Empty the loosest sequences and refill them by best fit, each time twice as many; keep what saves sequences."""
+    order, total = np.argsort(-lengths, kind="stable"), int(chosen.max()) + 1
     by_gap = np.argsort(np.bincount(chosen, lengths, total), kind="stable")
     least, best, share = -(-int(lengths.sum()) // capacity), chosen, total // 8 + 1
     while best.max() + 1 > least and share < 2 * total:
@@ -135,18 +150,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     ``group_pieces`` rows must fit in a task's memory.
     """
     groups = max(1, round(pieces.count() / group_pieces))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="_group").sort_values(["doc_id", "piece"], kind="stable", ignore_index=True)
-        rows = rows.sample(frac=1, random_state=7, ignore_index=True)
-        rows["sequence_id"] = (key[0] << 40) + assign_sequences(rows["length"].to_numpy(np.int64), capacity)
-        rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-        return rows
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+
+    def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        rows = rows.drop_columns("_group").sort_by([(c, "ascending") for c in ("doc_id", "piece", "length")])
+        lengths = rows["length"].to_numpy()
+        chosen = assign_sequences(lengths, capacity)
+        order = np.argsort(chosen, kind="stable")
+        filled, offsets = np.cumsum(lengths[order]) - lengths[order], np.empty(len(order), np.int64)
+        opens = np.flatnonzero(np.r_[True, np.diff(chosen[order]) != 0])
+        offsets[order] = filled - np.repeat(filled[opens], np.diff(np.r_[opens, len(order)]))
+        return rows.append_column("sequence_id", pa.array((key[0].as_py() << 40) + chosen)) \
+            .append_column("offset", pa.array(offsets))
 
     ship_package(pieces.sparkSession)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(pack, schema)
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    return dealt.groupBy("_group").applyInArrow(pack, schema)
 
 
 def packed_sequences(docs: DataFrame, definition: str) -> DataFrame:

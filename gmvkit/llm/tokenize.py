@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import functools
 import itertools
+import json
 import os
 import re
 
@@ -37,7 +38,9 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
+        special = [re.escape(t["content"]) for t in json.loads(definition).get("added_tokens", []) if t["content"]]
+        #: Pieces with a special token, whose neighbours may depend on it, are encoded with the whole text.
+        self._unsure = re.compile("|".join([_UNSURE.pattern, *special]))
         self._known: dict[str, bytes] = {}
         self._remember = remember
 
@@ -70,7 +73,7 @@ class TextEncoder:
         except KeyError:
             new = dict.fromkeys(words)  # in order: only a text's first word may lack the space
             new = [x for x in new if x not in known]
-        if any(map(_UNSURE.search, new)):
+        if any(map(self._unsure.search, new)):
             return self.whole(text)
         self._learn(new)
         ids = b"".join(map(known.__getitem__, words))

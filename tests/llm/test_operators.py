@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from gmvkit.llm import (decontaminate, html_text, language, near_duplicates, packing, personal_data, quality_rules,
                         token_blocks, url_rules, warc)
@@ -43,6 +44,24 @@ def test_piecewise_encoding_equals_whole_encoding(name):
         assert encoder.encode(text) == encoder.whole(text), repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_those_of_a_plain_tokenizer(name):
+    plain = Tokenizer.from_str(tokenizer_definition(name))
+    special = [t.content for t in plain.get_added_tokens_decoder().values()]
+    assert special
+    for text in [f"one {special[0]} two", special[-1], f"a{special[0]}b{special[0]} c", special[0][:-1], "plain text\nhere"]:
+        for encoder in (TextEncoder(tokenizer_definition(name)),) * 2:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_rows_without_id_leave_other_ids_whole(spark):
+    large = 1152921504606846977
+    rows = spark.createDataFrame([(large, "one two"), (None, "three"), (None, None), (large + 2, "four")], "doc_id long, text string")
+    packed = packing.packed_sequences(rows, tokenizer_definition(packing.TOKENIZER)).collect()
+    assert sorted((r["doc_id"] or 0) for r in packed) == [0, 0, large, large + 2]
+    assert sorted(r["offset"] for r in packed)[0] == 0 and len({r["sequence_id"] for r in packed}) == 1
+
+
 def test_token_files_round_trip(docs, none):
     definition = tokenizer_definition(token_blocks.TOKENIZER)
     folder = tempfile.mkdtemp(prefix="tokens-")
