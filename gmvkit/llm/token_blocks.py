@@ -30,8 +30,9 @@ from gmvkit.session import new_work_dir, ship_package
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SCALE_BITS = 20
-LANES = 1024
-SEGMENT_STEPS = 256
+LANES = 2048
+SEGMENT_STEPS = 128
+READ_BLOCKS = 4
 BLOCK_TOKENS = 1 << 20
 NO_ID = np.iinfo(np.int64).min
 
@@ -121,23 +122,32 @@ class Coder:
 
 
 def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
-    """``(doc_id, ids)`` of every document with its end id; ids are zstd-packed 32-bit integers."""
+    """``(doc_id, n_tokens, ids)`` of every document with its end id; ids are zstd-packed 32-bit integers.
+
+    Each task adds a last row without ``n_tokens`` whose ``counts`` tell how often it saw each id.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], "<u4").tobytes()
+    schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(),
+                        "counts": pa.list_(pa.int64())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(shared.value)
+        encoder, total = shared_encoder(shared.value), np.zeros(0, np.int64)
         for batch in batches:
-            for low in range(0, len(batch), 1000):
-                part = batch.slice(low, 1000)
+            for low in range(0, len(batch), 200):
+                part = batch.slice(low, 200)
                 ids = [encoder.encode(x.as_py()) + end for x in part[1]]
+                found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+                found[:len(total)] += total
+                total = found
                 yield pa.record_batch([part[0], pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                       pa.array([pa.compress(x, "zstd", asbytes=True) for x in ids], pa.binary())],
-                                      names=["doc_id", "n_tokens", "ids"])
+                                       pa.array([pa.compress(x, "zstd", asbytes=True) for x in ids], pa.binary()),
+                                       pa.nulls(len(ids), pa.list_(pa.int64()))], schema=schema)
+        yield pa.record_batch([pa.array([x], f.type) for x, f in zip([None, None, None, total], schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, n_tokens long, ids binary")
+        encode, "doc_id long, n_tokens long, ids binary, counts array<long>")
 
 
 def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -147,17 +157,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 def token_counts(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs; as long as the vocabulary, whatever the corpus."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in _unpacked(batch):
-                found = np.bincount(ids, minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
-
-    rows = encoded.select("n_tokens", "ids").mapInArrow(count, "id long, n long") \
+    rows = encoded.where("n_tokens is null").select(F.posexplode("counts").alias("id", "n")).where("n > 0") \
         .groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 0, np.int64)
     out[rows["id"].to_numpy(np.int64)] = rows["n"]
@@ -200,7 +200,7 @@ def write_token_files(encoded: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch([pa.array(x) for x in zip(*index)],
                                   names=["shard", "file", "offset", "bytes", "tokens"])
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = encoded.where("n_tokens is not null").drop("counts").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return staged(ordered.mapInArrow(write, "shard long, file string, offset long, bytes long, tokens long"),
                   "token-index")
 
@@ -212,7 +212,7 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     within = W.partitionBy("shard").orderBy("offset")
     blocks = index.withColumn("within", F.sum("tokens").over(within) - F.col("tokens")).join(before, "shard") \
         .select("file", "offset", "bytes", (F.col("before") + F.col("within")).alias("start"))
-    tasks = max(1, min(index.count(), 100_000))
+    tasks = max(1, min(-(-index.count() // READ_BLOCKS), 100_000))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(folder)
