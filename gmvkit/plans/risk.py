@@ -6,24 +6,28 @@ is a reversal (refunded, charged back or cancelled).  Only purchases
 approved at least ``outcome_days`` before the end of the log are
 labelled, so recent approvals whose outcome is still open do not count
 as negatives.  Features describe the purchase as it stood when first
-approved: amount, release state, approval delay and time, subsidiary,
-whether the item's value disagrees, and the producer's reversal rate and
-volume in the training window (smoothed toward the overall rate).
-
-The model is Spark MLlib logistic regression, trained on the older 80%
-of labelled approvals and checked on the newest 20% (area under the ROC
-curve, logged).  Currently approved purchases are scored.
-
-Skew: per-producer statistics are one stored row per producer, so adaptive
-execution broadcasts them when they are small and splits a hot producer
-otherwise.
+approved: amount, release state, approval delay and time, subsidiary and
+item value as known at that moment, and the producer's reversal rate.
+
+Labelled approvals are split by time.  The oldest half gives the producers'
+reversal rates (smoothed toward the overall rate) and volumes, the next 30%
+train a logistic regression, and the newest 20% check it (area under the ROC
+curve, logged).  So no training row's outcome is part of its own features; a
+scored purchase from the oldest half is left out of its producer's rate.
+Currently approved purchases are scored.  Where the training part does
+not hold both outcomes, every score is the overall rate, and null
+if no outcome is known at all.
+
+Skew: versions of items and producer statistics are stored before they are
+joined, so adaptive execution broadcasts them when they are small and splits
+a hot item or producer otherwise.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -32,8 +36,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gmvkit.functions.predicates import APPROVED, REVERSAL_STATUSES
-from gmvkit.operators.latest import latest_items, latest_subsidiaries
 from gmvkit.plans.staging import stage
+from gmvkit.plans.timeline import version_periods
 from gmvkit.sources import schemas as S
 from gmvkit.sources.tables import read_extra_info, read_product_item, read_purchase
 
@@ -54,11 +58,10 @@ def purchase_outcomes(purchase: DataFrame) -> DataFrame:
                .agg(F.min(F.when(approved, ts)).alias("approved_at"),
                     F.min(ts).alias("created_at"),
                     F.max_by("purchase_status", ts).alias("final_status"),
-                    F.max_by("producer_id", ts).alias("producer_id"),
-                    F.min_by(F.struct("purchase_total_value", "release_date", *S.ITEM_KEY),
+                    F.min_by(F.struct("producer_id", "purchase_total_value", "release_date", *S.ITEM_KEY),
                              F.when(approved, ts)).alias("at_approval")))
     return (per_key.where(F.col("approved_at").isNotNull())
-            .select(*S.PURCHASE_KEY, "producer_id", "approved_at", "created_at", "final_status",
+            .select(*S.PURCHASE_KEY, "at_approval.producer_id", "approved_at", "created_at", "final_status",
                     F.col("at_approval.purchase_total_value").alias("amount"),
                     F.col("at_approval.release_date").alias("release_date"),
                     F.col("at_approval.prod_item_id").alias("prod_item_id"),
@@ -67,20 +70,36 @@ def purchase_outcomes(purchase: DataFrame) -> DataFrame:
                     .cast("double").alias("label")))
 
 
+def at_approval(outcomes: DataFrame, log: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add ``value`` as ``log`` had it when the purchase was approved; null before its first version."""
+    periods = stage(version_periods(log, keys, [value], "known"), f"risk-{value}")
+    then = outcomes["approved_at"]
+    in_force = (periods["known_from"] <= then) & (periods["known_to"].isNull() | (then < periods["known_to"]))
+    return outcomes.join(periods, [*(outcomes[k] == periods[k] for k in keys), in_force], "left") \
+        .select(outcomes["*"], periods[value])
+
+
+def producer_statistics(history: DataFrame) -> DataFrame:
+    """Reversals and approvals per producer."""
+    return history.groupBy("producer_id").agg(F.sum("label").alias("reversals"), F.count(F.lit(1)).alias("approvals"))
+
+
 def features(outcomes: DataFrame, extra_info: DataFrame, product_item: DataFrame,
-             producer_stats: DataFrame) -> DataFrame:
-    items = latest_items(product_item.select(*S.ITEM_KEY, "purchase_value", S.VERSION_ORDER)) \
-        .select(*S.ITEM_KEY, "purchase_value")
-    with_sub = outcomes.join(latest_subsidiaries(extra_info), S.PURCHASE_KEY, "left")
+             producer_stats: DataFrame, base_rate: float) -> DataFrame:
+    with_sub = stage(at_approval(outcomes, extra_info, S.PURCHASE_KEY, "subsidiary"), "risk-placed")
     # purchases without an item link go around the join instead of to one task
     linked = F.col("prod_item_id").isNotNull() & F.col("prod_item_partition").isNotNull()
-    with_item = with_sub.where(linked).join(items, S.ITEM_KEY, "left") \
+    with_item = at_approval(with_sub.where(linked), product_item, S.ITEM_KEY, "purchase_value") \
         .unionByName(with_sub.where(~linked), allowMissingColumns=True)
     with_producer = with_item.join(producer_stats, "producer_id", "left")
     amount = F.col("amount").cast("double")
     subsidiary = F.coalesce(F.lower(F.trim("subsidiary")), F.lit("missing"))
+    # the producer's other purchases: a purchase counted in the statistics is taken out again
+    counted = (F.col("period").eqNullSafe("history") & F.col("reversals").isNotNull()).cast("double")
+    reversals = F.coalesce("reversals", F.lit(0.0)) - counted * F.col("label")
+    approvals = F.coalesce("approvals", F.lit(0)) - counted
     return with_producer.select(
-        *S.PURCHASE_KEY, "producer_id", "subsidiary", "amount", "approved_at", "label",
+        *S.PURCHASE_KEY, "producer_id", "subsidiary", "amount", "approved_at", "final_status", "period", "label",
         F.log1p(F.greatest(F.coalesce(amount, F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         amount.isNull().cast("double").alias("amount_missing"),
         F.col("release_date").isNull().cast("double").alias("not_released"),
@@ -88,22 +107,12 @@ def features(outcomes: DataFrame, extra_info: DataFrame, product_item: DataFrame
         .alias("approval_delay_hours"),
         F.hour("approved_at").cast("double").alias("approval_hour"),
         (~F.col("purchase_value").eqNullSafe(F.col("amount"))).cast("double").alias("item_mismatch"),
-        F.col("producer_rate"),
-        F.coalesce("producer_log_volume", F.lit(0.0)).alias("producer_log_volume"),
+        ((reversals + F.lit(PRIOR_WEIGHT * base_rate)) / (approvals + F.lit(PRIOR_WEIGHT))).alias("producer_rate"),
+        F.log1p(approvals).alias("producer_log_volume"),
         F.when(subsidiary.isin("nacional", "internacional", "missing"), subsidiary)
          .otherwise(F.lit("other")).alias("subsidiary_group"))
 
 
-def producer_statistics(train: DataFrame, base_rate: float) -> DataFrame:
-    """Smoothed reversal rate and volume per producer over training examples."""
-    return (train.groupBy("producer_id")
-            .agg(F.sum("label").alias("reversals"), F.count(F.lit(1)).alias("n"))
-            .select("producer_id",
-                    ((F.col("reversals") + F.lit(PRIOR_WEIGHT * base_rate))
-                     / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias("producer_rate"),
-                    F.log1p("n").alias("producer_log_volume")))
-
-
 def _pipeline() -> Pipeline:
     indexer = StringIndexer(inputCol="subsidiary_group", outputCol="subsidiary_index",
                             handleInvalid="keep")
@@ -115,42 +124,52 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def train_refund_model(purchase: DataFrame, extra_info: DataFrame, product_item: DataFrame,
-                       outcome_days: int = OUTCOME_DAYS):
-    """Fit the model; returns (fitted pipeline, producer statistics, held-out AUC, base rate)."""
+def approval_examples(purchase: DataFrame, extra_info: DataFrame, product_item: DataFrame,
+                      outcome_days: int = OUTCOME_DAYS) -> tuple[DataFrame, float | None]:
+    """Stored features of every ever-approved purchase, and the reversal rate of the older labelled ones.
+
+    ``period`` is history, train or held_out by time of approval, and null while the outcome is open.
+    """
     outcomes = stage(purchase_outcomes(purchase), "risk-outcomes")
     end = purchase.agg(F.max(S.ARRIVAL_DAY)).first()[0]
-    labelled = outcomes.where(F.to_date("approved_at") <= F.date_sub(F.lit(end), outcome_days))
-    seconds = labelled.select(F.unix_seconds("approved_at").alias("s"))
-    cutoff = seconds.approxQuantile("s", [0.8], 0.001)[0]
-    older = labelled.where(F.unix_seconds("approved_at") <= F.lit(cutoff))
-    newer = labelled.where(F.unix_seconds("approved_at") > F.lit(cutoff))
-    base_rate = older.agg(F.avg("label")).first()[0] or 0.0
-    stats = stage(producer_statistics(older, base_rate), "risk-producers")
-    train = features(older, extra_info, product_item, stats).fillna({"producer_rate": base_rate})
-    held_out = features(newer, extra_info, product_item, stats).fillna({"producer_rate": base_rate})
-    fitted = _pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(fitted.transform(held_out))
-    log.info("Refund risk model: held-out AUC %.3f, base rate %.3f", auc, base_rate)
-    return fitted, stats, auc, base_rate, held_out
-
-
-def score_approved(fitted, stats: DataFrame, base_rate: float, purchase: DataFrame,
-                   extra_info: DataFrame, product_item: DataFrame) -> DataFrame:
-    """Risk scores for purchases whose latest status is approved."""
-    outcomes = purchase_outcomes(purchase).where(F.col("final_status") == F.lit(APPROVED))
-    rows = features(outcomes, extra_info, product_item, stats).fillna({"producer_rate": base_rate})
-    scored = fitted.transform(rows)
-    return scored.select(*S.PURCHASE_KEY, "producer_id", "subsidiary",
-                         F.col("amount").alias("purchase_total_value"),
-                         F.element_at(vector_to_array(F.col("probability")), 2).alias("risk_score"))
+    seconds = F.unix_seconds("approved_at")
+    known = F.to_date("approved_at") <= F.date_sub(F.lit(end).cast("date"), outcome_days)
+    cuts = outcomes.where(known).select(seconds.alias("s")).approxQuantile("s", [0.5, 0.8], 0.001) or [0, 0]
+    timed = outcomes.withColumn("period", F.when(known & (seconds <= cuts[0]), "history")
+                                .when(known & (seconds <= cuts[1]), "train").when(known, "held_out"))
+    base_rate = timed.where(F.col("period").isin("history", "train")).agg(F.avg("label")).first()[0]
+    stats = stage(producer_statistics(timed.where(F.col("period") == "history")), "risk-producers")
+    return stage(features(timed, extra_info, product_item, stats, base_rate or 0.0), "risk-examples"), base_rate
+
+
+def train_refund_model(examples: DataFrame) -> PipelineModel | None:
+    """The model fitted to the training period; None where that does not hold both outcomes."""
+    train = examples.where(F.col("period") == "train")
+    if train.select("label").distinct().count() < 2:
+        return None
+    return _pipeline().fit(train)
+
+
+def held_out_auc(fitted: PipelineModel, examples: DataFrame) -> float:
+    """Area under the ROC curve on the newest labelled approvals; 0.5 is chance."""
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                         metricName="areaUnderROC") \
+        .evaluate(fitted.transform(examples.where(F.col("period") == "held_out")))
 
 
 def refund_risk_model(purchase: DataFrame, extra_info: DataFrame,
                       product_item: DataFrame) -> DataFrame:
-    fitted, stats, _, base_rate, _ = train_refund_model(purchase, extra_info, product_item)
-    return score_approved(fitted, stats, base_rate, purchase, extra_info, product_item)
+    """Risk scores for purchases whose latest status is approved."""
+    examples, base_rate = approval_examples(purchase, extra_info, product_item)
+    approved = examples.where(F.col("final_status") == F.lit(APPROVED))
+    fitted = train_refund_model(examples)
+    if fitted is None:
+        scored, score = approved, F.lit(base_rate).cast("double")
+    else:
+        log.info("Refund risk model: held-out AUC %.3f, base rate %.3f", held_out_auc(fitted, examples), base_rate)
+        scored, score = fitted.transform(approved), F.element_at(vector_to_array(F.col("probability")), 2)
+    return scored.select(*S.PURCHASE_KEY, "producer_id", "subsidiary",
+                         F.col("amount").alias("purchase_total_value"), score.alias("risk_score"))
 
 
 def refund_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
