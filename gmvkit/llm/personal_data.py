@@ -1,10 +1,12 @@
-"""Finding and masking personal data by pattern rules and weakly supervised labelers.
+"""Finding and masking personal data and secrets by pattern rules and weakly supervised labelers.
 
 Emails, IP addresses, card numbers and phone numbers with a country code follow
-strict patterns.  Looser runs of digits are candidates: regular-expression,
-word-list and context labelers vote on each, expectation-maximisation over the
-counts of equal votes estimates how reliable each labeler is, and the resulting
-soft labels train a naive Bayes classifier of spans, which decides.
+strict patterns.  Looser runs of digits are candidates for further numbers, and
+long strings of letters and digits for secrets such as access tokens:
+regular-expression, word-list and context labelers vote on each,
+expectation-maximisation over the counts of equal votes estimates how reliable
+each labeler is, and the resulting soft labels train a naive Bayes classifier of
+spans, which decides.  Numbers and secrets have a classifier each.
 
 Null texts are empty.  Positions are in code points, ends are exclusive.
 Spans of one kind never overlap; a loose span never overlaps a strict one.
@@ -37,9 +39,21 @@ CUES = ("phone tel telephone call fax mobile cell whatsapp contact card visa mas
 #: Words that announce another kind of number.
 OTHER_CUES = "version isbn issn page order invoice item article section id ref no token key hash build"
 
+#: Long unbroken strings with a digit; tried only where a string starts, so runs stay linear.
+SECRET = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+={0,2}"
+SECRET_HINT = "[A-Za-z0-9_+/-]{20}"
+#: Names of secrets in configuration and code, and names of values that are long but public.
+SECRET_NAMES = ("token secret password passwd pwd passphrase credential credentials bearer auth authorization "
+                "key apikey api_key access_key secret_key private_key client_secret access_token auth_token")
+PUBLIC_NAMES = "sha sha1 sha256 sha512 md5 commit digest checksum etag revision uuid guid hash build integrity file path"
+#: How widely used services start their access keys; such strings are secrets whatever stands around them.
+SECRET_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- xoxa- sk_live_ rk_live_ eyJ"
+
 KINDS = [*PATTERNS]
 LABELERS = ["shape", "length", "checksum", "word_list", "context"]
 FEATURES = ["digits", "groups", "before", "after", "cue"]
+SECRET_LABELERS = ["name", "position", "readable"]
+SECRET_FEATURES = ["named", "place", "words"]
 MIN_PROBABILITY = 0.8
 ROUNDS = 50
 
@@ -127,19 +141,40 @@ def _judged(span: Column) -> Column:
                     *(v.alias(k) for k, v in (votes | features).items()))
 
 
-def _loose_spans(parts: Column) -> Column:
-    return F.transform(_spans(parts), _judged)
+def _judged_secret(span: Column) -> Column:
+    """A long string with the votes of its labelers (1 secret, -1 not, 0 none) and its features."""
+    found, before = span["found"], span["before"]
+
+    def named(words: str) -> Column:
+        return before.rlike(rf"(?i)(?:^|[^A-Za-z0-9])(?:{'|'.join(words.split())})[^A-Za-z0-9]{{1,6}}$")
+
+    public, secret = named(PUBLIC_NAMES), named(SECRET_NAMES)
+    in_path = before.rlike(r"[/\\#@?&]$") | found.rlike("/.*/")
+    assigned = before.rlike("[:=]>?\\s*[\"'`]?$")
+    readable = found.rlike("[a-z]{7}|^[0-9-]*[A-Za-z]+[0-9]{0,4}$")
+    votes = {"name": F.when(public, -1).when(secret, 1).otherwise(0),
+             "position": F.when(in_path, -1).when(assigned & ~public, 1).otherwise(0),
+             "readable": F.when(readable, -1).otherwise(0)}
+    features = {"named": F.when(public, "public").when(secret, "secret").otherwise("none"),
+                "place": F.when(in_path, "path").when(assigned, "value").otherwise("text"),
+                "words": readable.cast("string")}
+    known = found.rlike(f"^(?:{'|'.join(SECRET_PREFIXES.split())})")
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), known.alias("known"),
+                    *(v.alias(k) for k, v in (votes | features).items()))
 
 
 def find_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The key column, one array of strict spans per kind, and the loose candidates beside them."""
+    """The key column, one array of strict spans per kind, and the candidates beside them: ``loose`` and ``secret``."""
     text = docs.select(key, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    strict = text.select(key, _loose_spans(_matches(F.col("text"), LOOSE, "[0-9]")).alias("loose"), *(
+    loose = F.transform(_spans(_matches(F.col("text"), LOOSE, "[0-9]")), _judged)
+    secret = F.transform(F.filter(_spans(_matches(F.col("text"), SECRET, SECRET_HINT)),
+                                  lambda s: s["found"].rlike("[A-Za-z]")), _judged_secret)
+    strict = text.select(key, loose.alias("loose"), secret.alias("secret"), *(
         F.transform(F.filter(_spans(_matches(F.col("text"), pattern, HINTS[kind])), _checker(kind)),
                     lambda s: F.struct(s["start"], s["end"])).alias(kind) for kind, pattern in PATTERNS.items()))
     taken = F.concat(*KINDS)
-    return strict.withColumn("loose", F.filter("loose", lambda c: ~F.exists(
-        taken, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))))
+    return strict.withColumns({name: F.filter(name, lambda c: ~F.exists(
+        taken, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))) for name in ("loose", "secret")})
 
 
 def _checker(kind: str):
@@ -173,33 +208,33 @@ def labeler_weights(votes: list[tuple[tuple[int, ...], int]]) -> tuple[float, li
 Classifier = tuple[float, dict[str, dict[str, float]]]
 
 
-def train_classifier(candidates: DataFrame) -> Classifier | None:
+def train_classifier(candidates: DataFrame, labelers: list[str], features: list[str]) -> Classifier | None:
     """Naive Bayes log-odds per feature value, learned from the labelers' soft labels.
 
-    ``candidates`` holds one loose span ``c`` per row.  What comes back to the
+    ``candidates`` holds one judged span ``c`` per row.  What comes back to the
     driver is counts of equal votes and of equal feature values.
     """
-    votes = [(tuple(r[:-1]), r[-1]) for r in candidates.groupBy(*(f"c.{x}" for x in LABELERS)).count().collect()]
+    votes = [(tuple(r[:-1]), r[-1]) for r in candidates.groupBy(*(f"c.{x}" for x in labelers)).count().collect()]
     if not votes:
         return None
     prior, weights = labeler_weights(votes)
     score = F.lit(prior)
-    for labeler, by_vote in zip(LABELERS, weights):
+    for labeler, by_vote in zip(labelers, weights):
         vote = F.col(f"c.{labeler}")
         score = score + F.when(vote == 1, by_vote[1]).when(vote == -1, by_vote[-1]).otherwise(by_vote[0])
     belief = 1 / (1 + F.exp(-score))
-    values = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f"c.{f}").alias("value")) for f in FEATURES)))
+    values = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f"c.{f}").alias("value")) for f in features)))
     rows = candidates.select(belief.alias("p"), values.alias("v")).groupBy("v.feature", "v.value") \
         .agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")).collect()
-    yes, no = (sum(r[k] for r in rows if r["feature"] == FEATURES[0]) for k in ("yes", "no"))
-    table: dict[str, dict[str, float]] = {f: {} for f in FEATURES}
+    yes, no = (sum(r[k] for r in rows if r["feature"] == features[0]) for k in ("yes", "no"))
+    table: dict[str, dict[str, float]] = {f: {} for f in features}
     for r in rows:
         table[r["feature"]][r["value"]] = math.log((r["yes"] + 1) / (yes + 2)) - math.log((r["no"] + 1) / (no + 2))
     return math.log((yes + 1) / (no + 1)), table
 
 
 def is_personal(span: Column, classifier: Classifier | None) -> Column:
-    """Whether the classifier takes a judged loose span for personal data."""
+    """Whether the classifier takes a judged span for personal data or a secret."""
     if classifier is None:
         return F.lit(False)
     score = F.lit(classifier[0])
@@ -211,17 +246,25 @@ def is_personal(span: Column, classifier: Classifier | None) -> Column:
     return score > math.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY))
 
 
+def learn_classifiers(found: DataFrame) -> tuple[Classifier | None, Classifier | None]:
+    """The classifiers of loose numbers and of secrets, from the stored result of ``find_spans``."""
+    return (train_classifier(found.select(F.explode("loose").alias("c")), LABELERS, FEATURES),
+            train_classifier(found.select(F.explode("secret").alias("c")).where("not c.known"), SECRET_LABELERS, SECRET_FEATURES))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id and arrays of (start, end): strict spans per kind, and added ``loose_card``, ``loose_phone``."""
+    """doc_id and arrays of (start, end): strict spans per kind, and added ``loose_card``, ``loose_phone``, ``secret``."""
     found = staged(find_spans(docs), "personal-data")
-    classifier = train_classifier(found.select(F.explode("loose").alias("c")))
+    classifier, of_secrets = learn_classifiers(found)
     added = F.filter("loose", lambda c: is_personal(c, classifier))
 
     def ends(long: bool) -> Column:
         return F.transform(F.filter(added, lambda c: (F.length(_digits(c["found"])) >= 16) == F.lit(long)),
                            lambda c: F.struct(c["start"], c["end"]))
 
-    return found.select("doc_id", *KINDS, ends(True).alias("loose_card"), ends(False).alias("loose_phone"))
+    return found.select("doc_id", *KINDS, ends(True).alias("loose_card"), ends(False).alias("loose_phone"),
+                        F.transform(F.filter("secret", lambda c: c["known"] | is_personal(c, of_secrets)),
+                                    lambda c: F.struct(c["start"], c["end"])).alias("secret"))
 
 
 def _replaced(text: Column, spans: Column) -> Column:
@@ -254,7 +297,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Patterns then run again on what is left, as a number beside another one may
     only be recognized when that is gone.
     """
-    classifier = train_classifier(staged(find_spans(docs), "personal-data").select(F.explode("loose").alias("c")))
+    classifier, of_secrets = learn_classifiers(staged(find_spans(docs), "personal-data"))
 
     def kinds(spans: Column, kind) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"], s["end"], kind(s).alias("kind")))
@@ -278,7 +321,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     found = find_spans(docs.select(F.struct("*").alias("row"), "text"), "row")
     spans = F.concat(*(kinds(F.col(k), lambda s, k=k: F.lit(f"<{k}>")) for k in KINDS),
-                     kinds(F.filter("loose", lambda c: is_personal(c, classifier)), loose_kind))
+                     kinds(F.filter("loose", lambda c: is_personal(c, classifier)), loose_kind),
+                     kinds(F.filter("secret", lambda c: c["known"] | is_personal(c, of_secrets)), lambda s: F.lit("<secret>")))
     text = _let(spans, lambda s: _replaced(F.col("row.text").cast("string"), s))
     out = found.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
     for kind, pattern in PATTERNS.items():
@@ -296,6 +340,8 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = F.array_join(F.concat(*(listed(k, k) for k in KINDS)), ",")
     every = F.array_join(F.concat(listed("email", "email"), listed("ip", "ip"), listed("card", "card", "loose_card"),
-                                  listed("phone", "phone", "loose_phone")), ",")
+                                  listed("phone", "phone", "loose_phone"), listed("secret", "secret")), ",")
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in KINDS),
-                        F.sha2(base.cast("binary"), 256).alias("base_sha256"), every.alias("spans"))
+                        F.sha2(base.cast("binary"), 256).alias("base_sha256"), every.alias("spans"),
+                        F.size("secret").cast("long").alias("n_secret"),
+                        F.size(F.concat(*KINDS, "loose_card", "loose_phone", "secret")).cast("long").alias("n_spans"))
