@@ -176,9 +176,10 @@ def purchase_status_transitions(purchase: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("purchases")))
 
 
-# A spelling group with fewer than one in this many eligible purchases is not
-# a known subsidiary (junk or a one-off value).
-RARE_ONE_IN = 1000
+# A spelling group with fewer eligible purchases than this is not a known subsidiary
+# (junk or a one-off value).  A count, not a share: growth of other subsidiaries must
+# not make a small one unknown.
+KNOWN_FROM = 5
 
 
 def subsidiary_variants(purchase: DataFrame, extra_info: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ def subsidiary_variants(purchase: DataFrame, extra_info: DataFrame) -> DataFrame
     Spellings are grouped by their trimmed, lower-cased form.  A group's
     canonical spelling is its most frequent one among GMV-eligible
     purchases (ties to the smaller string); every other spelling is a
-    ``variant`` of it.  A group holding fewer than one in ``RARE_ONE_IN``
+    ``variant`` of it.  A group holding fewer than ``KNOWN_FROM``
     of those purchases is ``rare`` (no known subsidiary), whatever its
     spelling.  Amounts are first summed per (month, spelling) with a
     map-side combine; the classification works on one row per distinct
@@ -200,12 +201,11 @@ def subsidiary_variants(purchase: DataFrame, extra_info: DataFrame) -> DataFrame
                     F.sum("purchase_total_value").cast(REVENUE).alias("gmv")))
     spellings = (monthly.groupBy("subsidiary").agg(F.sum("purchases").alias("n"))
                  .withColumn("form", F.lower(F.trim(F.col("subsidiary")))))
-    total = spellings.agg(F.sum("n")).first()[0] or 0
     forms = (spellings.groupBy("form")
              .agg(F.sum("n").alias("form_n"),
                   F.min_by("subsidiary", F.struct(-F.col("n"), F.col("subsidiary")))
                   .alias("_canonical")))
-    rare = F.col("form_n") * F.lit(RARE_ONE_IN) < F.lit(total)
+    rare = F.col("form_n") < KNOWN_FROM
     classified = (spellings.join(forms, "form")
                   .select("subsidiary",
                           F.when(~rare, F.col("_canonical")).alias("canonical"),
@@ -352,8 +352,8 @@ f AS (SELECT form, SUM(n) AS form_n, first(subsidiary ORDER BY n DESC, subsidiar
       FROM sp GROUP BY form),
 c AS (
   SELECT sp.subsidiary,
-         CASE WHEN f.form_n * 1000 >= (SELECT SUM(n) FROM sp) THEN f.canon END AS canonical,
-         CASE WHEN f.form_n * 1000 < (SELECT SUM(n) FROM sp) THEN 'rare'
+         CASE WHEN f.form_n >= {KNOWN_FROM} THEN f.canon END AS canonical,
+         CASE WHEN f.form_n < {KNOWN_FROM} THEN 'rare'
               WHEN sp.subsidiary <> f.canon THEN 'variant' END AS kind
   FROM sp JOIN f USING (form))
 SELECT m.month, m.subsidiary, c.canonical, c.kind, m.purchases, m.gmv

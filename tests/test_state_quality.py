@@ -72,10 +72,10 @@ def test_subsidiary_variants_worked_case(spark):
     from gmvkit.sources import schemas as S
 
     day, ts = dt.date(2023, 1, 5), dt.datetime(2023, 1, 5, 12, 0, 0)
-    # made-up spellings: 1000 nacional, 60 internacional, 30 NACIONAL,
-    # 9 " internacional" and one junk value, each on one approved purchase
-    spellings = (["nacional"] * 1000 + ["internacional"] * 60 + ["NACIONAL"] * 30
-                 + [" internacional"] * 9 + ["xx junk"])
+    # made-up spellings: 8000 nacional, 60 internacional, 30 NACIONAL, 9 " internacional",
+    # a small subsidiary beside them (5 europa, 1 Europa) and one junk value, each on one approved purchase
+    spellings = (["nacional"] * 8000 + ["internacional"] * 60 + ["NACIONAL"] * 30
+                 + [" internacional"] * 9 + ["europa"] * 5 + ["Europa", "xx junk"])
     ten = decimal.Decimal("10.00")
     purchase = spark.createDataFrame(
         [(i, 0, 1, 1, 0, "APROVADA", day, ten, ts, day) for i in range(len(spellings))],
@@ -86,4 +86,5 @@ def test_subsidiary_variants_worked_case(spark):
            for r in Q.subsidiary_variants(purchase, extra).collect()}
     assert got == {"NACIONAL": ("nacional", "variant", 30, decimal.Decimal("300.00")),
                    " internacional": ("internacional", "variant", 9, decimal.Decimal("90.00")),
+                   "Europa": ("europa", "variant", 1, decimal.Decimal("10.00")),
                    "xx junk": (None, "rare", 1, decimal.Decimal("10.00"))}
