@@ -117,22 +117,27 @@ def item_purchase_reconciliation(purchase: DataFrame, product_item: DataFrame) -
 
 
 def purchases_missing_item(purchase: DataFrame, product_item: DataFrame) -> DataFrame:
-    """Approved purchases whose item link is empty or resolves to no item."""
+    """Approved purchases whose item link is empty or resolves to no item.
+
+    Purchases that no item matches are stored first.  Only the item ids that
+    they name are then looked up again, instead of gathering every id there is.
+    """
     latest = latest_purchases(purchase.select(*S.PURCHASE_KEY, *S.ITEM_KEY, "purchase_status",
                                               S.VERSION_ORDER)).where(is_approved())
     item_keys = product_item.select(*S.ITEM_KEY).distinct()
-    item_ids = product_item.select("prod_item_id").distinct().withColumn("_id_exists", F.lit(True))
     no_link = F.col("prod_item_id").isNull() | F.col("prod_item_partition").isNull()
     # Purchases without a link can match nothing; they bypass the joins, so
     # the null key (possibly a large share of rows) is not one hot partition.
-    unlinked = latest.where(no_link).select(*S.PURCHASE_KEY, *S.ITEM_KEY,
-                                            F.lit("no_link").alias("reason"))
-    unmatched = latest.where(~no_link).join(item_keys, S.ITEM_KEY, "left_anti")
-    missing = (unmatched.join(item_ids, "prod_item_id", "left")
-               .select(*S.PURCHASE_KEY, *S.ITEM_KEY,
-                       F.when(F.col("_id_exists"), "other_partition")
-                        .otherwise("no_item").alias("reason")))
-    return unlinked.unionByName(missing)
+    missing = stage(latest.where(no_link).unionByName(latest.where(~no_link).join(item_keys, S.ITEM_KEY, "left_anti"))
+                    .select(*S.PURCHASE_KEY, *S.ITEM_KEY), "missing-items")
+    unlinked = missing.where(no_link).withColumn("reason", F.lit("no_link"))
+    unmatched = missing.where(~no_link)
+    item_ids = (product_item.select("prod_item_id").join(unmatched, "prod_item_id", "left_semi")
+                .distinct().withColumn("_id_exists", F.lit(True)))
+    return unlinked.unionByName(
+        unmatched.join(item_ids, "prod_item_id", "left")
+        .select(*S.PURCHASE_KEY, *S.ITEM_KEY,
+                F.when(F.col("_id_exists"), "other_partition").otherwise("no_item").alias("reason")))
 
 
 def purchases_without_subsidiary(purchase: DataFrame, extra_info: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from gmvkit.plans import quality as Q
 from gmvkit.plans import state as ST
+from tests.fixtures import ranking_logs
 from tests.oracle import assert_same
 
 CASES = [
@@ -88,3 +90,12 @@ def test_subsidiary_variants_worked_case(spark):
                    " internacional": ("internacional", "variant", 9, decimal.Decimal("90.00")),
                    "Europa": ("europa", "variant", 1, decimal.Decimal("10.00")),
                    "xx junk": (None, "rare", 1, decimal.Decimal("10.00"))}
+
+
+def test_only_ids_of_unmatched_links_are_looked_up(spark):
+    purchase, item = ranking_logs(spark)
+    items = item.where("prod_item_id <> 12").withColumn(
+        "prod_item_partition", F.expr("IF(prod_item_id = 11, 5, IF(prod_item_id = 17, 1, prod_item_partition))"))
+    missing = Q.purchases_missing_item(purchase, items)
+    assert {r["purchase_id"]: r["reason"] for r in missing.collect()} == {11: "other_partition", 12: "no_item"}
+    assert "LeftSemi" in missing._jdf.queryExecution().optimizedPlan().toString()
