@@ -4,14 +4,19 @@ Each log's versions become periods, from one version to the next.  A purchase's
 periods are cut where its subsidiary or its linked item changes, and neighbours
 with equal values are merged again.  Event times decide, not arrival days.
 
-Skew: periods are stored before they are joined, so adaptive execution can split
-an item that a large share of purchases links; purchases without a link go
-around that join.  The last window holds one purchase's timeline at a time.
+Each log is dealt by its key once, and the subsidiary join uses the same
+dealing.  Skew: item periods are stored before they are joined, so adaptive
+execution can split an item that a large share of purchases links; purchases
+without a link are spread over all tasks of that join.  The last window holds
+one purchase's timeline at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gmvkit.plans.staging import stage
@@ -25,35 +30,48 @@ STATE = ["producer_id", "purchase_status", "release_date", "purchase_total_value
 def version_periods(log: DataFrame, keys: list[str], values: list[str], name: str) -> DataFrame:
     """Keys, values and the period ``<name>_from`` to ``<name>_to`` (null: still open) of every version."""
     start = F.col(f"{name}_from")
+    # Dealt by key first: removing repeats and the window then need no shuffle of their own.
     versions = log.where(F.col(S.VERSION_ORDER).isNotNull()) \
-        .select(*keys, *values, F.col(S.VERSION_ORDER).alias(f"{name}_from")).dropDuplicates([*keys, f"{name}_from"])
+        .select(*keys, *values, F.col(S.VERSION_ORDER).alias(f"{name}_from")).repartition(*keys) \
+        .dropDuplicates([*keys, f"{name}_from"])
     return versions.withColumn(f"{name}_to", F.lead(start).over(Window.partitionBy(*keys).orderBy(start)))
 
 
-def _cut(periods: DataFrame, other: DataFrame, keys: list[str], values: list[str], name: str) -> DataFrame:
+def _from_the_beginning(periods: DataFrame, keys: list[str], values: list[str], name: str) -> DataFrame:
+    """``periods`` and, before the first one of each key, a period without values."""
+    start, end = f"{name}_from", f"{name}_to"
+    period = F.struct(*values, start, end)
+    empty = F.struct(*(F.lit(None).cast(periods.schema[v].dataType).alias(v) for v in values),
+                     F.lit("0001-01-01").cast("timestamp").alias(start), F.col(start).alias(end))
+    first = F.lag(start).over(Window.partitionBy(*keys).orderBy(start)).isNull()
+    return periods.withColumn("_first", first) \
+        .select(*keys, F.inline(F.when(F.col("_first"), F.array(empty, period)).otherwise(F.array(period))))
+
+
+def _cut(periods: DataFrame, other: DataFrame, same: Column, values: list[str], name: str) -> DataFrame:
     """Cut each period where ``other`` changes, and add its values (null before its first version)."""
     start, end = F.col(f"{name}_from"), F.col(f"{name}_to")
     overlap = (start < F.coalesce("valid_to", start + F.expr("INTERVAL 1 SECOND"))) \
         & (end.isNull() | (end > F.col("valid_from")))
-    first = other.groupBy(*keys).agg(F.min(start).alias("first"))
-    empty = first.select(*keys, *(F.lit(None).cast(other.schema[v].dataType).alias(v) for v in values),
-                         F.lit("0001-01-01").cast("timestamp").alias(f"{name}_from"), F.col("first").alias(f"{name}_to"))
-    whole = stage(other.unionByName(empty), f"{name}-periods")
-    same = [periods[k] == whole[k] for k in keys]
-    return periods.join(whole, [*same, overlap], "left").select(
-        *(periods[c] for c in periods.columns if c not in ("valid_from", "valid_to")), *(whole[v] for v in values),
+    return periods.join(other, same & overlap, "left").select(
+        *(periods[c] for c in periods.columns if c not in ("valid_from", "valid_to")), *(other[v] for v in values),
         F.greatest("valid_from", start).alias("valid_from"), F.least("valid_to", end).alias("valid_to"))
 
 
 def purchase_timeline(purchase: DataFrame, extra_info: DataFrame, product_item: DataFrame) -> DataFrame:
     """Status, amount, subsidiary and product of every purchase over time, one row per unchanged period."""
     periods = version_periods(purchase, S.PURCHASE_KEY, [*S.ITEM_KEY, *STATE[:4]], "valid")
-    placed = stage(_cut(periods, version_periods(extra_info, S.PURCHASE_KEY, ["subsidiary"], "subsidiary"),
-                        S.PURCHASE_KEY, ["subsidiary"], "subsidiary"), "placed-periods")
+    places = _from_the_beginning(version_periods(extra_info, S.PURCHASE_KEY, ["subsidiary"], "subsidiary"),
+                                 S.PURCHASE_KEY, ["subsidiary"], "subsidiary")
+    placed = _cut(periods, places, _same(periods, S.PURCHASE_KEY, places, S.PURCHASE_KEY), ["subsidiary"], "subsidiary")
+    # A link with a null part names no item: its null partition matches none, and any number in place of the id spreads such rows.
     linked = F.col("prod_item_id").isNotNull() & F.col("prod_item_partition").isNotNull()
-    items = version_periods(product_item, S.ITEM_KEY, ["product_id", "purchase_value"], "item")
-    cut = _cut(placed.where(linked), items, S.ITEM_KEY, ["product_id", "purchase_value"], "item") \
-        .unionByName(placed.where(~linked), allowMissingColumns=True)
+    linking = placed.select(*S.PURCHASE_KEY, *STATE[:5], "valid_from", "valid_to",
+                            F.when(linked, F.col("prod_item_id")).otherwise(F.xxhash64(*S.PURCHASE_KEY)).alias("link_id"),
+                            F.when(linked, F.col("prod_item_partition")).alias("link_partition"))
+    items = stage(_from_the_beginning(version_periods(product_item, S.ITEM_KEY, STATE[5:], "item"), S.ITEM_KEY, STATE[5:], "item"),
+                  "item-periods")
+    cut = _cut(linking, items, _same(linking, ["link_id", "link_partition"], items, S.ITEM_KEY), STATE[5:], "item")
     in_time = Window.partitionBy(*S.PURCHASE_KEY).orderBy("valid_from")
     state = F.struct(*STATE)
     changed = cut.withColumn("before", F.lag(state).over(in_time)) \
@@ -62,6 +80,10 @@ def purchase_timeline(purchase: DataFrame, extra_info: DataFrame, product_item:
         .select(*S.PURCHASE_KEY, "valid_from", "valid_to", *STATE)
 
 
+def _same(left: DataFrame, left_keys: list[str], right: DataFrame, right_keys: list[str]) -> Column:
+    return reduce(and_, (left[a] == right[b] for a, b in zip(left_keys, right_keys)))
+
+
 def purchase_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_timeline(read_purchase(spark, data_dir), read_extra_info(spark, data_dir),
                              read_product_item(spark, data_dir))

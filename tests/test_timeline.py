@@ -1,6 +1,8 @@
 import os
 
 from gmvkit.plans import timeline as TL
+from gmvkit.sources import schemas as S
+from tests.fixtures import late_logs
 from tests.oracle import assert_same
 
 
@@ -11,3 +13,11 @@ def test_matches_sql(spark, sf_medium):
 def test_matches_sql_on_odd_rows(spark, data_root):
     odd = os.path.join(data_root, "odd")
     assert_same(TL.purchase_timeline_job(spark, odd), odd, TL.PURCHASE_TIMELINE_SQL)
+
+
+def test_versions_are_dealt_once(spark):
+    purchase, _ = late_logs(spark)
+    periods = TL.version_periods(purchase.unionByName(purchase), S.PURCHASE_KEY, ["purchase_status"], "valid")
+    assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r["purchase_status"] for r in periods.where("purchase_id < 3").collect()) == [
+        "APROVADA", "APROVADA", "INICIADA", "REEMBOLSADA"]
