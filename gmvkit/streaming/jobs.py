@@ -9,6 +9,7 @@ The same runners serve to backfill a streaming deployment from history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from gmvkit.session import new_work_dir, ship_package
 from gmvkit.sources import schemas as S
@@ -22,48 +23,40 @@ from gmvkit.streaming.purchase_state import new_state_table, start_purchase_stat
 CHUNK = "quarter"
 
 
-def _land(spark: SparkSession, log: DataFrame, work: str, name: str) -> tuple[str, int]:
-    """Land ``log`` in arrival order; returns the landing folder and the row count."""
+def _replayed(spark: SparkSession, log: DataFrame, schema: T.StructType, work: str, name: str) -> DataFrame:
+    """``log`` landed in arrival order and read as a stream, about one arrival period per micro-batch."""
     landing = f"{work}/landing-{name}"
     profile = arrival_profile(log, CHUNK)
-    land_in_order(spark, log, landing, f"{work}/staging-{name}",
-                  [start for start, _ in profile], CHUNK, rows=[n for _, n in profile])
-    return landing, sum(rows for _, rows in profile)
+    files = land_in_order(spark, log, landing, f"{work}/staging-{name}",
+                          [start for start, _ in profile], CHUNK, rows=[n for _, n in profile])
+    return log_stream(spark, landing, schema, files)
 
 
 def streaming_purchase_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-purchase-state")
-    landing, _ = _land(spark, read_purchase(spark, data_dir), work, "purchase")
+    purchase = _replayed(spark, read_purchase(spark, data_dir), S.PURCHASE_SCHEMA, work, "purchase")
     state = new_state_table(spark, f"{work}/state")
-    query = start_purchase_state(log_stream(spark, landing, S.PURCHASE_SCHEMA), state,
-                                 f"{work}/checkpoint")
-    query.awaitTermination()
+    start_purchase_state(purchase, state, f"{work}/checkpoint").awaitTermination()
     return state.read()
 
 
 def streaming_gmv_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     work = new_work_dir(spark, "stream-gmv-totals")
-    purchase_landing, purchase_rows = _land(spark, read_purchase(spark, data_dir), work,
-                                            "purchase")
-    extra_landing, _ = _land(spark, read_extra_info(spark, data_dir), work, "extra")
+    purchase = _replayed(spark, read_purchase(spark, data_dir), S.PURCHASE_SCHEMA, work, "purchase")
+    extra = _replayed(spark, read_extra_info(spark, data_dir), S.EXTRA_INFO_SCHEMA, work, "extra")
     totals = TotalsTable(spark, f"{work}/totals")
-    # One state record per purchase key: at most one per purchase row.
-    query = start_gmv_totals(log_stream(spark, purchase_landing, S.PURCHASE_SCHEMA),
-                             log_stream(spark, extra_landing, S.EXTRA_INFO_SCHEMA),
-                             totals, f"{work}/checkpoint",
-                             partitions=state_partitions(spark, purchase_rows))
-    query.awaitTermination()
+    start_gmv_totals(purchase, extra, totals, f"{work}/checkpoint").awaitTermination()
     return totals.read()
 
 
 def arrival_volume_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-arrival-volume")
-    landing, _ = _land(spark, read_purchase(spark, data_dir), work, "purchase")
+    purchase = _replayed(spark, read_purchase(spark, data_dir), S.PURCHASE_SCHEMA, work, "purchase")
     table = new_result_table(spark, f"{work}/result")
     # One state record per hour of the calendar, whatever the log's size.
-    query = start_arrival_volume(log_stream(spark, landing, S.PURCHASE_SCHEMA), table,
-                                 f"{work}/checkpoint", partitions=state_partitions(spark, 0))
+    query = start_arrival_volume(purchase, table, f"{work}/checkpoint",
+                                 partitions=state_partitions(spark, 0))
     query.awaitTermination()
     return read_result(table)
 

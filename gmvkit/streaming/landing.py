@@ -22,19 +22,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-# Rows per landed file when a log is replayed (a few hundred MB of Parquet).
-ROWS_PER_LANDED_FILE = 4_000_000
+# Rows of the log that one task reads when a log is replayed, and so the most that it lands in one file.
+ROWS_PER_LANDED_FILE = 500_000
 
 
 def publish(spark: SparkSession, rows: DataFrame, landing: str, staging: str, name: str,
-            files: int = 1) -> None:
-    """Write ``rows`` as ``files`` files and move them into ``landing`` whole.
+            files: int = 1) -> int:
+    """Write ``rows`` as at most ``files`` files and move them into ``landing`` whole; returns their number.
 
-    Several files let several tasks write a large chunk; one file keeps a
-    small chunk in one micro-batch.
+    ``files`` is also the number of tasks that read what ``rows`` come from,
+    so it must follow the size of that source, not of ``rows``.
     """
-    staged = rows.coalesce(1) if files <= 1 else rows.repartition(files)
-    staged.write.mode("errorifexists").parquet(f"{staging}/{name}")
+    rows.coalesce(files).write.mode("errorifexists").parquet(f"{staging}/{name}")
     fs, jvm = _fs(spark, landing)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(landing))
     written = fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"))
@@ -43,6 +42,7 @@ def publish(spark: SparkSession, rows: DataFrame, landing: str, staging: str, na
     for i, path in enumerate(sorted(parts, key=lambda p: p.getName())):
         suffix = "" if len(parts) == 1 else f"-{i:05d}"
         fs.rename(path, jvm.org.apache.hadoop.fs.Path(f"{landing}/{name}{suffix}.parquet"))
+    return len(parts)
 
 
 def arrival_profile(log: DataFrame, unit: str = "month") -> list[tuple]:
@@ -62,15 +62,20 @@ def arrival_chunks(log: DataFrame, unit: str = "month") -> list:
 
 def land_in_order(spark: SparkSession, log: DataFrame, landing: str, staging: str,
                   periods: list, unit: str = "month", rows: list[int] | None = None,
-                  rows_per_file: int = ROWS_PER_LANDED_FILE) -> None:
-    """Land ``log`` one arrival period at a time, oldest first.
+                  rows_per_file: int = ROWS_PER_LANDED_FILE) -> int:
+    """Land ``log`` one arrival period at a time, oldest first; returns the most files of a period.
 
-    ``rows`` (the row count of each period, when known) sizes the number
-    of files of each period, so no single task writes a large period.
+    Every period is picked from the whole log, so ``rows`` (the row count of
+    each period, when known) sizes the number of tasks from their sum: none
+    reads much more than ``rows_per_file`` rows, however large the log is.
     The periods are written in order, so every file of a period is older
-    than the files of the next one and the stream reads them in order.
+    than the files of the next one and the stream reads them in order.  A
+    stream that takes the returned number of files at once needs no more
+    micro-batches than there are periods.
     """
-    period = F.trunc(S.ARRIVAL_DAY, unit)
-    for i, start in enumerate(periods):
-        files = 1 if rows is None else max(1, -(-rows[i] // rows_per_file))
-        publish(spark, log.where(period == F.lit(start)), landing, staging, f"part-{i:05d}", files)
+    files = 1 if rows is None else max(1, -(-sum(rows) // rows_per_file))
+    day, period = F.col(S.ARRIVAL_DAY), F.trunc(S.ARRIVAL_DAY, unit)
+    # The plain comparison lets the Parquet reader skip what is older than the period.
+    return max((publish(spark, log.where((day >= F.lit(start)) & (period == F.lit(start))), landing, staging,
+                        f"part-{i:05d}", files)
+                for i, start in enumerate(periods)), default=1)

@@ -139,3 +139,24 @@ def test_large_periods_land_as_several_files_and_stream_in_order(spark):
     streamed = sorted(tuple(r) for r in state.read().collect())
     expected = sorted(tuple(r) for r in latest_records(purchase, S.PURCHASE_KEY).collect())
     assert streamed == expected
+
+
+def test_no_task_reads_the_whole_log_to_land_a_small_period(spark):
+    import os
+
+    from gmvkit.session import local_path
+    from gmvkit.streaming.landing import arrival_profile, land_in_order
+    from tests.fixtures import _row
+
+    # two rows arrive in January, at both ends of a log of four parts
+    rows = [_row(k, "APROVADA", 20, "1", 20, 8) for k in range(8)]
+    later = dt.timedelta(days=31)
+    rows = [r if k in (0, 7) else (*r[:8], r[8] + later, r[9] + later) for k, r in enumerate(rows)]
+    log = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), S.PURCHASE_SCHEMA)
+    work = new_work_dir(spark, "small-period-test")
+    profile = arrival_profile(log, "month")
+    most = land_in_order(spark, log, f"{work}/p", f"{work}/s", [d for d, _ in profile], "month",
+                         rows=[n for _, n in profile], rows_per_file=2)
+    landed = sorted(os.listdir(local_path(f"{work}/p")))
+    assert len([f for f in landed if f.startswith("part-00000") and f.endswith(".parquet")]) == 2
+    assert most == 4 and spark.read.parquet(f"{work}/p").count() == 8
