@@ -27,7 +27,7 @@ NOTES = "_swaps"
 NOTE_SCHEMA = "number long, staged string, done boolean"
 
 
-def has_files(spark: SparkSession, path: str, schema: str | None = None) -> bool:
+def has_files(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> bool:
     """Whether a folder exists and, unless its schema is known, holds Parquet files."""
     try:
         (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -1,59 +1,49 @@
 """Daily GMV per subsidiary kept up to date while both change logs stream in.
 
 Both logs are read as streams and unioned into one stream of events keyed
-by purchase.  A stateful operator (``applyInPandasWithState``) keeps, per
-purchase key, its newest purchase version and newest extra-info version
-(by ``transaction_datetime``, whatever the arrival order).  When a micro-
-batch changes a purchase's GMV contribution (business date, subsidiary,
-amount), it emits an exact -old/+new delta in cents.  A refund retracts,
-a late row of any age counts, and a later extra-info row moves the amount
-between subsidiaries.  Nothing is dropped by lateness, so there is no
-watermark; the state is one small record per purchase key (use the RocksDB
-state store provider at scale).
+by purchase.  A kept table holds, per purchase key, its newest purchase
+version and newest extra-info version (by ``transaction_datetime``,
+whatever the arrival order).  Each micro-batch is compared with it: where a
+purchase's GMV contribution (business date, subsidiary, amount) changes, an
+exact -old/+new delta in cents results.  A refund retracts, a late row of
+any age counts, and a later extra-info row moves the amount between
+subsidiaries.  Nothing is dropped by lateness.
 
 Each micro-batch's deltas are summed per (date, subsidiary) and folded
 into a small totals table written as one committed version per batch id.
-A batch replayed after a restart finds its version already committed and
-skips it, and Spark restores the per-purchase state of the last committed
-batch, so nothing is lost or counted twice.
+Only then are its events added to the kept purchases.  A batch replayed after
+a restart finds its version already committed and skips it, and events added
+twice change nothing, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gmvkit.functions.predicates import APPROVED
+from gmvkit.functions.predicates import is_gmv_eligible
 from gmvkit.operators.versions import key_match
+from gmvkit.plans.staging import stage
+from gmvkit.sinks.state_table import StateTable
+from gmvkit.sinks.swaps import has_files
 from gmvkit.sources import schemas as S
-from gmvkit.streaming.partitions import starting_with_partitions
-
-EVENT_COLUMNS = [*S.PURCHASE_KEY, "kind", "ts", "purchase_status", "release_date",
-                 "purchase_total_value", "subsidiary"]
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("p_ts", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("release_days", T.IntegerType()),
+# What GMV needs of a purchase version (no date: it does not count) and of an extra-info version.
+SALE = T.StructType([
+    T.StructField("at", T.TimestampType()),
+    T.StructField("gmv_date", T.DateType()),
     T.StructField("cents", T.LongType()),
-    T.StructField("x_ts", T.LongType()),
-    T.StructField("subsidiary", T.StringType()),
 ])
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("gmv_date", T.DateType()),
+PLACE = T.StructType([
+    T.StructField("at", T.TimestampType()),
     T.StructField("subsidiary", T.StringType()),
-    T.StructField("cents", T.LongType()),
-    T.StructField("purchases", T.LongType()),
-    T.StructField("priced", T.LongType()),
+])
+EVENT_SCHEMA = T.StructType([
+    *(S.PURCHASE_SCHEMA[k] for k in S.PURCHASE_KEY),
+    T.StructField("sale", SALE),
+    T.StructField("place", PLACE),
 ])
 
 TOTALS_SCHEMA = T.StructType([
@@ -64,99 +54,55 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("priced", T.LongType()),
 ])
 
-_EPOCH = dt.date(1970, 1, 1)
-_NONE_TS = -(2 ** 63)
-
 
 def purchase_events(purchase: DataFrame) -> DataFrame:
-    return purchase.select(*S.PURCHASE_KEY, F.lit("p").alias("kind"),
-                           F.col(S.VERSION_ORDER).alias("ts"), "purchase_status", "release_date",
-                           "purchase_total_value", F.lit(None).cast("string").alias("subsidiary"))
+    cents = (F.col("purchase_total_value") * 100).cast("long")
+    sale = F.struct(F.col(S.VERSION_ORDER).alias("at"), F.when(is_gmv_eligible(), F.col("release_date")).alias("gmv_date"),
+                    cents.alias("cents"))
+    return purchase.where(F.col(S.VERSION_ORDER).isNotNull()) \
+        .select(*S.PURCHASE_KEY, sale.alias("sale"), F.lit(None).cast(PLACE).alias("place"))
 
 
 def extra_info_events(extra_info: DataFrame) -> DataFrame:
-    return extra_info.select(*S.PURCHASE_KEY, F.lit("x").alias("kind"),
-                             F.col(S.VERSION_ORDER).alias("ts"),
-                             F.lit(None).cast("string").alias("purchase_status"),
-                             F.lit(None).cast("date").alias("release_date"),
-                             F.lit(None).cast(S.MONEY).alias("purchase_total_value"), "subsidiary")
-
-
-def _contribution(state: dict):
-    """(date days, subsidiary, cents or None) when the purchase counts, else None."""
-    if state["status"] != APPROVED or state["release_days"] is None:
-        return None
-    return (state["release_days"], state["subsidiary"], state["cents"])
-
-
-def _cents(value) -> int | None:
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return int(decimal.Decimal(value).scaleb(2).to_integral_value())
-
-
-def _days(value) -> int | None:
-    if value is None or value is pd.NaT or (isinstance(value, float) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        value = value.date()
-    return (value - _EPOCH).days
-
-
-def _text(value) -> str | None:
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return value
-
-
-def update_purchase(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one purchase's state and emit its contribution delta, if any."""
-    if state.exists:
-        p_ts, status, release_days, cents, x_ts, subsidiary = state.get
-    else:
-        p_ts, status, release_days, cents, x_ts, subsidiary = _NONE_TS, None, None, None, _NONE_TS, None
-    current = {"status": status, "release_days": release_days, "cents": cents,
-               "subsidiary": subsidiary}
-    before = _contribution(current)
-    for pdf in batches:
-        stamps = pdf["ts"].astype("int64")
-        for kind in ("p", "x"):
-            rows = pdf[pdf["kind"] == kind]
-            if rows.empty:
-                continue
-            newest = stamps[rows.index].idxmax()
-            ts = int(stamps[newest])
-            row = pdf.loc[newest]
-            if kind == "p" and ts > p_ts:
-                p_ts = ts
-                current.update(status=_text(row["purchase_status"]),
-                               release_days=_days(row["release_date"]),
-                               cents=_cents(row["purchase_total_value"]))
-            elif kind == "x" and ts > x_ts:
-                x_ts = ts
-                current["subsidiary"] = _text(row["subsidiary"])
-    after = _contribution(current)
-    state.update((p_ts, current["status"], current["release_days"], current["cents"], x_ts,
-                  current["subsidiary"]))
-    if before == after:
-        return
-    out = []
-    for contribution, sign in ((before, -1), (after, 1)):
-        if contribution is None:
-            continue
-        days, sub, amount = contribution
-        out.append({"gmv_date": _EPOCH + dt.timedelta(days=days), "subsidiary": sub,
-                    "cents": sign * (amount or 0), "purchases": sign,
-                    "priced": sign * (0 if amount is None else 1)})
-    yield pd.DataFrame(out, columns=DELTA_SCHEMA.fieldNames())
-
-
-def contribution_deltas(events: DataFrame) -> DataFrame:
-    """Per-purchase keyed state over the event stream, emitting GMV deltas."""
-    return (events.groupBy(*S.PURCHASE_KEY)
-            .applyInPandasWithState(update_purchase, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    place = F.struct(F.col(S.VERSION_ORDER).alias("at"), "subsidiary")
+    return extra_info.where(F.col(S.VERSION_ORDER).isNotNull()) \
+        .select(*S.PURCHASE_KEY, F.lit(None).cast(SALE).alias("sale"), place.alias("place"))
+
+
+class KeptPurchases(StateTable):
+    """Newest purchase version and newest extra-info version of every purchase key."""
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 16):
+        super().__init__(spark, location, EVENT_SCHEMA, buckets=buckets)
+        if not has_files(spark, self.location, self.schema):
+            self.build(spark.createDataFrame([], EVENT_SCHEMA))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in EVENT_SCHEMA.fieldNames()]
+        return rows.groupBy(*S.PURCHASE_KEY, *others).agg(F.max("sale").alias("sale"), F.max("place").alias("place"))
+
+
+def contribution_deltas(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What ``arrivals`` change in the GMV of purchases whose earlier events are ``known``."""
+    def contribution(sale: str, place: str) -> Column:
+        date = F.col(f"{sale}.gmv_date")
+        return F.when(date.isNotNull(), F.struct(date.alias("gmv_date"), F.col(f"{place}.subsidiary").alias("subsidiary"),
+                                                 F.col(f"{sale}.cents").alias("cents")))
+
+    def signed(sign: int, of: str) -> Column:
+        return F.struct(F.lit(sign).cast("long").alias("sign"), F.col(of).alias("of"))
+
+    earlier = F.col("earlier")
+    events = known.withColumn("earlier", F.lit(True)).unionByName(arrivals.withColumn("earlier", F.lit(False)))
+    # Dealt by purchase first: nearly all rows have different keys, so combining before the shuffle would only widen them.
+    purchases = events.repartition(*S.PURCHASE_KEY).groupBy(*S.PURCHASE_KEY).agg(
+        F.max(F.when(earlier, F.col("sale"))).alias("old_sale"), F.max(F.when(earlier, F.col("place"))).alias("old_place"),
+        F.max("sale").alias("sale"), F.max("place").alias("place"))
+    changed = purchases.select(contribution("old_sale", "old_place").alias("before"), contribution("sale", "place").alias("after")) \
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+    return changed.select(F.inline(F.array(signed(-1, "before"), signed(1, "after")))).where(F.col("of").isNotNull()) \
+        .select("of.gmv_date", "of.subsidiary", (F.col("sign") * F.coalesce("of.cents", F.lit(0))).alias("cents"),
+                F.col("sign").alias("purchases"), F.when(F.col("of.cents").isNull(), 0).otherwise(F.col("sign")).alias("priced"))
 
 
 class TotalsTable:
@@ -205,8 +151,8 @@ class TotalsTable:
         committed = self._committed_versions()
         if batch_id in committed:
             return
-        # Kept for the emptiness test and the write, so the micro-batch's
-        # stateful plan runs once; the sums have one row per (date, subsidiary).
+        # Kept for the emptiness test and the write, so the comparison with
+        # all purchases runs once; the sums have one row per (date, subsidiary).
         summed = (deltas.groupBy("gmv_date", "subsidiary")
                   .agg(F.sum("cents").alias("cents"), F.sum("purchases").alias("purchases"),
                        F.sum("priced").alias("priced"))
@@ -234,25 +180,24 @@ class TotalsTable:
 
 def start_gmv_totals(purchase_stream: DataFrame, extra_info_stream: DataFrame,
                      totals: TotalsTable, checkpoint: str,
-                     available_now: bool = True,
-                     partitions: int | None = None) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Start the continuous GMV totals query over the two log streams.
 
-    ``partitions`` sets the number of state partitions on a first start
-    (see ``gmvkit.streaming.partitions``); size it from the number of
-    purchase keys.
+    The kept purchases lie in the checkpoint folder, as they belong to the
+    progress noted there.
     """
     events = purchase_events(purchase_stream).unionByName(extra_info_events(extra_info_stream))
+    purchases = KeptPurchases(totals.spark, f"{checkpoint}/purchases")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        totals.apply(batch, batch_id)
+        arrivals = stage(purchases.newest(batch), "gmv-arrivals")
+        totals.apply(contribution_deltas(purchases.versions(), arrivals), batch_id)
+        purchases.add(arrivals)
 
-    writer = (contribution_deltas(events).writeStream.foreachBatch(fold)
-              .option("checkpointLocation", checkpoint))
+    writer = events.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with starting_with_partitions(purchase_stream.sparkSession, partitions):
-        return writer.start()
+    return writer.start()
 
 
 def log_stream(spark: SparkSession, landing: str, schema: T.StructType,

@@ -141,6 +141,21 @@ def test_large_periods_land_as_several_files_and_stream_in_order(spark):
     assert streamed == expected
 
 
+def test_gmv_deltas_come_from_one_comparison_of_all_purchases(spark):
+    from gmvkit.streaming.gmv_totals import contribution_deltas, extra_info_events, purchase_events
+
+    purchase, extra = late_logs(spark)
+    known = purchase_events(_by_day(purchase, 20)).unionByName(extra_info_events(_by_day(extra, 20)))
+    arrivals = purchase_events(_by_day(purchase, 22)).unionByName(extra_info_events(_by_day(extra, 21)))
+    deltas = contribution_deltas(known, arrivals)
+    day = dt.date(2023, 1, 20)
+    # purchase 2 is refunded and purchase 3 gets a subsidiary
+    assert sorted((tuple(r) for r in deltas.collect()), key=str) == sorted(
+        [(day, "internacional", -5000, -1, -1), (day, None, -3000, -1, -1), (day, "nacional", 3000, 1, 1)], key=str)
+    plan = deltas._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_no_task_reads_the_whole_log_to_land_a_small_period(spark):
     import os
 
