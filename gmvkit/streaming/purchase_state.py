@@ -4,7 +4,8 @@ Each micro-batch is upserted into a kept state table (one row per purchase
 key, bucket-partitioned by key hash).  The upsert keeps the version with
 the greater ``transaction_datetime``, so a late row older than the stored
 version changes nothing, and replaying a batch after a restart from the
-checkpoint is harmless: nothing is lost or applied twice.
+checkpoint is harmless: nothing is lost or applied twice.  A micro-batch
+costs in proportion to its own rows, not to the state (see ``StateTable.add``).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gmvkit.operators.latest import latest_purchases
 from gmvkit.sinks.state_table import StateTable
 from gmvkit.sources import schemas as S
 
@@ -28,7 +30,7 @@ def start_purchase_state(stream: DataFrame, state: StateTable, checkpoint: str,
     """Start the upsert of every micro-batch into ``state``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch.select(*S.PURCHASE_COLUMNS))
+        state.add(latest_purchases(batch))
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if available_now:

@@ -156,6 +156,27 @@ def test_gmv_deltas_come_from_one_comparison_of_all_purchases(spark):
     assert "Python" not in plan and "Pandas" not in plan
 
 
+def test_small_batches_do_not_each_rewrite_the_state(spark):
+    work = new_work_dir(spark, "adds-test")
+    purchase, _ = late_logs(spark)
+    one = purchase.where("purchase_id = 1 AND purchase_status = 'APROVADA'")
+    state = new_state_table(spark, f"{work}/state", buckets=2)
+    for k in range(6):
+        publish(spark, one.withColumn("purchase_id", F.lit(k // 2).cast("long"))
+                .withColumn("producer_id", F.lit(k).cast("long"))
+                .withColumn("transaction_datetime", F.expr(f"transaction_datetime + INTERVAL {k} HOURS")),
+                f"{work}/p", f"{work}/s", f"b{k}")
+    start_purchase_state(log_stream(spark, f"{work}/p", S.PURCHASE_SCHEMA), state,
+                         f"{work}/checkpoint").awaitTermination()
+    newest = {(0, 1), (1, 3), (2, 5)}
+    assert {(r["purchase_id"], r["producer_id"]) for r in state.read().collect()} == newest
+    swaps = spark.read.parquet(f"{work}/state/_swaps").select("number").distinct().count()
+    assert swaps < 6
+    # a merge takes in what was added before it
+    state.merge(one.withColumn("purchase_id", F.lit(9).cast("long")))
+    assert {(r["purchase_id"], r["producer_id"]) for r in state.read().collect()} == newest | {(9, 900)}
+
+
 def test_no_task_reads_the_whole_log_to_land_a_small_period(spark):
     import os
 
