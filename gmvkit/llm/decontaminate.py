@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gmvkit.llm.tables import read_table
-from gmvkit.llm.words import ALPHANUMERIC, mix, text_bytes, word_hashes
+from gmvkit.llm.words import ALPHANUMERIC, mix, text_bytes, text_parts, word_hashes
 from gmvkit.session import ship_package
 
 TOLERANCE = 0.2
@@ -39,8 +39,8 @@ TOLERANCE = 0.2
 SAMPLED_STEPS, WALK_KEYS = 3, 32
 #: Share of passages at the full tolerance that the keys find, and the most keys for it.
 RECALL, MOST_KEYS = 0.98, 512
-#: Windows whose keys are held at once.
-KEYED_WINDOWS = 8_000
+#: Windows whose keys are held at once, and windows whose word pairs are.
+KEYED_WINDOWS, PAIRED_WINDOWS = 8_000, 5_000
 #: Benchmark characters that one pass over the documents looks for.
 PASS_CHARS = 32_000_000
 #: Words of windows that a task gathers before it compares them with the items.
@@ -190,7 +190,7 @@ class PassageFinder:
             if least > 0:
                 at = np.flatnonzero(before[length - 1:] - before[:len(before) - length + 1] >= least)
                 keep = [_is_in(pairs[x[:, None] + np.arange(length - 1)], items.pairs).sum(axis=1) >= least
-                        for x in np.array_split(at, len(at) // 20_000 + 1)]
+                        for x in np.array_split(at, len(at) // PAIRED_WINDOWS + 1)]
                 at = at[np.concatenate(keep)]
             else:  # a single word
                 at = np.flatnonzero(_is_in(line, np.unique(items.words)))
@@ -199,7 +199,9 @@ class PassageFinder:
                 continue
             if char_at is None:
                 data, offsets = text_bytes(texts)
-                char_at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                data, at_byte, offsets = data[offsets[0]:offsets[-1]], at_byte - offsets[0], offsets - offsets[0]
+                char_at = np.zeros(len(data) + 1, np.int32)
+                np.cumsum((data & 0xC0) != 0x80, out=char_at[1:])
             begin = np.searchsorted(place, at)
             end = np.searchsorted(place, at + length) - 1
             stop = at_byte[end].copy()
@@ -214,13 +216,13 @@ class PassageFinder:
         """Rows of the result: for each document and item, the window that agreed on most samples."""
         items, done = self.items[length], set()
         edits = int(length * self.tolerance)
-        pairs, agreed = np.unique(np.concatenate([
-            _equal_keys(a, b) + low * len(items.ids) for low in range(0, len(found.words), KEYED_WINDOWS)
-            for a, b in zip(sampled_keys(found.words[low:low + KEYED_WINDOWS], len(items.keys)), items.keys)]),
-            return_counts=True)
+        pairs, agreed = map(np.concatenate, zip(*[
+            np.unique(np.concatenate([_equal_keys(a, b) + low * len(items.ids) for a, b in zip(
+                sampled_keys(found.words[low:low + KEYED_WINDOWS], len(items.keys)), items.keys)]), return_counts=True)
+            for low in range(0, len(found.words), KEYED_WINDOWS)]))
         pairs = pairs[np.argsort(-agreed, kind="stable")]  # a passage's best window comes first
         of_items = np.unique(_pairs(items.words) ^ mix(np.arange(1, len(items.ids) + 1, dtype=np.uint64))[:, None])
-        for part in np.array_split(pairs, len(pairs) // 20_000 + 1):
+        for part in np.array_split(pairs, len(pairs) // PAIRED_WINDOWS + 1):
             windows, rows = np.divmod(part, len(items.ids))
             own = _is_in(_pairs(found.words[windows]) ^ mix(rows.astype(np.uint64) + np.uint64(1))[:, None], of_items)
             likely = own.sum(axis=1) >= length - 1 - 2 * edits
@@ -276,8 +278,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float =
                 held.clear()
 
             for batch in batches:
-                for low in range(0, len(batch), 1000):
-                    part = batch.slice(low, 1000)
+                for part in text_parts(batch):
                     for length, windows in finder.windows(part[0].to_numpy(zero_copy_only=False), part[1]):
                         held.setdefault(length, []).append(windows)
                     if sum(x.words.size for parts in held.values() for x in parts) > HELD_WORDS:
@@ -286,12 +287,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float =
 
         return texts.mapInArrow(find, SCHEMA)
 
-    found = spark.createDataFrame([], SCHEMA)
-    for ids, items in _passes(benchmark):
-        prepared = prepare_items(ids, items, tolerance)
-        if prepared:
-            found = found.unionByName(search(prepared))
-    return found
+    prepared = (prepare_items(ids, items, tolerance) for ids, items in _passes(benchmark))
+    found = [search(items) for items in prepared if items]
+    return functools.reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], SCHEMA)
 
 
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:

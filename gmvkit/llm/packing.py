@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gmvkit.llm.tables import read_table, staged
-from gmvkit.llm.tokenize import shared_encoder, tokenizer_definition
+from gmvkit.llm.tokenize import REMEMBERED_WORDS, shared_encoder, tokenizer_definition
 from gmvkit.session import ship_package
 
 CAPACITY = 1024
@@ -38,8 +38,11 @@ GROUP_PIECES = 100_000
 
 
 def cut_documents(docs: DataFrame, definition: str, end_id: int = END_ID,
-                  capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids (little-endian 32-bit)."""
+                  capacity: int = CAPACITY, remember: int = REMEMBERED_WORDS) -> DataFrame:
+    """One row per piece: doc_id, piece, start, length, ids (little-endian 32-bit).
+
+    Remembering fewer words takes less of a worker's memory and more time.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], "<u4").tobytes()
@@ -47,7 +50,7 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int = END_ID,
                         ("length", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(shared.value)
+        encoder = shared_encoder(shared.value, remember)
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 rows = []
@@ -153,6 +156,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        if "ids" in rows.column_names:  # such groups are large: give them the memory of remembered words
+            shared_encoder.cache_clear()
         rows = rows.drop_columns("_group").sort_by([(c, "ascending") for c in ("doc_id", "piece", "length")])
         lengths = rows["length"].to_numpy()
         chosen = assign_sequences(lengths, capacity)
@@ -170,7 +175,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
 
 def packed_sequences(docs: DataFrame, definition: str) -> DataFrame:
     """Every piece with its ids and its place in a sequence."""
-    return pack_pieces(staged(cut_documents(docs, definition), "pieces"), group_pieces=GROUP_PIECES // 10)
+    pieces = cut_documents(docs, definition, remember=REMEMBERED_WORDS // 3)
+    return pack_pieces(staged(pieces, "pieces"), group_pieces=GROUP_PIECES // 10)
 
 
 def packed_documents_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

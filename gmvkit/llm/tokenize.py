@@ -15,6 +15,8 @@ import numpy as np
 #: Python and the tokenizer may class differently, the letter whose lower case ends
 #: in a combining mark.
 _UNSURE = re.compile(r"\s\Z|[\x1c-\x1f\x85\u180e\u0130]")
+#: Distinct words whose ids a worker keeps, some 160 bytes each.
+REMEMBERED_WORDS = 1_200_000
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -33,7 +35,7 @@ class TextEncoder:
     are encoded whole.  At most ``remember`` words are kept.
     """
 
-    def __init__(self, definition: str, remember: int = 1_200_000):
+    def __init__(self, definition: str, remember: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -85,6 +87,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def shared_encoder(definition: str) -> TextEncoder:
+def shared_encoder(definition: str, remember: int = REMEMBERED_WORDS) -> TextEncoder:
     """One encoder per Python worker, kept between its tasks."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, remember)

@@ -7,12 +7,15 @@ polynomial hash of every word comes from prefix sums over the bytes.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once; bounds the memory of one step, not the text length.
 BLOCK_BYTES = 1 << 20
+#: Bytes of the texts that are looked at together.
+PART_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -60,6 +63,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
+def text_parts(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices whose texts fit ``PART_BYTES``; a longer text has a slice of its own."""
+    offsets, low = text_bytes(batch[column])[1], 0
+    while low < len(batch):
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + PART_BYTES, "right")) - 1)
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def word_hashes(texts: pa.Array, table: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, each text's first word (one more entry at the end), word start bytes.
 

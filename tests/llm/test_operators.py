@@ -3,13 +3,15 @@
 import random
 import re
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from gmvkit.llm import (decontaminate, html_text, language, near_duplicates, packing, personal_data, quality_rules,
-                        token_blocks, url_rules, warc)
+                        token_blocks, url_rules, warc, words)
 from gmvkit.llm.tokenize import TextEncoder, tokenizer_definition
 
 DOCS = "doc_id long, text string, lang string, id long, part string"
@@ -263,3 +265,28 @@ def test_overlapping_personal_data_is_masked_whole(spark):
 ])
 def test_fields_and_drawings_show_their_text(page, text):
     assert html_text.render(html_text.parse(page)) == text
+
+
+def test_passage_search_takes_memory_for_the_given_texts_only():
+    passage = " ".join(f"word{k}" for k in range(30))
+    texts = pa.array([f"é {k} " + "some other text " * 30_000 + passage for k in range(40)])
+    finder = decontaminate.PassageFinder(decontaminate.prepare_items([1], [passage]), decontaminate.TOLERANCE)
+    ids = np.arange(40)
+    list(finder.windows(ids[:1], texts[:1]))  # fills what is kept between calls
+    tracemalloc.start()
+    for k in (0, 39):
+        (length, found), = finder.windows(ids[k:k + 1], texts[k:k + 1])
+        at = np.flatnonzero(found.starts == texts[k].as_py().index(passage))
+        assert length == 30 and len(at) == 1 and found.ends[at[0]] == len(texts[k].as_py())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+
+
+def test_text_parts_hold_every_row_once_and_few_bytes():
+    texts = ["x" * (words.PART_BYTES // 3), None, "", "y" * (2 * words.PART_BYTES), "z", "x" * (words.PART_BYTES // 2)] * 2
+    batch = pa.record_batch([pa.array(range(12)), pa.array(texts)], names=["doc_id", "text"]).slice(1)
+    parts = list(words.text_parts(batch))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert all(len(x) == 1 or sum(len(t or "") for t in x[1].to_pylist()) <= words.PART_BYTES for x in parts)
+    assert 1 < len(parts) < 8 and not list(words.text_parts(batch.slice(0, 0)))
