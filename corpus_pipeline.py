@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gmvkit.llm.decontaminate import benchmark_passages
 from gmvkit.llm.language import UNKNOWN, has_letters, identify, learn_profiles
+from gmvkit.llm.lookups import rows_without
 from gmvkit.llm.near_duplicates import near_duplicate_groups
 from gmvkit.llm.packing import TOKENIZER, packed_sequences
 from gmvkit.llm.personal_data import mask_personal_data
-from gmvkit.llm.tables import read_table, staged
+from gmvkit.llm.tables import read_table, settled, staged
 from gmvkit.llm.tokenize import tokenizer_definition
 
 
@@ -26,29 +27,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number per row, as ids may be missing or repeated; stored, so every reader sees the same."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-
-
-def _by_number(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("_row").alias("doc_id"), "text")
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar texts; one without id only if none has one."""
-    rows = _numbered(docs)
-    groups = staged(near_duplicate_groups(_by_number(rows)).select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    # ids may be missing or repeated; stored, so every reader sees the same numbers
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    groups = settled(lambda: near_duplicate_groups(texts).select(F.col("doc_id").alias("_row"), "component_id"), "groups")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(groups.join(first, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
+    copies = staged(groups.join(first, "_row", "left_anti").select("_row"), "copies")
+    return rows_without(rows, copies, "_row").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    rows = _numbered(docs)
-    leaks = staged(benchmark_passages(_by_number(rows), read_table(spark, data_dir, "benchmark")), "leaks")
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    # equal texts hold the same passages, so a text's hash names it where ids are missing or repeated
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    found = benchmark_passages(rows.select(F.col("_text").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaks = staged(found.select(F.col("doc_id").alias("_text")).distinct(), "leaks")
+    return rows_without(rows, leaks, "_text").select(*docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gmvkit.llm.components import connected_components
-from gmvkit.llm.tables import read_table, staged
+from gmvkit.llm.lookups import rows_among
+from gmvkit.llm.tables import read_table, settled, staged
 from gmvkit.llm.words import shingle_hashes, word_hashes
 from gmvkit.session import ship_package
 
@@ -148,13 +149,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select("low", "high")
 
 
-def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links (low, high) between class representatives that connect every group."""
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """id and band of every class for the bands that it shares with another one."""
     members = staged(classes.select("id", F.explode("bands").alias("band")), "bands")
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = staged(members.join(shared, "band"), "shared-bands")
-    wanted = members.select("id").distinct()
-    sets = staged(shingle_sets(docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi"), width), "shingle-sets")
+    return members.join(shared, "band")
+
+
+def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links (low, high) between class representatives that connect every group."""
+    members = settled(lambda: _shared_bands(classes), "shared-bands")
+    wanted = staged(members.select(F.col("id").alias("doc_id")).distinct(), "compared")
+    sets = staged(shingle_sets(rows_among(docs, wanted, "doc_id"), width), "shingle-sets")
     # the member that shares most bands with others is most likely the text they were copied from
     sizes = members.groupBy("band").agg(F.count("*").alias("n"))
     popular = members.join(sizes, "band").groupBy("id").agg(F.sum("n").alias("popularity"))
@@ -186,7 +192,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int)
         links = found if links is None else links.unionByName(found)
         if direct:
             break
-        groups = staged(connected_components(links), "groups")
+        groups = settled(lambda: connected_components(links), "groups")
         members = staged(members.drop("part").join(groups, "id", "left").select(
             "id", "band", "popularity", F.coalesce("component", "id").alias("part")), "shared-bands")
         turn, left = turn + 1, total
@@ -204,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = staged(filled.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
                                               F.first("bits").alias("bits"), F.first("parity").alias("parity")), "classes")
-    groups = connected_components(similar_links(docs, classes, width, percent))
+    groups = settled(lambda: connected_components(similar_links(docs, classes, width, percent)), "groups")
     named = classes.select(*key, "id").join(groups, "id", "left").select(
         *key, F.coalesce("component", "id").alias("component_id"))
     return sketches.select("doc_id", *key).join(named, key, "left").select(
