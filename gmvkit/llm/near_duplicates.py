@@ -24,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from gmvkit.llm.components import connected_components
-from gmvkit.llm.lookups import rows_among
+from gmvkit.llm.lookups import rows_among, rows_without
 from gmvkit.llm.tables import read_table, settled, staged
 from gmvkit.llm.words import shingle_hashes, word_hashes
 from gmvkit.session import ship_package
@@ -141,8 +141,10 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (low, high) whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (low, high), a stored table, whose full sets are similar enough."""
+    wanted = staged(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct(), "compared")
+    sets = staged(shingle_sets(rows_among(docs, wanted, "doc_id"), width), "shingle-sets")
     both = pairs.join(sets.toDF("low", "a"), "low").join(sets.toDF("high", "b"), "high")
     shared = F.size(F.array_intersect("a", "b"))
     return both.withColumn("shared", shared) \
@@ -150,23 +152,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_bands(classes: DataFrame) -> DataFrame:
-    """id and band of every class for the bands that it shares with another one."""
-    members = staged(classes.select("id", F.explode("bands").alias("band")), "bands")
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    return members.join(shared, "band")
+    """id, band and popularity of every class for the bands that it shares with another one.
+
+    The member that shares most bands with others is most likely the text they were copied from.
+    """
+    members = classes.select("id", F.explode("bands").alias("band"))
+    shared = members.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
+    return shared.select("id", "band", F.sum("n").over(Window.partitionBy("id")).alias("popularity"))
 
 
 def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links (low, high) between class representatives that connect every group."""
-    members = settled(lambda: _shared_bands(classes), "shared-bands")
-    wanted = staged(members.select(F.col("id").alias("doc_id")).distinct(), "compared")
-    sets = staged(shingle_sets(rows_among(docs, wanted, "doc_id"), width), "shingle-sets")
-    # the member that shares most bands with others is most likely the text they were copied from
-    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
-    popular = members.join(sizes, "band").groupBy("id").agg(F.sum("n").alias("popularity"))
-    members = staged(members.join(popular, "id").withColumn("part", F.col("id")), "shared-bands")
+    """Confirmed links (low, high) between class representatives that connect every group.
+
+    Sketches and full sets are large, so they only meet rows that are still to be compared.
+    """
+    members = staged(_shared_bands(classes).withColumn("part", F.col("id")), "shared-bands")
     compared = ["n_shingles", "bits", "parity"]
+    sketches = staged(rows_among(classes.select("id", *compared), members, "id"), "compared")
     limit = DIRECT_PAIRS * max(classes.count(), 1000)
+    likely = may_link("m", "c", percent) & (estimated_similarity(F.col("m.bits"), F.col("c.bits")) >= percent / 100 - MARGIN)
     links, turn, left = None, 0, None
     while True:
         parts = members.groupBy("band", "part").agg(F.count("*").alias("n"))
@@ -176,19 +180,21 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int)
         total = open_bands.agg(F.sum("pairs")).first()[0] or 0
         if not total:
             break
-        live = members.join(open_bands.select("band"), "band").join(classes.select("id", *compared), "id")
+        live = members.join(open_bands.select("band"), "band")
         direct = turn > 0 and (total <= limit or total > 0.8 * left)
-        if direct:
-            centres = live.select("band", "id", "part", *compared)
+        ends = F.least("m.id", "c.id").alias("low"), F.greatest("m.id", "c.id").alias("high")
+        if direct:  # a large band has many pairs, so they are judged where they are made
+            live = live.join(sketches, "id").select("band", "id", "part", *compared)
+            pairs = live.alias("m").join(live.alias("c"), "band") \
+                .where((F.col("m.part") < F.col("c.part")) & likely).select(*ends)
         else:  # another centre each turn
             rank = -F.col("popularity") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
-            centres = live.groupBy("band").agg(F.min(F.struct(rank.alias("rank"), "id", "part", *compared)).alias("c")) \
-                .select("band", "c.id", "c.part", *(f"c.{x}" for x in compared))
-        likely = may_link("m", "c", percent) & (estimated_similarity(F.col("m.bits"), F.col("c.bits")) >= percent / 100 - MARGIN)
-        apart = F.col("m.part") < F.col("c.part") if direct else F.col("m.part") != F.col("c.part")
-        pairs = live.alias("m").join(centres.alias("c"), "band").where(apart & likely) \
-            .select(F.least("m.id", "c.id").alias("low"), F.greatest("m.id", "c.id").alias("high")).distinct()
-        found = staged(_confirmed(pairs, sets, percent), "links")
+            centres = live.groupBy("band").agg(F.min(F.struct(rank.alias("rank"), "id", "part")).alias("c")) \
+                .select("band", "c.id", "c.part")
+            pairs = live.alias("m").join(centres.alias("c"), "band").where("m.part != c.part").select(*ends).distinct()
+            pairs = pairs.join(sketches.alias("m"), F.col("low") == F.col("m.id")) \
+                .join(sketches.alias("c"), F.col("high") == F.col("c.id")).where(likely).select("low", "high")
+        found = settled(lambda: _confirmed(staged(pairs.distinct(), "candidates"), docs, width, percent), "links")
         links = found if links is None else links.unionByName(found)
         if direct:
             break
@@ -205,12 +211,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Texts are linked when their sets of ``width``-word shingles overlap by at
     least ``percent`` percent of their union.
     """
-    sketches = staged(sketch(docs, width), "sketches")
+    sketches = staged(sketch(docs, width).withColumn("row", F.monotonically_increasing_id()), "sketches")
     key = ["n_shingles", "key_a", "key_b"]
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = staged(filled.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
-                                              F.first("bits").alias("bits"), F.first("parity").alias("parity")), "classes")
-    groups = settled(lambda: connected_components(similar_links(docs, classes, width, percent)), "groups")
+    classes = staged(filled.groupBy(*key).agg(F.min(F.struct("doc_id", "row")).alias("first"))
+                     .select(*key, F.col("first.doc_id").alias("id"), "first.row"), "classes")
+    copies = staged(filled.select("row").join(classes.select("row"), "row", "left_anti"), "copies")
+    firsts = rows_without(filled, copies, "row").withColumnRenamed("doc_id", "id")
+    groups = settled(lambda: connected_components(similar_links(docs, firsts, width, percent)), "groups")
     named = classes.select(*key, "id").join(groups, "id", "left").select(
         *key, F.coalesce("component", "id").alias("component_id"))
     return sketches.select("doc_id", *key).join(named, key, "left").select(

@@ -1,9 +1,11 @@
 """Rows kept or dropped by a list of ids, and what staged tables leave behind."""
 
 import os
+import random
+from pathlib import Path
 
 import corpus_pipeline
-from gmvkit.llm import lookups
+from gmvkit.llm import lookups, near_duplicates
 from gmvkit.llm.tables import settled, staged
 from gmvkit.session import checkpoint_root, local_path
 
@@ -44,3 +46,24 @@ def test_filtering_stages_store_texts_once_at_most(spark, tmp_path):
     assert sorted(r["doc_id"] for r in clean.collect()) == [1, 2, 4]
     assert sorted(x.split("-")[0] for x in between - before) == ["copies", "groups", "numbered"]
     assert [x.split("-")[0] for x in _folders(spark) - between] == ["leaks"]
+
+
+def test_near_duplicates_store_each_sketch_once(spark, monkeypatch):
+    chosen, written = random.Random(8), []
+    texts = [[str(chosen.randrange(10_000)) for _ in range(50)] for _ in range(2000)]
+    texts += [[*words, "more"] for words in texts[:20]] + texts[20:40]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+
+    def measured(df, purpose):
+        before = _folders(spark)
+        table = staged(df, purpose)
+        new, = _folders(spark) - before
+        files = Path(local_path(checkpoint_root(spark)), "gmvkit", new).glob("*.parquet")
+        written.append((purpose, sum(f.stat().st_size for f in files)))
+        return table
+
+    monkeypatch.setattr(near_duplicates, "staged", measured)
+    groups = near_duplicates.near_duplicate_groups(docs, width=2).where("doc_id != component_id").collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == {2000 + k: k for k in range(40)}
+    assert written[0][0] == "sketches"
+    assert sum(size for _, size in written[1:]) < 0.5 * written[0][1], written
