@@ -1,14 +1,16 @@
 """One gapless timeline per purchase from the three change logs.
 
-Each log's versions become periods, from one version to the next.  A purchase's
-periods are cut where its subsidiary or its linked item changes, and neighbours
-with equal values are merged again.  Event times decide, not arrival days.
-
-Each log is dealt by its key once, and the subsidiary join uses the same
-dealing.  Skew: item periods are stored before they are joined, so adaptive
-execution can split an item that a large share of purchases links; purchases
-without a link are spread over all tasks of that join.  The last window holds
-one purchase's timeline at a time.
+Purchase and item versions become periods, from one version to the next.  A
+purchase's periods are cut where its linked item changes.  Its subsidiaries then
+join them in order of time, and neighbours with equal values are merged.  Event
+times decide, not arrival days.
+
+Subsidiaries come last, as they would only widen what is dealt by item: they are
+dealt by purchase together with the cut periods, and one sort serves all windows.
+Skew: item periods are stored before they are joined, so adaptive execution can
+split an item that a large share of purchases links; purchases without a link are
+spread over all tasks of that join.  The last windows hold one purchase's timeline
+at a time.
 """
 
 from __future__ import annotations
@@ -61,18 +63,22 @@ def _cut(periods: DataFrame, other: DataFrame, same: Column, values: list[str],
 def purchase_timeline(purchase: DataFrame, extra_info: DataFrame, product_item: DataFrame) -> DataFrame:
     """Status, amount, subsidiary and product of every purchase over time, one row per unchanged period."""
     periods = version_periods(purchase, S.PURCHASE_KEY, [*S.ITEM_KEY, *STATE[:4]], "valid")
-    places = _from_the_beginning(version_periods(extra_info, S.PURCHASE_KEY, ["subsidiary"], "subsidiary"),
-                                 S.PURCHASE_KEY, ["subsidiary"], "subsidiary")
-    placed = _cut(periods, places, _same(periods, S.PURCHASE_KEY, places, S.PURCHASE_KEY), ["subsidiary"], "subsidiary")
     # A link with a null part names no item: its null partition matches none, and any number in place of the id spreads such rows.
     linked = F.col("prod_item_id").isNotNull() & F.col("prod_item_partition").isNotNull()
-    linking = placed.select(*S.PURCHASE_KEY, *STATE[:5], "valid_from", "valid_to",
-                            F.when(linked, F.col("prod_item_id")).otherwise(F.xxhash64(*S.PURCHASE_KEY)).alias("link_id"),
-                            F.when(linked, F.col("prod_item_partition")).alias("link_partition"))
+    linking = periods.select(*S.PURCHASE_KEY, *STATE[:4], "valid_from", "valid_to",
+                             F.when(linked, F.col("prod_item_id")).otherwise(F.xxhash64(*S.PURCHASE_KEY)).alias("link_id"),
+                             F.when(linked, F.col("prod_item_partition")).alias("link_partition"))
     items = stage(_from_the_beginning(version_periods(product_item, S.ITEM_KEY, STATE[5:], "item"), S.ITEM_KEY, STATE[5:], "item"),
                   "item-periods")
-    cut = _cut(linking, items, _same(linking, ["link_id", "link_partition"], items, S.ITEM_KEY), STATE[5:], "item")
+    itemized = _cut(linking, items, _same(linking, ["link_id", "link_partition"], items, S.ITEM_KEY), STATE[5:], "item")
+    bought = itemized.select(*S.PURCHASE_KEY, "valid_from", F.struct(*(c for c in STATE if c != "subsidiary")).alias("bought"))
+    placed = extra_info.dropna(subset=[*S.PURCHASE_KEY, S.VERSION_ORDER]) \
+        .select(*S.PURCHASE_KEY, F.col(S.VERSION_ORDER).alias("valid_from"), F.struct("subsidiary").alias("placed"))
     in_time = Window.partitionBy(*S.PURCHASE_KEY).orderBy("valid_from")
+    # Rows of the same instant are peers in this window, so each has what all of them changed.
+    known = [F.last(c, ignorenulls=True).over(in_time).alias(c) for c in ("bought", "placed")]
+    cut = bought.unionByName(placed, allowMissingColumns=True).select(*S.PURCHASE_KEY, "valid_from", *known) \
+        .where(F.col("bought").isNotNull()).select(*S.PURCHASE_KEY, "valid_from", "bought.*", "placed.subsidiary")
     state = F.struct(*STATE)
     changed = cut.withColumn("before", F.lag(state).over(in_time)) \
         .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(state))
