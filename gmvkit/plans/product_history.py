gmv_by_product_history: compute the history once and add a day without dealing whole logs

Symptom: gmv_by_product_history shuffled about ten times what it read.
Evidence: on 0.09 GB of logs 855 MB were shuffled. The whole history was computed twice, once only to see whether it had rows (319 and 344 MB), and adding one day dealt both whole logs by key (178 MB) to find a few changed purchases.
Fix: the first history is stored before the table is created from it. The purchases and items that one more day concerns are stored too, so Spark knows their size: it broadcasts them while they are small and joins by shuffle when they are not. Items that no followed purchase links are left out before they are grouped.
Effect: at 1 GB of input CPU 1290 -> 961 s, shuffle 8.58 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.98 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5510 -> 2830 s, shuffle 52.04 -> 21.83 GB, spill 0.00 -> 0.00 GB, read 15.40 -> 11.77 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1406 -> 803 s, shuffle 8.18 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.88 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -112,12 +112,16 @@ def day_versions(purchase: DataFrame, product_item: DataFrame, stored: DataFrame
 
     Only purchases and items that changed on that day are followed, and the
     other purchases of changed items; their part in older totals cancels out.
+    What is followed is stored, so that its real size decides how the whole logs
+    are searched for it: those of a usual day are then read without a shuffle.
     """
     purchase, product_item = arrived_by(purchase, day), arrived_by(product_item, day)
     items = stage(arrival_slice(product_item, day).select(*S.ITEM_KEY).distinct(), "changed-items")
-    changed = (arrival_slice(purchase, day).select(*S.PURCHASE_KEY)
-               .unionByName(purchase.join(items, S.ITEM_KEY, "left_semi").select(*S.PURCHASE_KEY)).distinct())
-    deltas = stage(product_deltas(purchase.join(changed, S.PURCHASE_KEY, "left_semi"), product_item)
+    changed = stage(arrival_slice(purchase, day).select(*S.PURCHASE_KEY)
+                    .unionByName(purchase.join(items, S.ITEM_KEY, "left_semi").select(*S.PURCHASE_KEY)).distinct(), "changed-purchases")
+    followed = stage(purchase.join(changed, S.PURCHASE_KEY, "left_semi"), "followed-purchases")
+    linked = stage(followed.select(*S.ITEM_KEY).distinct(), "linked-items")
+    deltas = stage(product_deltas(followed, product_item.join(linked, S.ITEM_KEY, "left_semi"))
                    .where(F.col("day") == F.lit(parse_day(day))), "product-deltas")
     d, s = deltas.alias("d"), newest_versions(on_dates(stored, deltas), PRODUCT_KEY).alias("s")
     return d.join(s, key_match(d, s, PRODUCT_KEY), "left").select(
@@ -150,7 +154,8 @@ def gmv_by_product_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if last is None:
         table.declare()
         return table.read()
-    table.create_from(gmv_by_product_history(purchase, product_item, last - dt.timedelta(days=1)))
+    # Stored first, as creating a table looks at its rows before it writes them.
+    table.create_from(stage(gmv_by_product_history(purchase, product_item, last - dt.timedelta(days=1)), "first-history"))
     add_day(table, purchase, product_item, last)
     return table.read()
 

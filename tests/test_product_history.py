@@ -80,3 +80,30 @@ def test_last_versions_equal_the_current_totals(spark, sf_medium):
 def test_empty_logs(spark):
     purchase, item = logs(spark)
     assert PH.gmv_by_product_history(purchase.limit(0), item).count() == 0
+
+
+def test_first_history_is_computed_once(spark, sf_small, monkeypatch):
+    plans = []
+
+    def create(table, batch):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        return create_from(table, batch)
+
+    create_from = PH.FactTable.create_from
+    monkeypatch.setattr(PH.FactTable, "create_from", create)
+    PH.gmv_by_product_history_job(spark, sf_small)
+    assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
+
+
+def test_one_more_day_follows_only_items_of_changed_purchases(spark, monkeypatch):
+    followed = []
+
+    def deltas(purchase, item):
+        followed.append(({r[0] for r in purchase.select("purchase_id").collect()}, {r[0] for r in item.select("prod_item_id").collect()}))
+        return product_deltas(purchase, item)
+
+    product_deltas = PH.product_deltas
+    monkeypatch.setattr(PH, "product_deltas", deltas)
+    purchase, item = logs(spark)
+    PH.day_versions(purchase, item, spark.createDataFrame([], S.fact_schema("product_id")), dt.date(2023, 1, 7)).collect()
+    assert followed == [({7}, {14})]
