@@ -10,7 +10,7 @@ replaced by swaps that survive a crash (see ``sinks.swaps``).
 
 A merge rewrites whole buckets, which many small batches would repeat for the
 whole table.  ``add`` therefore stores a batch beside the buckets, where readers
-find it at once, and merges such batches when they outnumber the merged rows:
+find it at once, and merges such batches when their files outweigh the merged ones:
 all merges together then write a small multiple of what arrived.  Added rows lie
 in a folder named after the newest swap, so the swap that merges them also
 retires them, in one step.
@@ -84,7 +84,7 @@ class StateTable(SwappedPartitions):
         return stored if added is None or added.isEmpty() else self.newest(stored.unionByName(added))
 
     def build(self, log_rows: DataFrame) -> None:
-        """Create the state from a whole log: the latest version of every key."""
+        """Make the state from a whole log, or from all its own versions: the latest version of every key."""
         self.swap(self.newest(self._bucketed(log_rows)))
 
     def add(self, arrivals: DataFrame) -> None:
@@ -92,9 +92,15 @@ class StateTable(SwappedPartitions):
         self._swaps = None  # another user of the table may have merged meanwhile
         self.settle()
         arrivals.select(*self.columns).write.mode("append").parquet(f"{self.location}/{ADDED}/after={self._swaps}")
-        added = self._added()
-        if added.count() > self._stored().count():
-            self._merge(self._bucketed(added))
+        if self._bytes(f"{ADDED}/after={self._swaps}") > self._bytes(f"{BUCKET}=*"):
+            self.build(self.versions())
+
+    def _bytes(self, folders: str) -> int:
+        """Size of the files in ``folders``, a name or pattern below the table, as the file system lists them."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{folders}")
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        return sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(path))
 
     def merge(self, arrivals: DataFrame) -> int:
         """Upsert arriving versions; returns the number of rewritten buckets.

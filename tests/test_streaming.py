@@ -177,6 +177,18 @@ def test_small_batches_do_not_each_rewrite_the_state(spark):
     assert {(r["purchase_id"], r["producer_id"]) for r in state.read().collect()} == newest | {(9, 900)}
 
 
+def test_a_small_addition_reads_no_stored_rows(spark, monkeypatch):
+    purchase, _ = late_logs(spark)
+    one = purchase.where("purchase_id = 1 AND purchase_status = 'APROVADA'")
+    state = new_state_table(spark, f"{new_work_dir(spark, 'small-add-test')}/state", buckets=2)
+    state.add(one.drop("purchase_id").crossJoin(spark.range(5000).withColumnRenamed("id", "purchase_id")))
+    with monkeypatch.context() as patched:
+        patched.setattr(state, "_stored", None)
+        patched.setattr(state, "_added", None)
+        state.add(one.withColumn("purchase_id", F.lit(-1).cast("long")))
+    assert state.read().count() == 5001
+
+
 def test_no_task_reads_the_whole_log_to_land_a_small_period(spark):
     import os
 
